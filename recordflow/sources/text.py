@@ -18,7 +18,7 @@ def _root_uri(spark: SparkSession, root: str) -> str:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(hadoop_conf)
-    return fs.makeQualified(path).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(path).toString().rstrip("/") + "/"
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
