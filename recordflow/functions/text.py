@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 # spaces such as U+2003 are not in the set and are kept.
 ASCII_CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# Optional sign, then ASCII digits only.
-SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # ASCII digits only, no sign.
 UNSIGNED_DIGITS = r"\A[0-9]+\z"
 # Optional sign, digits with an optional fraction (at least one digit in
@@ -44,7 +42,10 @@ def split_fields(line: Column | str, delimiter: str = ",") -> Column:
     """
     line = _col(line)
     d = re.escape(delimiter)
-    stripped = F.regexp_replace(line, f"(?:{d})+\\z", "")
+    if len(delimiter) == 1:
+        stripped = F.rtrim(line, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{d})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -63,9 +64,16 @@ def trim_control(value: Column | str) -> Column:
 
 
 def parse_int32(text: Column | str) -> Column:
-    """Optional sign and ASCII digits within the 32-bit range, else null."""
+    """Optional sign and ASCII digits within the 32-bit range, else null.
+
+    ``text`` must already be trimmed of U+0000..U+0020 (see :func:`trim_control`):
+    on such text ``try_cast`` accepts exactly ``[+-]?[0-9]+`` in range (no
+    fraction, exponent, inner space or non-ASCII digit), so no regular
+    expression is needed.  The cast would also strip a DEL (U+007F) at either
+    end, which the trimming rule keeps, so text holding one is rejected.
+    """
     text = _col(text)
-    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("int"))
+    return F.when(~text.contains("\x7f"), text.try_cast("int"))
 
 
 def parse_unsigned(text: Column | str, data_type: str) -> Column:

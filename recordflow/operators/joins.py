@@ -98,11 +98,11 @@ def _salted_join(
     share: float,
 ) -> DataFrame:
     hot = F.broadcast(hot_keys(fact, fact_key, share))
-    # Fact rows of hot keys get a bucket from their position in their input
-    # partition (repeatable on recomputation); other rows stay in bucket 0.
+    # Fact rows of hot keys get a bucket from a hash of their whole content, so
+    # a recomputed task assigns the same buckets; other rows stay in bucket 0.
     fact_tagged = fact.join(hot, fact[fact_key] == hot["_hot"], "left").select(
         *fact.columns,
-        F.when(F.col("_hot").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+        F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("_salt"),

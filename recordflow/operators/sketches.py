@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation.  0.005 keeps a 2% error bound
-# at four standard deviations, i.e. far beyond 95% of runs.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation.  0.01 gives 2^14 registers, a
+# standard error of 1.04 / 128 = 0.81%, so a 2% bound holds at about 2.5
+# standard errors (about 98.6% of runs).  Each task ships one 13 KB register
+# set, whatever the data size.
+DISTINCT_RSD = 0.01
 
 
 def approx_distinct_keys(inputs: list[DataFrame], key: str = "key", rsd: float = DISTINCT_RSD) -> DataFrame:
