@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import parse_unsigned
 from recordflow.functions.time import parse_export_timestamp
+from recordflow.operators.records import evaluate_once
 
 MISSING_REQUIRED = "missing_required"
 BAD_VALUE = "bad_value"
@@ -94,10 +95,10 @@ def conform(
             any_bad = any_bad | c
         problem = F.when(any_bad, F.lit(BAD_VALUE)) if problem is None else problem.when(any_bad, F.lit(BAD_VALUE))
     problem = F.lit(None).cast("string") if problem is None else problem.otherwise(F.lit(None).cast("string"))
-    staged = records.select(
-        *keep,
-        *[convert_text(raw[f.name], f.data_type).alias(f.name) for f in schema],
-        problem.alias("problem"),
+    staged = evaluate_once(
+        records,
+        keep,
+        [convert_text(raw[f.name], f.data_type).alias(f.name) for f in schema] + [problem.alias("problem")],
     )
     if not null_when_problem:
         return staged

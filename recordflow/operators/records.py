@@ -59,6 +59,19 @@ TYPE_FIELDS = (
 )
 
 
+def evaluate_once(df: DataFrame, keep: tuple[str, ...], columns: list[Column]) -> DataFrame:
+    """Project ``columns`` so that each is computed once per row.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the expression: a filter on ``problem`` (or a
+    join's inferred ``isnotnull``) would re-run the whole parse for every row.
+    Filters cannot be pushed below a generator's output, so the parsed values
+    are produced by ``inline`` over a one-element array: they are computed
+    once, inside generated code, and later filters apply to the results.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def header_filter(lines: DataFrame, header: str = PRODUCT_HEADER, line_col: str = "line") -> DataFrame:
     """Drop empty lines and every line that contains ``header`` anywhere.
 
@@ -100,7 +113,7 @@ def parse_delimited(
     checks = [(F.size("_f") < len(fields), TOO_FEW_FIELDS)]
     checks += [(typed[s.name].isNull(), s.problem) for s in fields if s.kind == "int"]
     problem = _first_problem(checks)
-    with_problem = parts.select(*keep, *[typed[s.name].alias(s.name) for s in fields], problem.alias("problem"))
+    with_problem = evaluate_once(parts, keep, [typed[s.name].alias(s.name) for s in fields] + [problem.alias("problem")])
     return with_problem.select(
         *keep,
         *[F.when(F.col("problem").isNull(), F.col(s.name)).alias(s.name) for s in fields],
@@ -158,11 +171,12 @@ def key_by_field(
         .when(key.isNull(), F.lit(BAD_KEY))
         .otherwise(F.lit(None).cast("string"))
     )
-    staged = parts.select(*keep, "_f", key.alias("key"), problem.alias("problem"))
+    value = join_first(F.col("_f"), width, delimiter)
+    staged = evaluate_once(parts, keep, [key.alias("key"), value.alias("value"), problem.alias("problem")])
     return staged.select(
         *keep,
         F.when(F.col("problem").isNull(), F.col("key")).alias("key"),
-        F.when(F.col("problem").isNull(), join_first(F.col("_f"), width, delimiter)).alias("value"),
+        F.when(F.col("problem").isNull(), F.col("value")).alias("value"),
         "problem",
     )
 
@@ -187,7 +201,7 @@ def extract_numeric(
         .when(value.isNull(), F.lit(BAD_PRICE))
         .otherwise(F.lit(None).cast("string"))
     )
-    return parts.select(*keep, value.alias(name), problem.alias("problem"))
+    return evaluate_once(parts, keep, [value.alias(name), problem.alias("problem")])
 
 
 def report_lines(

@@ -23,8 +23,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    Large inputs already arrive in many splits and are left alone.  A small
+    file (one row group is one split) would otherwise be parsed by a single
+    task while the other slots idle; a round-robin repartition of so little
+    data costs far less than the parse it spreads.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
