@@ -10,9 +10,11 @@ is not shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.ordering import position_in_group
+
 # Buffer size of a list-buffer combiner, as batch runners apply a plain
 # "iterable to value" function: the combiner keeps up to this many values, and
 # when one more arrives it replaces the list by the function applied to it.
@@ -69,29 +71,23 @@ def list_combiner_mean(df: DataFrame, part: str, order: str, col: str = "price",
     ``j = 1`` for ``i <= buffer + 1`` and ``1 + ceil((i - buffer - 1) / buffer)``
     after that, and it reaches the final compacted value with weight
     ``(buffer + 1) ** -(K - j + 1)``; values after the last compaction are kept
-    as they are.  Everything is one window per part plus one aggregate, so a
-    part is ordered by one task: parts must be bounded (delivered files are).
+    as they are.  Positions come from :func:`position_in_group`, so even a
+    part holding most of the data is ranked by many tasks; the rest is two
+    grouped aggregates.
 
     Returns one row: ``partial_mean``, ``true_mean``, ``parts``, ``price_rows``.
     """
     b = buffer
-    w = Window.partitionBy(part).orderBy(order)
-    whole = Window.partitionBy(part)
-    ranked = df.select(
-        part,
-        F.col(col).alias("_x"),
-        F.row_number().over(w).alias("_i"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-    )
+    ranked = position_in_group(df.select(part, order, col), part, order, "_i", "_n")
     k = F.floor((F.col("_n") - 1) / b)
     chunk = F.when(F.col("_i") <= b + 1, F.lit(1)).otherwise(1 + F.ceil((F.col("_i") - b - 1) / b))
     compacted = (F.col("_k") > 0) & (F.col("_i") <= b * F.col("_k") + 1)
     weight = F.when(compacted, F.pow(F.lit(float(b + 1)), -(F.col("_k") - F.col("_j") + 1))).otherwise(1.0)
-    staged = ranked.select(part, "_x", "_i", "_n", k.alias("_k"), chunk.alias("_j"))
+    staged = ranked.select(part, F.col(col).alias("_x"), "_i", "_n", k.alias("_k"), chunk.alias("_j"))
     per_part = staged.groupBy(part).agg(
         F.sum(weight * F.col("_x")).alias("_s"),
-        F.first("_k").alias("_k"),
-        F.first("_n").alias("_n"),
+        F.max("_k").alias("_k"),
+        F.max("_n").alias("_n"),
         F.sum(F.col("_x")).alias("_total"),
     )
     list_len = F.when(F.col("_k") > 0, 1 + F.col("_n") - (b * F.col("_k") + 1)).otherwise(F.col("_n"))

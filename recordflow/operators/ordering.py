@@ -1,0 +1,40 @@
+"""Positions of rows within their group, without sending a group to one task.
+
+``row_number() over (partition by g order by o)`` moves every row of a group
+into one task; a group that holds a third of the data would then be sorted by
+a single task.  Here rows are cut into buckets of consecutive order values
+(``bucket_rows`` values of the integral order key each), so a large group
+spans many buckets that hash to many tasks.  A row is ranked within its
+bucket, and a small table with one row per (group, bucket) gives each
+bucket's starting position.  Everything is deterministic, so a recomputed
+task yields the same positions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKET_ROWS = 1 << 16
+
+
+def position_in_group(df: DataFrame, group: str, order: str, name: str = "position",
+                      size_name: str | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``df`` with ``name``: the 1-based position of each row within its ``group`` by ``order``.
+
+    ``order`` is an integral column (such as a line number within a file).
+    With ``size_name``, also the number of rows of the row's group.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_rows)))
+    counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_bucket")
+    offsets = counts.select(
+        group,
+        "_bucket",
+        (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias("_size"),
+    )
+    local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(order))
+    ranked = bucketed.withColumn("_local", local).join(offsets, [group, "_bucket"])
+    extra = [F.col("_size").cast("long").alias(size_name)] if size_name else []
+    return ranked.select(*df.columns, (F.col("_before") + F.col("_local")).cast("long").alias(name), *extra)

@@ -69,3 +69,15 @@ def test_list_combiner_mean_matches_step_by_step(spark, sizes):
     assert got["partial_mean"] == pytest.approx(list_combiner_reference(parts), rel=1e-9)
     assert got["true_mean"] == pytest.approx(sum(map(sum, parts)) / sum(sizes), rel=1e-12)
     assert got["parts"] == len(sizes) and got["price_rows"] == sum(sizes)
+
+
+def test_positions_in_a_group_spanning_many_tasks(spark):
+    from recordflow.operators.ordering import position_in_group
+
+    rows = [("big", i, float(i)) for i in range(5000)] + [("small", i, 1.0) for i in (7, 3, 9)]
+    df = spark.createDataFrame(rows, "g string, o int, x double").repartition(5)
+    got = position_in_group(df, "g", "o", "pos", "size", bucket_rows=64).collect()
+    big = sorted((r["o"], r["pos"], r["size"]) for r in got if r["g"] == "big")
+    assert big == [(i, i + 1, 5000) for i in range(5000)]
+    small = sorted((r["o"], r["pos"], r["size"]) for r in got if r["g"] == "small")
+    assert small == [(3, 1, 3), (7, 2, 3), (9, 3, 3)]
