@@ -262,3 +262,30 @@ def catalog_join_sharded(spark: SparkSession, data_dir: str, shards: int = 4,
     lines = read_lines(spark, f"{out_dir}/report")
     shard = F.regexp_extract(F.col("file"), r"-([0-9]+)-of-[0-9]+\.csv$", 1).cast("int")
     return lines.select(shard.alias("shard"), "line")
+
+
+def catalog_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product type id found among valid products or valid types: product rows, min,
+    max and mean price, and the number of type lines defining the id (0 for orphan
+    products, 2 or more for ids defined twice).
+
+    Two grouped aggregates (partial on the map side, so a hot type id costs one
+    row per task) joined on the type id.
+    """
+    types, products = sides(spark, data_dir)
+    prices = products.groupBy(F.col("product_type_id").alias("type_id")).agg(
+        F.count(F.lit(1)).alias("product_rows"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("mean_price"),
+    )
+    defined = types.groupBy("type_id").agg(F.count(F.lit(1)).alias("type_lines"))
+    both = prices.join(defined, "type_id", "full")
+    return both.select(
+        "type_id",
+        F.coalesce("product_rows", F.lit(0)).alias("product_rows"),
+        "min_price",
+        "max_price",
+        "mean_price",
+        F.coalesce("type_lines", F.lit(0)).alias("type_lines"),
+    )

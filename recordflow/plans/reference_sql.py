@@ -295,6 +295,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC, ex
       FROM v WHERE id IS NOT NULL)
 SELECT id, creation_date, post_id, vote_type_id, exported_at, copies FROM r WHERE rn = 1"""
 
+VOTE_EXPORT_LATENESS = f"""WITH {_VOTES},
+t AS (SELECT exported_at, {_TS} AS ts FROM v),
+l AS (SELECT date_trunc('month', ts)::DATE AS creation_month,
+             CAST(floor((epoch(exported_at) - epoch(ts)) / 86400) AS INTEGER) AS lag
+      FROM t WHERE ts IS NOT NULL)
+SELECT creation_month, count(*) AS vote_rows, count(*) FILTER (WHERE lag >= 30) AS late_rows,
+       (count(*) FILTER (WHERE lag >= 30)) / count(*) AS late_share, max(lag) AS max_lag_days
+FROM l GROUP BY creation_month"""
+
+VOTE_POST_SKEW = f"""WITH {_VOTES},
+c AS (SELECT post_id, count(*) AS votes FROM v WHERE post_id IS NOT NULL GROUP BY post_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY votes DESC, post_id ASC) AS INTEGER) AS rank, post_id, votes,
+             CAST(votes / (SELECT count(*) FROM v WHERE post_id IS NOT NULL) AS DOUBLE) AS share FROM c)
+SELECT rank, post_id, votes, share FROM r WHERE rank <= 20"""
+
+CATALOG_TYPE_SUMMARY = f"""WITH {PRODUCT_PARSE},{TYPE_PARSE},
+p AS (SELECT ptype AS type_id, count(*) AS product_rows, min(pprice) AS min_price, max(pprice) AS max_price,
+             avg(pprice) AS mean_price FROM p_valid GROUP BY ptype),
+t AS (SELECT tid AS type_id, count(*) AS type_lines FROM t_valid GROUP BY tid)
+SELECT coalesce(p.type_id, t.type_id) AS type_id, coalesce(p.product_rows, 0) AS product_rows,
+       p.min_price, p.max_price, p.mean_price, coalesce(t.type_lines, 0) AS type_lines
+FROM p FULL JOIN t ON p.type_id = t.type_id"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "header_filter": HEADER_FILTER,
@@ -335,4 +358,7 @@ BY_QUERY = {
     "vote_record_quarantine": VOTE_RECORD_QUARANTINE,
     "vote_typed_conform": VOTE_TYPED_CONFORM,
     "vote_dedup": VOTE_DEDUP,
+    "vote_export_lateness": VOTE_EXPORT_LATENESS,
+    "vote_post_skew": VOTE_POST_SKEW,
+    "catalog_type_summary": CATALOG_TYPE_SUMMARY,
 }

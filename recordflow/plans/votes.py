@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import conform as cf
-from recordflow.operators import dedup
+from recordflow.operators import dedup, sketches
 from recordflow.session import new_work_folder
 from recordflow.sources import tables
 
@@ -75,3 +75,30 @@ def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     conformed_votes(conformed, schema).write.mode("overwrite").parquet(f"{out_dir}/records")
     conformed.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/records")
+
+
+def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """Per creation month: votes, votes exported ``late_days`` or more days after creation,
+    their share, and the largest lag in days.  Sizes lateness limits for the vote streams.
+
+    Only records whose creation_date parses are counted.  One grouped aggregate
+    with map-side partial sums; the month count is tiny.
+    """
+    conformed = record_conform(spark, data_dir).select("exported_at", "creation_date")
+    ts = cf.timestamp_check(conformed, keep=("exported_at",)).where(F.col("creation_ts").isNotNull())
+    lag_days = F.floor((F.unix_seconds("exported_at") - F.unix_seconds("creation_ts")) / 86400).cast("int")
+    per_month = ts.select(F.trunc(F.to_date("creation_ts"), "month").alias("creation_month"), lag_days.alias("lag"))
+    return per_month.groupBy("creation_month").agg(
+        F.count(F.lit(1)).alias("vote_rows"),
+        F.count_if(F.col("lag") >= late_days).alias("late_rows"),
+        (F.count_if(F.col("lag") >= late_days) / F.count(F.lit(1))).alias("late_share"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
+def vote_post_skew(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` post ids with the most vote records (ties to the smaller id, binary order),
+    with their share of all records carrying a post id: the hot keys of any per-post job."""
+    posts = record_conform(spark, data_dir).where(F.col("post_id").isNotNull())
+    top = sketches.top_keys(posts, "post_id", k)
+    return top.select("rank", F.col("key").alias("post_id"), F.col("rows").alias("votes"), "share")
