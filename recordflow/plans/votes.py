@@ -66,7 +66,10 @@ def conformed_votes(records: DataFrame, schema: tuple[cf.TargetField, ...] = cf.
 def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
     """Export vote records in ``schema`` to ``records/``; records missing a required field
-    go to ``quarantine/``.  A rerun replaces both folders whole.  Returns the exported rows.
+    go to ``quarantine/``.  With the default schema, ``checks/`` beside them lists the
+    records failing the export checks (id, creation date format, digit-only post and
+    type ids), with the first failing check.  A rerun replaces the folders whole.
+    Returns the exported rows.
     """
     if out_dir is None:
         out_dir = new_work_folder(spark, "votes")
@@ -74,6 +77,25 @@ def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     conformed = record_conform(spark, data_dir, schema)
     conformed_votes(conformed, schema).write.mode("overwrite").parquet(f"{out_dir}/records")
     conformed.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    if schema == cf.VOTE_SCHEMA:
+        cf.vote_quarantine(conformed).write.mode("overwrite").parquet(f"{out_dir}/checks")
+    return spark.read.parquet(f"{out_dir}/records")
+
+
+def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export votes in the typed schema to ``records/``; rows with a problem (missing id or
+    a value that does not convert) go to ``quarantine/`` with their raw record.  Returns the
+    exported rows.
+    """
+    if out_dir is None:
+        out_dir = new_work_folder(spark, "typed-votes")
+    out_dir = out_dir.rstrip("/")
+    rows = tables.vote_rows(spark, data_dir)
+    typed = cf.conform(rows, cf.TYPED_VOTE_SCHEMA, keep=("export_id", "exported_at", "record"), null_when_problem=True)
+    typed.where(F.col("problem").isNull()).drop("record", "problem").write.mode("overwrite").parquet(f"{out_dir}/records")
+    typed.where(F.col("problem").isNotNull()).select("export_id", "exported_at", "record", "problem").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/records")
 
 

@@ -116,3 +116,21 @@ def test_multi_version_ids_and_repeated_lines(spark):
     )
     rep = Counter((r["line"], r["copies"], r["files"], r["first_line_id"]) for r in dedup.repeated_lines(lines).collect())
     assert rep == Counter({("x", 3, 2, 1): 1})
+
+
+def test_export_jobs_write_quarantines_beside_records(spark, workdir):
+    rows = [
+        (1, T0, {"id": "10", "creation_date": "2026-03-04 00:00:00 UTC", "post_id": "5", "vote_type_id": "2"}),
+        (1, T0, {"id": "11", "creation_date": "2026-03-04", "post_id": "5", "vote_type_id": "2"}),
+        (2, T0, {"Id": "12", "post_id": "5"}),
+    ]
+    folder = f"{workdir}/data"
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/vote_rows.parquet")
+    exported = votes.vote_conform_job(spark, folder, f"{workdir}/out")
+    assert sorted(r["id"] for r in exported.collect()) == ["10", "11"]
+    assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
+    checks = {(r["id"], r["problem"]) for r in spark.read.parquet(f"{workdir}/out/checks").collect()}
+    assert checks == {("11", "bad_creation_date"), (None, "missing_id")}
+    typed = votes.typed_vote_export_job(spark, folder, f"{workdir}/typed")
+    assert [(r["id"], r["post_id"]) for r in typed.collect()] == [(10, 5)]
+    assert spark.read.parquet(f"{workdir}/typed/quarantine").count() == 2
