@@ -133,19 +133,24 @@ def dimension_join(
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``dim`` (left) to ``fact`` (right) on ``dim_key == fact_key``.
 
     ``how`` is ``inner``, ``left`` (keep every dimension row), ``right`` (keep
     every fact row) or ``full``.  Column names of the two sides must not
-    overlap.
+    overlap.  ``broadcast`` passes a decision the caller has already measured
+    (for instance once for a whole stream); by default the dimension is
+    measured here.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"join kind must be one of {JOIN_KINDS}, not {how!r}")
     overlap = set(dim.columns) & set(fact.columns)
     if overlap:
         raise ValueError(f"both sides have columns {sorted(overlap)}")
-    if fits_broadcast(dim, broadcast_limit_bytes):
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, broadcast_limit_bytes)
+    if broadcast:
         return _broadcast_join(dim, fact, dim_key, fact_key, how)
     return _salted_join(dim, fact, dim_key, fact_key, how, salt_buckets, hot_key_share)
 

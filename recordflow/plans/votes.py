@@ -109,7 +109,9 @@ def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30
     conformed = record_conform(spark, data_dir).select("exported_at", "creation_date")
     ts = cf.timestamp_check(conformed, keep=("exported_at",)).where(F.col("creation_ts").isNotNull())
     lag_days = F.floor((F.unix_seconds("exported_at") - F.unix_seconds("creation_ts")) / 86400).cast("int")
-    per_month = ts.select(F.trunc(F.to_date("creation_ts"), "month").alias("creation_month"), lag_days.alias("lag"))
+    # The month comes from the validated text, so it does not depend on the session time zone.
+    month = F.to_date(F.substring("creation_date", 1, 7), "yyyy-MM")
+    per_month = ts.select(month.alias("creation_month"), lag_days.alias("lag"))
     return per_month.groupBy("creation_month").agg(
         F.count(F.lit(1)).alias("vote_rows"),
         F.count_if(F.col("lag") >= late_days).alias("late_rows"),

@@ -114,17 +114,19 @@ def run_catalog_incremental(
     """
     out_dir = out_dir.rstrip("/")
     type_rows = catalog.type_side(types)
-    limit = joins.DEFAULT_BROADCAST_LIMIT_BYTES if joins.fits_broadcast(type_rows, joins.DEFAULT_BROADCAST_LIMIT_BYTES) else 0
+    small = joins.fits_broadcast(type_rows, joins.DEFAULT_BROADCAST_LIMIT_BYTES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = records.header_filter(batch, records.PRODUCT_HEADER)
         parsed = records.parse_delimited(kept, records.PRODUCT_FIELDS, keep=records.LINE_COLUMNS)
         valid = catalog.product_side(records.valid(parsed.drop("file", "line_no", "line")))
-        joined = catalog.join_types_products(type_rows, valid, "right", broadcast_limit_bytes=limit)
+        joined = catalog.join_types_products(type_rows, valid, "right", broadcast=small)
         rows = catalog.catalog_rows(joined)
-        if publish_batch(rows, f"{out_dir}/rows", batch_id):
-            bad = parsed.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
-            publish_batch(bad, f"{out_dir}/quarantine", batch_id)
+        # Each output is published (or found already published) on its own, so a
+        # replay after a stop between two of them completes the missing one.
+        publish_batch(rows, f"{out_dir}/rows", batch_id)
+        bad = parsed.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
+        publish_batch(bad, f"{out_dir}/quarantine", batch_id)
         published = batch.sparkSession.read.parquet(batch_folder(f"{out_dir}/rows", batch_id))
         write_report(
             published.select("text"),
@@ -164,14 +166,14 @@ def run_price_screen_stream(
         priced = records.extract_numeric(kept, keep=records.LINE_COLUMNS)
         good = priced.where(F.col("problem").isNull())
         labelled = records.report_lines(good, keep=("line_id", "price")).select("line_id", "price", "report")
-        if publish_batch(labelled, f"{out_dir}/priced", batch_id):
-            stats = good.agg(
-                F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
-                F.count(F.lit(1)).alias("price_rows"),
-            )
-            publish_batch(stats, f"{out_dir}/stats", batch_id)
-            bad = priced.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
-            publish_batch(bad, f"{out_dir}/quarantine", batch_id)
+        publish_batch(labelled, f"{out_dir}/priced", batch_id)
+        stats = good.agg(
+            F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
+            F.count(F.lit(1)).alias("price_rows"),
+        )
+        publish_batch(stats, f"{out_dir}/stats", batch_id)
+        bad = priced.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
+        publish_batch(bad, f"{out_dir}/quarantine", batch_id)
 
     stream = product_line_stream(spark, landing_dir, files_per_trigger)
     return _run(_start(stream, handle, checkpoint, trigger_once, "price_screen"), trigger_once)
@@ -253,8 +255,8 @@ def run_vote_conform_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         conformed = conform.conform(batch, schema)
         good = conformed.where(F.col("problem").isNull()).select("export_id", "exported_at", *names)
-        if publish_batch(good, f"{out_dir}/records", batch_id):
-            publish_batch(conformed.where(F.col("problem").isNotNull()), f"{out_dir}/quarantine", batch_id)
+        publish_batch(good, f"{out_dir}/records", batch_id)
+        publish_batch(conformed.where(F.col("problem").isNotNull()), f"{out_dir}/quarantine", batch_id)
 
     stream = vote_row_stream(spark, landing_dir, files_per_trigger)
     return _run(_start(stream, handle, checkpoint, trigger_once, "vote_conform"), trigger_once)

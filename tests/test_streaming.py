@@ -137,3 +137,31 @@ def test_publish_is_idempotent_per_batch(spark, workdir):
     assert publish_batch(df, f"{workdir}/t", 5) is True
     assert publish_batch(df, f"{workdir}/t", 5) is False
     assert read_published(spark, f"{workdir}/t", df.schema).count() == 3
+
+
+def test_replay_completes_a_half_published_batch(spark, workdir):
+    """A stop after the rows of a batch were published but before its quarantine was:
+    the replay of the batch publishes the missing part and leaves the rest alone."""
+    rows = product_rows()
+    files = sorted({r[1] for r in rows})
+    landing, out, ckpt = (os.path.join(workdir, n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    full = data_folder(spark, os.path.join(workdir, "all"), rows)
+    land(spark, landing, rows, PRODUCT_LINE_SCHEMA, 1, 3, files)
+    types = ingest.valid_types(spark, full)
+    jobs.run_catalog_incremental(spark, landing, types, out, ckpt)
+    # Simulate the stop: forget the last batch's commit and its quarantine part.
+    import shutil
+
+    last = max((n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    quarantine_parts = sorted(d for d in os.listdir(os.path.join(out, "quarantine")) if d.startswith("batch="))
+    shutil.rmtree(os.path.join(out, "quarantine", quarantine_parts[-1]))
+    jobs.run_catalog_incremental(spark, landing, types, out, ckpt)
+    cols = list(jobs.CATALOG_ROW_SCHEMA.fieldNames())
+    assert bag(jobs.catalog_incremental_rows(spark, out), cols) == bag(catalog.catalog_join_job(spark, full), cols)
+    schema = ingest.product_line_quarantine(spark, full).schema
+    assert read_published(spark, os.path.join(out, "quarantine"), schema).count() == ingest.product_line_quarantine(
+        spark, full).count()
