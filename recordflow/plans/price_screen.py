@@ -41,7 +41,7 @@ def price_screen_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("line_id", "product_type_id", "price", "type_mean")
 
 
-def reference_partial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def combiner_partial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean as a list-buffer combiner computes it, next to the true mean.
 
     Each delivered file is one part, read in line order.  A combiner that

@@ -46,7 +46,7 @@ def test_group_mean_screen(spark):
     assert got == {(None, 9, 6.0), (1, 20, 15.0), (2, 5, 5.0)}
 
 
-def list_combiner_reference(parts: list[list[float]], buffer: int = 20) -> float:
+def list_combiner_step_by_step(parts: list[list[float]], buffer: int = 20) -> float:
     """The list-buffer combiner, step by step."""
     lists = []
     for values in parts:
@@ -66,7 +66,7 @@ def test_list_combiner_mean_matches_step_by_step(spark, sizes):
     rows = [(f"p{i}", j, x) for i, values in enumerate(parts) for j, x in enumerate(values)]
     df = spark.createDataFrame(rows, "part string, pos int, price double").repartition(3)
     got = aggregates.list_combiner_mean(df, "part", "pos").first()
-    assert got["partial_mean"] == pytest.approx(list_combiner_reference(parts), rel=1e-9)
+    assert got["partial_mean"] == pytest.approx(list_combiner_step_by_step(parts), rel=1e-9)
     assert got["true_mean"] == pytest.approx(sum(map(sum, parts)) / sum(sizes), rel=1e-12)
     assert got["parts"] == len(sizes) and got["price_rows"] == sum(sizes)
 
