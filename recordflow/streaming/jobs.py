@@ -25,7 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.operators import aggregates, conform, dedup, joins, records
 from recordflow.plans import catalog
 from recordflow.sinks.text import write_report
-from recordflow.streaming.publish import batch_folder, publish_batch, read_published
+from recordflow.functions.text import join_first, render_line, split_fields
+from recordflow.streaming.publish import (
+    publish_batch,
+    publish_batch_parts,
+    read_batch,
+    read_published,
+)
 from recordflow.streaming.sources import product_line_stream, vote_row_stream
 
 CATALOG_ROW_SCHEMA = T.StructType(
@@ -119,15 +125,36 @@ def run_catalog_incremental(
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = records.header_filter(batch, records.PRODUCT_HEADER)
         parsed = records.parse_delimited(kept, records.PRODUCT_FIELDS, keep=records.LINE_COLUMNS)
-        valid = catalog.product_side(records.valid(parsed.drop("file", "line_no", "line")))
-        joined = catalog.join_types_products(type_rows, valid, "right", broadcast=small)
-        rows = catalog.catalog_rows(joined)
-        # Each output is published (or found already published) on its own, so a
-        # replay after a stop between two of them completes the missing one.
-        publish_batch(rows, f"{out_dir}/rows", batch_id)
-        bad = parsed.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
-        publish_batch(bad, f"{out_dir}/quarantine", batch_id)
-        published = batch.sparkSession.read.parquet(batch_folder(f"{out_dir}/rows", batch_id))
+        # Every parsed line goes through the join: a line with a problem has a
+        # null type id, matches no type, and is routed to the quarantine.  The
+        # batch is read, parsed and joined once for both outputs.
+        products = parsed.select(
+            F.col("line_id").alias("product_line_id"),
+            F.col("ProductId").alias("product_id"),
+            F.col("ProductName").alias("product_name"),
+            F.col("ProductTypeId").alias("product_type_id"),
+            F.col("Price").alias("price"),
+            *[F.col(c).alias(f"_{c}") for c in ("file", "line_no", "line", "problem")],
+        )
+        joined = joins.dimension_join(type_rows, products, "type_id", "product_type_id", "right", broadcast=small)
+        good = F.col("_problem").isNull()
+        routed = joined.select(
+            F.when(good, F.col("product_line_id")).alias("product_line_id"),
+            F.when(good, F.col("type_line_id")).alias("type_line_id"),
+            F.when(good, F.col("product_id")).alias("ProductId"),
+            F.when(good, F.col("product_name")).alias("ProductName"),
+            F.when(good, F.col("price")).alias("Price"),
+            F.when(good, F.col("type_name")).alias("ProductType"),
+            F.when(good, render_line("product_id", "product_name", "price", "type_name")).alias("text"),
+            F.col("product_line_id").alias("line_id"),
+            F.col("_file").alias("file"),
+            F.col("_line_no").alias("line_no"),
+            F.col("_line").alias("line"),
+            F.col("_problem").alias("problem"),
+            F.when(good, F.lit("rows")).otherwise(F.lit("quarantine")).alias("_kind"),
+        )
+        publish_batch_parts(routed, "_kind", {"rows": f"{out_dir}/rows", "quarantine": f"{out_dir}/quarantine"}, batch_id)
+        published = read_batch(batch.sparkSession, f"{out_dir}/rows", batch_id, CATALOG_ROW_SCHEMA)
         write_report(
             published.select("text"),
             f"{out_dir}/report/products-{batch_id:012d}.csv",
@@ -164,16 +191,26 @@ def run_price_screen_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = records.header_filter(batch, records.PRODUCT_HEADER)
         priced = records.extract_numeric(kept, keep=records.LINE_COLUMNS)
-        good = priced.where(F.col("problem").isNull())
-        labelled = records.report_lines(good, keep=("line_id", "price")).select("line_id", "price", "report")
-        publish_batch(labelled, f"{out_dir}/priced", batch_id)
-        stats = good.agg(
+        good = F.col("problem").isNull()
+        report = F.concat(F.lit("product info: "), join_first(split_fields(F.col("line")), 4))
+        routed = priced.select(
+            "line_id",
+            F.when(good, F.col("price")).alias("price"),
+            F.when(good, report).alias("report"),
+            *[F.when(~good, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
+            "problem",
+            F.when(good, F.lit("priced")).otherwise(F.lit("quarantine")).alias("_kind"),
+        )
+        targets = {"priced": f"{out_dir}/priced", "quarantine": f"{out_dir}/quarantine"}
+        publish_batch_parts(routed, "_kind", targets, batch_id)
+        # The batch's (sum, count) is taken from what was published, so it always
+        # agrees with the published rows, also when a replay finds them in place.
+        published = read_batch(batch.sparkSession, f"{out_dir}/priced", batch_id, SCREEN_ROW_SCHEMA)
+        stats = published.agg(
             F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
             F.count(F.lit(1)).alias("price_rows"),
         )
         publish_batch(stats, f"{out_dir}/stats", batch_id)
-        bad = priced.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem")
-        publish_batch(bad, f"{out_dir}/quarantine", batch_id)
 
     stream = product_line_stream(spark, landing_dir, files_per_trigger)
     return _run(_start(stream, handle, checkpoint, trigger_once, "price_screen"), trigger_once)
@@ -254,9 +291,11 @@ def run_vote_conform_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         conformed = conform.conform(batch, schema)
-        good = conformed.where(F.col("problem").isNull()).select("export_id", "exported_at", *names)
-        publish_batch(good, f"{out_dir}/records", batch_id)
-        publish_batch(conformed.where(F.col("problem").isNotNull()), f"{out_dir}/quarantine", batch_id)
+        routed = conformed.withColumn(
+            "_kind", F.when(F.col("problem").isNull(), F.lit("records")).otherwise(F.lit("quarantine"))
+        )
+        targets = {"records": f"{out_dir}/records", "quarantine": f"{out_dir}/quarantine"}
+        publish_batch_parts(routed, "_kind", targets, batch_id)
 
     stream = vote_row_stream(spark, landing_dir, files_per_trigger)
     return _run(_start(stream, handle, checkpoint, trigger_once, "vote_conform"), trigger_once)

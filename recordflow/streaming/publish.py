@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.sinks.files import HadoopFiles
@@ -40,6 +41,40 @@ def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     return True
 
 
+def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], batch_id: int) -> None:
+    """Publish the rows of ``df`` to several tables in one pass, split by ``kind_col``.
+
+    Row ``r`` goes to ``targets[r[kind_col]]`` as batch ``batch_id``.  The
+    batch is computed and written once (partitioned by kind); each kind's
+    folder is then renamed into its table.  Tables that already hold the batch
+    are left alone, so a replay after a stop between two renames completes
+    the missing ones.  A kind without rows is published as an empty batch.
+    """
+    files = HadoopFiles(df.sparkSession)
+    missing = {k: t for k, t in targets.items() if not files.exists(batch_folder(t, batch_id))}
+    if not missing:
+        return
+    first = next(iter(missing.values())).rstrip("/")
+    staging = f"{first}/._staging-{batch_id:012d}-{uuid.uuid4().hex}"
+    try:
+        df.where(F.col(kind_col).isin(list(missing))).write.mode("errorifexists").partitionBy(kind_col).parquet(staging)
+        for kind, table_dir in missing.items():
+            src = f"{staging}/{kind_col}={kind}"
+            if not files.exists(src):
+                files.mkdirs(src)
+            target = batch_folder(table_dir, batch_id)
+            files.mkdirs(table_dir)
+            files.fs(target).rename(files.path(src), files.path(target))
+    finally:
+        if files.exists(staging):
+            files.remove_own(staging)
+
+
+def read_batch(spark: SparkSession, table_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The published rows of one batch, in ``schema``."""
+    return spark.read.schema(schema).parquet(batch_folder(table_dir, batch_id))
+
+
 def read_published(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All published batches of ``table_dir`` with their ``batch`` id column.
 
