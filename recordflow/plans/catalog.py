@@ -8,10 +8,9 @@ measured type table, or a salted shuffle join) is in
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions.text import render_line
 from recordflow.operators import joins, records, sketches
@@ -19,7 +18,6 @@ from recordflow.plans import ingest
 from recordflow.session import new_work_folder
 from recordflow.sinks.files import HadoopFiles
 from recordflow.sinks.text import write_report, write_sharded_report
-from recordflow.sources import tables
 from recordflow.sources.text import read_lines
 
 # Header of the catalog report file.
@@ -164,23 +162,74 @@ def catalog_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def _stage_parsed_products(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Parse the product lines once and write the result as a narrow table.
+ROWS = "rows"
+QUARANTINE = "quarantine"
+
+
+def route_catalog(types: DataFrame, lines: DataFrame, how: str = "right", broadcast: bool | None = None) -> DataFrame:
+    """Parse header-filtered product lines and join them to ``types`` in one pass.
 
-    The raw text is read and parsed a single time; the valid rows (for the
-    join) and the quarantine both come from this table.  Line text and
-    position are kept only for rows with a problem.
+    Every parsed line goes through the join: a line with a problem has a null
+    type id, matches no type, and comes out with ``kind`` = ``quarantine``
+    and its line, position and problem; every other row has ``kind`` =
+    ``rows`` and the catalog columns.  One write partitioned by ``kind`` then
+    publishes both, so the lines are read and parsed once.
     """
-    lines = records.header_filter(tables.product_lines(spark, data_dir), records.PRODUCT_HEADER)
     parsed = records.parse_delimited(lines, records.PRODUCT_FIELDS, keep=records.LINE_COLUMNS)
-    bad = F.col("problem").isNotNull()
-    parsed.select(
-        "line_id",
-        *[f.name for f in records.PRODUCT_FIELDS],
-        "problem",
-        *[F.when(bad, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
-    ).write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    products = parsed.select(
+        F.col("line_id").alias("product_line_id"),
+        F.col("ProductId").alias("product_id"),
+        F.col("ProductName").alias("product_name"),
+        F.col("ProductTypeId").alias("product_type_id"),
+        F.col("Price").alias("price"),
+        *[F.col(c).alias(f"_{c}") for c in ("file", "line_no", "line", "problem")],
+    )
+    joined = joins.dimension_join(types, products, "type_id", "product_type_id", how, broadcast=broadcast)
+    good = F.col("_problem").isNull()
+    return joined.select(
+        F.when(good, F.col("product_line_id")).alias("product_line_id"),
+        F.when(good, F.col("type_line_id")).alias("type_line_id"),
+        F.when(good, F.col("product_id")).alias("ProductId"),
+        F.when(good, F.col("product_name")).alias("ProductName"),
+        F.when(good, F.col("price")).alias("Price"),
+        F.when(good, F.col("type_name")).alias("ProductType"),
+        F.when(good, render_line("product_id", "product_name", "price", "type_name")).alias("text"),
+        F.when(~good, F.col("product_line_id")).alias("line_id"),
+        F.col("_file").alias("file"),
+        F.col("_line_no").alias("line_no"),
+        F.col("_line").alias("line"),
+        F.col("_problem").alias("problem"),
+        F.when(good, F.lit(ROWS)).otherwise(F.lit(QUARANTINE)).alias("kind"),
+    )
+
+
+CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("product_line_id", T.LongType()),
+        T.StructField("type_line_id", T.LongType()),
+        T.StructField("ProductId", T.IntegerType()),
+        T.StructField("ProductName", T.StringType()),
+        T.StructField("Price", T.IntegerType()),
+        T.StructField("ProductType", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("problem", T.StringType()),
+    ]
+)
+
+
+def _kind_table(spark: SparkSession, out_dir: str, kind: str, schema: T.StructType) -> DataFrame:
+    folder = f"{out_dir.rstrip('/')}/catalog/kind={kind}"
+    if not HadoopFiles(spark).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _raise_first_problem(parsed: DataFrame, what: str) -> None:
@@ -202,40 +251,29 @@ def run_catalog_job(
     Writes under ``out_dir`` (a new folder under the shared work folder when
     not given):
 
-    * ``rows/`` the catalog rows as parquet (read back as the result),
-    * ``quarantine/products/`` and ``quarantine/types/`` the unparsable lines
-      with their problem,
+    * ``catalog/kind=rows/`` the catalog rows and ``catalog/kind=quarantine/``
+      the unparsable product lines with their problem, from one pass,
+    * ``quarantine_types/`` the unparsable type lines,
     * ``products.csv`` the report (header, then one text line per row), or
       with ``shards`` that many report files under ``report/``, each starting
       with the header.
 
-    The report file only appears when complete and replaces an earlier one
-    whole.  With ``strict`` the job fails on the first unparsable line and
-    publishes nothing, as a fail-fast loader would.
+    A rerun replaces the tables whole; the report file only appears when
+    complete and replaces an earlier one in one rename.  With ``strict`` the
+    job fails on the first unparsable line and publishes nothing, as a
+    fail-fast loader would.
     """
     if out_dir is None:
         out_dir = new_work_folder(spark, "catalog")
     out_dir = out_dir.rstrip("/")
-    files = HadoopFiles(spark)
-    staging = f"{out_dir}/._staging-{uuid.uuid4().hex}"
-    try:
-        parsed = _stage_parsed_products(spark, data_dir, f"{staging}/products")
-        type_parsed = ingest.type_ingest(spark, data_dir)
-        if strict:
-            _raise_first_problem(parsed, "products")
-            _raise_first_problem(type_parsed, "product types")
-        products = product_side(records.valid(parsed.select("line_id", *[f.name for f in records.PRODUCT_FIELDS], "problem")))
-        types = type_side(records.valid(type_parsed))
-        rows = catalog_rows(join_types_products(types, products, how))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
-        parsed.where(F.col("problem").isNotNull()).select(*records.LINE_COLUMNS, "problem").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/quarantine/products")
-        ingest.type_line_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine/types")
-    finally:
-        if files.exists(staging):
-            files.remove_own(staging)
-    published = spark.read.parquet(f"{out_dir}/rows")
+    if strict:
+        _raise_first_problem(ingest.typed_ingest(spark, data_dir), "products")
+        _raise_first_problem(ingest.type_ingest(spark, data_dir), "product types")
+    types = type_side(ingest.valid_types(spark, data_dir))
+    routed = route_catalog(types, ingest.product_rows(spark, data_dir), how)
+    routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/catalog")
+    ingest.type_line_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine_types")
+    published = catalog_table(spark, out_dir)
     if shards is None:
         write_report(published.select("text"), f"{out_dir}/{CATALOG_FILE}", CATALOG_HEADER)
     else:
@@ -243,6 +281,16 @@ def run_catalog_job(
     return published
 
 
+def catalog_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalog rows a job published under ``out_dir``."""
+    return _kind_table(spark, out_dir, ROWS, CATALOG_SCHEMA)
+
+
+def product_quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The unparsable product lines a job published under ``out_dir``."""
+    return _kind_table(spark, out_dir, QUARANTINE, QUARANTINE_SCHEMA)
+
+
 def catalog_join_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flagship job: every valid product with its type name, published as a report."""
     return run_catalog_job(spark, data_dir, out_dir, how="right")

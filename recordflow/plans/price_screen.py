@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import aggregates, records
 from recordflow.plans import ingest
+from recordflow.functions.text import join_first, split_fields
 from recordflow.session import new_work_folder
+from recordflow.sinks.files import HadoopFiles
 from recordflow.sinks.text import write_report
 
 
@@ -54,28 +56,56 @@ def combiner_partial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.list_combiner_mean(prices, "file", "line_no", "price")
 
 
-def price_screen_rows(lines: DataFrame) -> DataFrame:
-    """Screened rows of header-filtered lines: line_id, price, report."""
-    parts = records.extract_numeric(lines, keep=("line_id", "line"))
-    prices = parts.where(F.col("problem").isNull())
-    screened = aggregates.at_or_above(prices, "price", aggregates.mean_value(prices))
-    labelled = records.report_lines(screened, keep=("line_id", "price"))
-    return labelled.select("line_id", "price", "report")
+PRICED = "priced"
+QUARANTINE = "quarantine"
+
+
+def route_prices(lines: DataFrame) -> DataFrame:
+    """Header-filtered lines with their price and report line, or their problem, in one pass.
+
+    ``kind`` is ``priced`` (line_id, price, report) or ``quarantine``
+    (line_id, file, line_no, line, problem).
+    """
+    priced = records.extract_numeric(lines, keep=records.LINE_COLUMNS)
+    good = F.col("problem").isNull()
+    report = F.concat(F.lit("product info: "), join_first(split_fields(F.col("line")), 4))
+    return priced.select(
+        "line_id",
+        F.when(good, F.col("price")).alias("price"),
+        F.when(good, report).alias("report"),
+        *[F.when(~good, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
+        "problem",
+        F.when(good, F.lit(PRICED)).otherwise(F.lit(QUARANTINE)).alias("kind"),
+    )
+
+
+def screen(priced: DataFrame) -> DataFrame:
+    """Priced rows (line_id, price, report) at or above the mean of all of them."""
+    return aggregates.at_or_above(priced, "price", aggregates.mean_value(priced))
 
 
 def price_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the products priced at or above the average of all valid prices.
 
-    Writes the labelled lines to ``report.txt`` and lines without a valid
-    price to ``quarantine/``; returns the published rows.
+    One pass over the lines writes ``prices/kind=priced`` and
+    ``prices/kind=quarantine`` (lines without a valid price); the screen then
+    reads the narrow priced table twice (mean, then filter), writes the
+    screened rows to ``rows/`` and the labelled lines to ``report.txt``.
+    Returns the published rows.
     """
     if out_dir is None:
         out_dir = new_work_folder(spark, "price-screen")
     out_dir = out_dir.rstrip("/")
-    lines = ingest.product_rows(spark, data_dir)
-    price_screen_rows(lines).write.mode("overwrite").parquet(f"{out_dir}/rows")
-    bad = records.extract_numeric(lines, keep=records.LINE_COLUMNS).where(F.col("problem").isNotNull())
-    bad.select(*records.LINE_COLUMNS, "problem").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    route_prices(ingest.product_rows(spark, data_dir)).write.mode("overwrite").partitionBy("kind").parquet(
+        f"{out_dir}/prices"
+    )
+    priced_dir = f"{out_dir}/prices/kind={PRICED}"
+    schema = "line_id bigint, price double, report string"
+    if HadoopFiles(spark).exists(priced_dir):
+        priced = spark.read.schema(schema).parquet(priced_dir)
+    else:
+        priced = spark.createDataFrame([], schema)
+    screen(priced).write.mode("overwrite").parquet(f"{out_dir}/rows")
     published = spark.read.parquet(f"{out_dir}/rows")
     write_report(published.select("report"), f"{out_dir}/report.txt", None)
     return published

@@ -74,12 +74,20 @@ def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if out_dir is None:
         out_dir = new_work_folder(spark, "votes")
     out_dir = out_dir.rstrip("/")
-    conformed = record_conform(spark, data_dir, schema)
-    conformed_votes(conformed, schema).write.mode("overwrite").parquet(f"{out_dir}/records")
-    conformed.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    names = [f.name for f in schema]
+    routed = record_conform(spark, data_dir, schema).withColumn(
+        "kind", F.when(F.col("problem").isNull(), F.lit("records")).otherwise(F.lit("quarantine"))
+    )
+    routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/votes")
+    written = _kinds(spark, f"{out_dir}/votes", ["export_id", "exported_at", *names, "problem"])
     if schema == cf.VOTE_SCHEMA:
-        cf.vote_quarantine(conformed).write.mode("overwrite").parquet(f"{out_dir}/checks")
-    return spark.read.parquet(f"{out_dir}/records")
+        cf.vote_quarantine(written).write.mode("overwrite").parquet(f"{out_dir}/checks")
+    return written.where(F.col("problem").isNull()).select("export_id", "exported_at", *names)
+
+
+def _kinds(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """All kinds of a table written partitioned by ``kind``, without the kind column."""
+    return spark.read.parquet(folder).select(*columns)
 
 
 def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,11 +100,20 @@ def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir.rstrip("/")
     rows = tables.vote_rows(spark, data_dir)
     typed = cf.conform(rows, cf.TYPED_VOTE_SCHEMA, keep=("export_id", "exported_at", "record"), null_when_problem=True)
-    typed.where(F.col("problem").isNull()).drop("record", "problem").write.mode("overwrite").parquet(f"{out_dir}/records")
-    typed.where(F.col("problem").isNotNull()).select("export_id", "exported_at", "record", "problem").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/records")
+    good = F.col("problem").isNull()
+    routed = typed.select(
+        "export_id",
+        "exported_at",
+        *[f.name for f in cf.TYPED_VOTE_SCHEMA],
+        F.when(~good, F.col("record")).alias("record"),
+        "problem",
+        F.when(good, F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+    routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/votes")
+    written = spark.read.parquet(f"{out_dir}/votes")
+    return written.where(F.col("kind") == "records").select(
+        "export_id", "exported_at", *[f.name for f in cf.TYPED_VOTE_SCHEMA]
+    )
 
 
 def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:

@@ -23,9 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import aggregates, conform, dedup, joins, records
-from recordflow.plans import catalog
+from recordflow.plans import catalog, price_screen
 from recordflow.sinks.text import write_report
-from recordflow.functions.text import join_first, render_line, split_fields
 from recordflow.streaming.publish import (
     publish_batch,
     publish_batch_parts,
@@ -34,17 +33,7 @@ from recordflow.streaming.publish import (
 )
 from recordflow.streaming.sources import product_line_stream, vote_row_stream
 
-CATALOG_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("product_line_id", T.LongType()),
-        T.StructField("type_line_id", T.LongType()),
-        T.StructField("ProductId", T.IntegerType()),
-        T.StructField("ProductName", T.StringType()),
-        T.StructField("Price", T.IntegerType()),
-        T.StructField("ProductType", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
+CATALOG_ROW_SCHEMA = catalog.CATALOG_SCHEMA
 SCREEN_ROW_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -124,36 +113,9 @@ def run_catalog_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = records.header_filter(batch, records.PRODUCT_HEADER)
-        parsed = records.parse_delimited(kept, records.PRODUCT_FIELDS, keep=records.LINE_COLUMNS)
-        # Every parsed line goes through the join: a line with a problem has a
-        # null type id, matches no type, and is routed to the quarantine.  The
-        # batch is read, parsed and joined once for both outputs.
-        products = parsed.select(
-            F.col("line_id").alias("product_line_id"),
-            F.col("ProductId").alias("product_id"),
-            F.col("ProductName").alias("product_name"),
-            F.col("ProductTypeId").alias("product_type_id"),
-            F.col("Price").alias("price"),
-            *[F.col(c).alias(f"_{c}") for c in ("file", "line_no", "line", "problem")],
-        )
-        joined = joins.dimension_join(type_rows, products, "type_id", "product_type_id", "right", broadcast=small)
-        good = F.col("_problem").isNull()
-        routed = joined.select(
-            F.when(good, F.col("product_line_id")).alias("product_line_id"),
-            F.when(good, F.col("type_line_id")).alias("type_line_id"),
-            F.when(good, F.col("product_id")).alias("ProductId"),
-            F.when(good, F.col("product_name")).alias("ProductName"),
-            F.when(good, F.col("price")).alias("Price"),
-            F.when(good, F.col("type_name")).alias("ProductType"),
-            F.when(good, render_line("product_id", "product_name", "price", "type_name")).alias("text"),
-            F.col("product_line_id").alias("line_id"),
-            F.col("_file").alias("file"),
-            F.col("_line_no").alias("line_no"),
-            F.col("_line").alias("line"),
-            F.col("_problem").alias("problem"),
-            F.when(good, F.lit("rows")).otherwise(F.lit("quarantine")).alias("_kind"),
-        )
-        publish_batch_parts(routed, "_kind", {"rows": f"{out_dir}/rows", "quarantine": f"{out_dir}/quarantine"}, batch_id)
+        routed = catalog.route_catalog(type_rows, kept, "right", broadcast=small)
+        targets = {catalog.ROWS: f"{out_dir}/rows", catalog.QUARANTINE: f"{out_dir}/quarantine"}
+        publish_batch_parts(routed, "kind", targets, batch_id)
         published = read_batch(batch.sparkSession, f"{out_dir}/rows", batch_id, CATALOG_ROW_SCHEMA)
         write_report(
             published.select("text"),
@@ -190,19 +152,9 @@ def run_price_screen_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = records.header_filter(batch, records.PRODUCT_HEADER)
-        priced = records.extract_numeric(kept, keep=records.LINE_COLUMNS)
-        good = F.col("problem").isNull()
-        report = F.concat(F.lit("product info: "), join_first(split_fields(F.col("line")), 4))
-        routed = priced.select(
-            "line_id",
-            F.when(good, F.col("price")).alias("price"),
-            F.when(good, report).alias("report"),
-            *[F.when(~good, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
-            "problem",
-            F.when(good, F.lit("priced")).otherwise(F.lit("quarantine")).alias("_kind"),
-        )
-        targets = {"priced": f"{out_dir}/priced", "quarantine": f"{out_dir}/quarantine"}
-        publish_batch_parts(routed, "_kind", targets, batch_id)
+        routed = price_screen.route_prices(kept)
+        targets = {price_screen.PRICED: f"{out_dir}/priced", price_screen.QUARANTINE: f"{out_dir}/quarantine"}
+        publish_batch_parts(routed, "kind", targets, batch_id)
         # The batch's (sum, count) is taken from what was published, so it always
         # agrees with the published rows, also when a replay finds them in place.
         published = read_batch(batch.sparkSession, f"{out_dir}/priced", batch_id, SCREEN_ROW_SCHEMA)

@@ -128,9 +128,9 @@ def test_export_jobs_write_quarantines_beside_records(spark, workdir):
     spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/vote_rows.parquet")
     exported = votes.vote_conform_job(spark, folder, f"{workdir}/out")
     assert sorted(r["id"] for r in exported.collect()) == ["10", "11"]
-    assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
+    assert spark.read.parquet(f"{workdir}/out/votes/kind=quarantine").count() == 1
     checks = {(r["id"], r["problem"]) for r in spark.read.parquet(f"{workdir}/out/checks").collect()}
     assert checks == {("11", "bad_creation_date"), (None, "missing_id")}
     typed = votes.typed_vote_export_job(spark, folder, f"{workdir}/typed")
     assert [(r["id"], r["post_id"]) for r in typed.collect()] == [(10, 5)]
-    assert spark.read.parquet(f"{workdir}/typed/quarantine").count() == 2
+    assert spark.read.parquet(f"{workdir}/typed/votes/kind=quarantine").count() == 2
