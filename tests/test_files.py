@@ -85,3 +85,9 @@ def test_empty_shards_still_have_header(spark, workdir):
     paths = write_sharded_report(spark.createDataFrame([("x",)], "line string"), os.path.join(workdir, "rep"), "H", 4)
     contents = sorted(read(p.replace("file:", "", 1)) for p in paths)
     assert contents == ["H\n", "H\n", "H\n", "H\nx\n"]
+
+
+def test_report_without_header_of_no_rows_is_an_empty_file(spark, workdir):
+    target = os.path.join(workdir, "empty.txt")
+    write_report(spark.createDataFrame([], "line string"), target, None)
+    assert read(target) == ""
