@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions.text import (
     field,
@@ -39,13 +40,41 @@ BAD_KEY = "bad_key"
 
 @dataclass(frozen=True)
 class FieldSpec:
-    """One positional field of a delimited record: its name, kind and problem label."""
+    """One positional field of a delimited record: its name, kind and problem label.
+
+    ``kind`` is ``int`` (32-bit), ``long`` (64-bit), ``double`` (a plain
+    decimal number) or ``string``.
+    """
 
     name: str
-    kind: str  # "int" (32-bit) or "string"
+    kind: str
     problem: str | None = None
 
 
+_KINDS = {"integer": "int", "long": "long", "double": "double", "string": "string"}
+
+
+def fields_from_schema(schema: T.StructType) -> tuple[FieldSpec, ...]:
+    """Positional fields for a Spark schema; a field that fails to parse is ``bad_<name>``."""
+    out = []
+    for f in schema.fields:
+        kind = _KINDS.get(f.dataType.typeName())
+        if kind is None:
+            raise ValueError(f"field {f.name}: type {f.dataType.simpleString()} is not supported")
+        out.append(FieldSpec(f.name, kind, None if kind == "string" else f"bad_{f.name}"))
+    return tuple(out)
+
+
+def _parse_field(text: Column, kind: str) -> Column:
+    if kind == "int":
+        return parse_int32(text)
+    if kind == "long":
+        return F.when(~text.contains("\x7f"), text.try_cast("long"))
+    if kind == "double":
+        return parse_decimal(text)
+    return text
+
+
 # The fixed product and product-type record layouts, by position.
 PRODUCT_FIELDS = (
     FieldSpec("ProductId", "int", BAD_PRODUCT_ID),
@@ -98,20 +127,18 @@ def parse_delimited(
     """Parse lines into the positional ``fields``, with a ``problem`` column.
 
     Fields are trimmed of U+0000..U+0020.  Integer fields accept an optional
-    sign and ASCII digits within the 32-bit range (leading zeros allowed).
-    ``problem`` is the first failing check: too few fields, then each integer
-    field in order.  When it is set, all typed columns are null.
+    sign and ASCII digits within range (leading zeros allowed); double fields
+    a plain decimal number.  ``problem`` is the first failing check: too few
+    fields, then each typed field in order.  When it is set, all typed
+    columns are null.  ``fields`` may come from :func:`fields_from_schema`.
     """
     parts = lines.select(*keep, split_fields(F.col(line_col), delimiter).alias("_f"))
     raw = {
         spec.name: trim_control(field(F.col("_f"), i)) for i, spec in enumerate(fields)
     }
-    typed = {
-        spec.name: parse_int32(raw[spec.name]) if spec.kind == "int" else raw[spec.name]
-        for spec in fields
-    }
+    typed = {spec.name: _parse_field(raw[spec.name], spec.kind) for spec in fields}
     checks = [(F.size("_f") < len(fields), TOO_FEW_FIELDS)]
-    checks += [(typed[s.name].isNull(), s.problem) for s in fields if s.kind == "int"]
+    checks += [(typed[s.name].isNull(), s.problem) for s in fields if s.kind != "string"]
     problem = _first_problem(checks)
     with_problem = evaluate_once(parts, keep, [typed[s.name].alias(s.name) for s in fields] + [problem.alias("problem")])
     return with_problem.select(

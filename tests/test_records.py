@@ -106,3 +106,18 @@ def test_quarantine_law(spark):
     assert bad.join(good, "line_id").count() == 0
     assert {r["problem"] for r in bad.collect()} == {"too_few_fields", "bad_price"}
     assert set(bad.columns) == {"line_id", "file", "line_no", "line", "problem"}
+
+
+def test_parse_any_schema(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("label", T.StringType()), T.StructField("weight", T.DoubleType()),
+    ])
+    fields = records.fields_from_schema(schema)
+    lines = ["9000000000, a, 2.5", "1, b, x", "x, c, 1", "2, d"]
+    got = {r["line_id"]: tuple(r)[1:] for r in records.parse_delimited(lines_df(spark, lines), fields).collect()}
+    assert got == {1: (9000000000, "a", 2.5, None), 2: (None, None, None, "bad_weight"),
+                   3: (None, None, None, "bad_id"), 4: (None, None, None, "too_few_fields")}
+    with pytest.raises(ValueError):
+        records.fields_from_schema(T.StructType([T.StructField("d", T.DateType())]))
