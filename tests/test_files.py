@@ -91,3 +91,21 @@ def test_report_without_header_of_no_rows_is_an_empty_file(spark, workdir):
     target = os.path.join(workdir, "empty.txt")
     write_report(spark.createDataFrame([], "line string"), target, None)
     assert read(target) == ""
+
+
+def test_partition_keys_route_each_shard_to_its_own_partition(spark):
+    from pyspark.sql import functions as F
+
+    from recordflow.sinks.text import partition_keys
+
+    keys = partition_keys(spark, 7)
+    df = spark.createDataFrame([(k,) for k in keys], "key long").repartition(7, "key")
+    got = {r["key"]: r["pid"] for r in df.select("key", F.spark_partition_id().alias("pid")).collect()}
+    assert got == {k: p for p, k in enumerate(keys)}
+
+
+def test_shards_are_balanced(spark, workdir):
+    df = spark.createDataFrame([(f"l{i % 5}",) for i in range(3000)], "line string").repartition(3)
+    paths = write_sharded_report(df, os.path.join(workdir, "rep"), "H", 4)
+    sizes = [len(read(p.replace("file:", "", 1)).split("\n")) - 2 for p in paths]
+    assert sum(sizes) == 3000 and max(sizes) - min(sizes) <= 3
