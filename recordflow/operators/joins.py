@@ -155,13 +155,6 @@ def dimension_join(
     return _salted_join(dim, fact, dim_key, fact_key, how, salt_buckets, hot_key_share)
 
 
-def key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows per non-null key, aggregated on the map side before any shuffle."""
-    return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(
-        F.count(F.lit(1)).alias(name)
-    )
-
-
 def join_cardinalities(dim: DataFrame, fact: DataFrame, dim_key: str, fact_key: str) -> DataFrame:
     """Row counts of the four join kinds, computed from per-key counts only.
 

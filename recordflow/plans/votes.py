@@ -57,12 +57,6 @@ def vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("id", "creation_date", "post_id", "vote_type_id", "exported_at", "copies")
 
 
-def conformed_votes(records: DataFrame, schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
-    """Rows of ``conform`` with no problem, in the export columns."""
-    names = [f.name for f in schema]
-    return records.where(F.col("problem").isNull()).select("export_id", "exported_at", *names)
-
-
 def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
     """Export vote records in ``schema`` to ``records/``; records missing a required field

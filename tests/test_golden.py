@@ -37,3 +37,22 @@ def test_catalog_rerun_replaces_report_whole(spark, sample_dir, workdir):
     assert len(lines) == 6 and lines[0] == GOLDEN_HEADER
     leftovers = [n for n in os.listdir(out) if n.startswith("._staging")]
     assert leftovers == []
+
+
+def test_strict_modes_pass_clean_input_and_fail_dirty(spark, sample_dir, data_root):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from recordflow.plans import ingest, votes
+
+    for strict in (ingest.typed_ingest_strict, ingest.type_ingest_strict, ingest.extract_numeric_strict,
+                   votes.record_conform_strict):
+        assert strict(spark, sample_dir).count() >= 2
+    dirty = os.path.join(data_root, "sf0.001")
+    for strict in (ingest.typed_ingest_strict, ingest.type_ingest_strict, ingest.extract_numeric_strict,
+                   votes.record_conform_strict):
+        with pytest.raises(PySparkException):
+            strict(spark, dirty).count()
+    with pytest.raises(ValueError, match="unparsable line"):
+        catalog.run_catalog_job(spark, dirty, os.path.join(sample_dir, "strict-out"), strict=True)
+    assert not os.path.exists(os.path.join(sample_dir, "strict-out"))
