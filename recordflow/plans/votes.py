@@ -20,8 +20,13 @@ VOTE_FIELDS = [f.name for f in cf.VOTE_SCHEMA]
 
 def record_conform(spark: SparkSession, data_dir: str,
                    schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
-    """Every vote record in ``schema``, values copied by exact name, with a problem."""
-    return cf.conform(tables.vote_rows(spark, data_dir), schema)
+    """Every vote record in ``schema``, values copied by exact name, with a problem.
+
+    Copying text values is a cheap projection, so the records are not spread
+    before it.
+    """
+    text_only = all(f.data_type == "string" for f in schema)
+    return cf.conform(tables.vote_rows(spark, data_dir, spread_small=not text_only), schema)
 
 
 def record_conform_strict(spark: SparkSession, data_dir: str,

@@ -37,8 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """A raw table; with ``spread_small``, spread over all task slots when it has fewer splits.
+
+    Spreading pays off before CPU-heavy parsing; a cheap projection is faster
+    on the splits as they come.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +57,6 @@ def type_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TYPE_LINES).select(*TYPE_LINE_COLUMNS)
 
 
-def vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_rows(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
     """Loose vote records: export_id, exported_at, record (map of text to text)."""
-    return read_table(spark, data_dir, VOTE_ROWS).select(*VOTE_ROW_COLUMNS)
+    return read_table(spark, data_dir, VOTE_ROWS, spread_small).select(*VOTE_ROW_COLUMNS)
