@@ -56,3 +56,12 @@ def test_strict_modes_pass_clean_input_and_fail_dirty(spark, sample_dir, data_ro
     with pytest.raises(ValueError, match="unparsable line"):
         catalog.run_catalog_job(spark, dirty, os.path.join(sample_dir, "strict-out"), strict=True)
     assert not os.path.exists(os.path.join(sample_dir, "strict-out"))
+
+
+def test_command_line_runs_a_job(spark, sample_dir, workdir, capsys):
+    from recordflow.__main__ import main
+
+    out = os.path.join(workdir, "cli")
+    assert main(["catalog", "--data", sample_dir, "--out", out], spark) == 4
+    assert "catalog: 4 rows" in capsys.readouterr().out
+    assert os.path.exists(os.path.join(out, "products.csv"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from recordflow.operators import records
 from tests.conftest import LINE_SCHEMA, line_rows
