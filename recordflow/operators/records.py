@@ -239,7 +239,7 @@ def report_lines(
     line_col: str = "line",
 ) -> DataFrame:
     """``prefix`` plus the first ``width`` raw fields; lines with fewer fields give no row."""
-    parts = lines.select(*keep, split_fields(F.col(line_col)).alias("_f"))
+    parts = evaluate_once(lines, keep, [split_fields(F.col(line_col)).alias("_f")])
     return parts.where(F.size("_f") >= width).select(
         *keep, F.concat(F.lit(prefix), join_first(F.col("_f"), width)).alias("report")
     )
