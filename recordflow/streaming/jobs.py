@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import aggregates, conform, dedup, joins, records
 from recordflow.plans import catalog, price_screen
+from recordflow.sinks.files import HadoopFiles
 from recordflow.sinks.text import write_report
 from recordflow.streaming.publish import (
     publish_batch,
@@ -102,13 +103,18 @@ def run_catalog_incremental(
     """Join each batch of delivered product lines to the product types and publish it.
 
     ``types`` are the valid parsed type rows (line_id, ProductTypeId,
-    ProductType), read once as a fixed table; it is measured once, and
-    broadcast to every batch when small.  Per batch: catalog rows to
-    ``rows/``, unparsable lines to ``quarantine/``, and a report file
+    ProductType).  They are read once: the first run writes them to
+    ``types/`` and every batch, including batches replayed after a restart,
+    joins against that snapshot.  The snapshot is measured once and broadcast
+    to every batch when small.  Per batch: catalog rows to ``rows/``,
+    unparsable lines to ``quarantine/``, and a report file
     ``report/products-<batch>.csv`` that begins with the report header.
     """
     out_dir = out_dir.rstrip("/")
-    type_rows = catalog.type_side(types)
+    snapshot = f"{out_dir}/types"
+    if not HadoopFiles(spark).exists(f"{snapshot}/_SUCCESS"):
+        catalog.type_side(types).write.mode("overwrite").parquet(snapshot)
+    type_rows = spark.read.parquet(snapshot)
     small = joins.fits_broadcast(type_rows, joins.DEFAULT_BROADCAST_LIMIT_BYTES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -109,3 +109,16 @@ def test_shards_are_balanced(spark, workdir):
     paths = write_sharded_report(df, os.path.join(workdir, "rep"), "H", 4)
     sizes = [len(read(p.replace("file:", "", 1)).split("\n")) - 2 for p in paths]
     assert sum(sizes) == 3000 and max(sizes) - min(sizes) <= 3
+
+
+def test_lines_report_round_trip(spark, data_root, workdir):
+    from recordflow.plans import ingest
+
+    folder = os.path.join(data_root, "sf0.01")
+    back = ingest.write_lines_report(spark, folder, os.path.join(workdir, "lines"))
+    rows = back.collect()
+    header = [r["line"] for r in rows if r["ordinal"] == 0]
+    assert header == ["ProductId, ProductName, ProductTypeId, Price"]
+    assert sorted(r["ordinal"] for r in rows) == list(range(len(rows)))
+    body = Counter(r["line"] for r in rows if r["ordinal"] > 0)
+    assert body == Counter(r["line"] for r in ingest.header_filter(spark, folder).collect())
