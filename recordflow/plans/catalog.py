@@ -337,3 +337,21 @@ def catalog_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_price",
         F.coalesce("type_lines", F.lit(0)).alias("type_lines"),
     )
+
+
+def type_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type ids defined by two or more valid type lines: ``type_id, type_lines, names,
+    first_line_id, last_line_id``.  Each such id multiplies the catalog rows of its
+    products, once per defining line; ``names`` counts distinct names (1 when the
+    definitions agree)."""
+    types = type_side(ingest.valid_types(spark, data_dir))
+    per_name = types.groupBy("type_id", "type_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("type_line_id").alias("_lo"), F.max("type_line_id").alias("_hi")
+    )
+    per_id = per_name.groupBy("type_id").agg(
+        F.sum("_n").cast("long").alias("type_lines"),
+        F.count(F.lit(1)).alias("names"),
+        F.min("_lo").alias("first_line_id"),
+        F.max("_hi").alias("last_line_id"),
+    )
+    return per_id.where(F.col("type_lines") >= 2)

@@ -318,6 +318,21 @@ SELECT coalesce(p.type_id, t.type_id) AS type_id, coalesce(p.product_rows, 0) AS
        p.min_price, p.max_price, p.mean_price, coalesce(t.type_lines, 0) AS type_lines
 FROM p FULL JOIN t ON p.type_id = t.type_id"""
 
+TYPE_ID_CONFLICTS = f"""WITH {TYPE_PARSE}
+SELECT tid AS type_id, count(*) AS type_lines, count(DISTINCT tname) AS names,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM t_valid GROUP BY tid HAVING count(*) >= 2"""
+
+VOTE_CORRECTIONS = f"""WITH {_VOTES}
+SELECT id, count(DISTINCT (coalesce(creation_date, '<null>'), coalesce(post_id, '<null>'),
+                           coalesce(vote_type_id, '<null>'),
+                           creation_date IS NULL, post_id IS NULL, vote_type_id IS NULL)) AS versions,
+       count(*) AS copies, min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM v WHERE id IS NOT NULL GROUP BY id
+HAVING count(DISTINCT (coalesce(creation_date, '<null>'), coalesce(post_id, '<null>'),
+                       coalesce(vote_type_id, '<null>'),
+                       creation_date IS NULL, post_id IS NULL, vote_type_id IS NULL)) >= 2"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "header_filter": HEADER_FILTER,
@@ -361,4 +376,6 @@ BY_QUERY = {
     "vote_export_lateness": VOTE_EXPORT_LATENESS,
     "vote_post_skew": VOTE_POST_SKEW,
     "catalog_type_summary": CATALOG_TYPE_SUMMARY,
+    "type_id_conflicts": TYPE_ID_CONFLICTS,
+    "vote_corrections": VOTE_CORRECTIONS,
 }

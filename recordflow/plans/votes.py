@@ -142,3 +142,22 @@ def vote_post_skew(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     posts = record_conform(spark, data_dir).where(F.col("post_id").isNotNull())
     top = sketches.top_keys(posts, "post_id", k)
     return top.select("rank", F.col("key").alias("post_id"), F.col("rows").alias("votes"), "share")
+
+
+def vote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote ids sent in two or more versions (creation_date, post_id, vote_type_id):
+    ``id, versions, copies, first_exported_at, last_exported_at``.  Batches delivered
+    twice repeat a version and do not count as corrections."""
+    found = dedup.multi_version_ids(
+        record_conform(spark, data_dir).where(F.col("id").isNotNull()),
+        "id",
+        ["creation_date", "post_id", "vote_type_id"],
+        row_id="exported_at",
+    )
+    return found.select(
+        "id",
+        "versions",
+        F.col("rows").alias("copies"),
+        F.col("first_row_id").alias("first_exported_at"),
+        F.col("last_row_id").alias("last_exported_at"),
+    )
