@@ -19,14 +19,16 @@ VOTE_FIELDS = [f.name for f in cf.VOTE_SCHEMA]
 
 
 def record_conform(spark: SparkSession, data_dir: str,
-                   schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
+                   schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA, spread_small: bool | None = None) -> DataFrame:
     """Every vote record in ``schema``, values copied by exact name, with a problem.
 
-    Copying text values is a cheap projection, so the records are not spread
-    before it.
+    Copying text values is a cheap projection, so by default the records are
+    spread over all task slots only when the schema converts values; callers
+    that go on to heavier work (checks, parsing, dedup) ask for the spread.
     """
-    text_only = all(f.data_type == "string" for f in schema)
-    return cf.conform(tables.vote_rows(spark, data_dir, spread_small=not text_only), schema)
+    if spread_small is None:
+        spread_small = not all(f.data_type == "string" for f in schema)
+    return cf.conform(tables.vote_rows(spark, data_dir, spread_small=spread_small), schema)
 
 
 def record_conform_strict(spark: SparkSession, data_dir: str,
@@ -37,7 +39,7 @@ def record_conform_strict(spark: SparkSession, data_dir: str,
 
 def vote_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """creation_date parsed as a UTC instant, only in the export's own format."""
-    return cf.timestamp_check(record_conform(spark, data_dir))
+    return cf.timestamp_check(record_conform(spark, data_dir, spread_small=True))
 
 
 def vote_typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +49,12 @@ def vote_typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote records failing an export check, with the first failing check."""
-    return cf.vote_quarantine(record_conform(spark, data_dir))
+    return cf.vote_quarantine(record_conform(spark, data_dir, spread_small=True))
 
 
 def vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per vote id: latest export, then larger batch, then smallest values."""
-    records = record_conform(spark, data_dir).where(F.col("id").isNotNull())
+    records = record_conform(spark, data_dir, spread_small=True).where(F.col("id").isNotNull())
     return dedup.latest_per_key(
         records,
         "id",
@@ -122,7 +124,7 @@ def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30
     Only records whose creation_date parses are counted.  One grouped aggregate
     with map-side partial sums; the month count is tiny.
     """
-    conformed = record_conform(spark, data_dir).select("exported_at", "creation_date")
+    conformed = record_conform(spark, data_dir, spread_small=True).select("exported_at", "creation_date")
     ts = cf.timestamp_check(conformed, keep=("exported_at",)).where(F.col("creation_ts").isNotNull())
     lag_days = F.floor((F.unix_seconds("exported_at") - F.unix_seconds("creation_ts")) / 86400).cast("int")
     # The month comes from the validated text, so it does not depend on the session time zone.
@@ -139,7 +141,7 @@ def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30
 def vote_post_skew(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` post ids with the most vote records (ties to the smaller id, binary order),
     with their share of all records carrying a post id: the hot keys of any per-post job."""
-    posts = record_conform(spark, data_dir).where(F.col("post_id").isNotNull())
+    posts = record_conform(spark, data_dir, spread_small=True).where(F.col("post_id").isNotNull())
     top = sketches.top_keys(posts, "post_id", k)
     return top.select("rank", F.col("key").alias("post_id"), F.col("rows").alias("votes"), "share")
 
@@ -149,7 +151,7 @@ def vote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     ``id, versions, copies, first_exported_at, last_exported_at``.  Batches delivered
     twice repeat a version and do not count as corrections."""
     found = dedup.multi_version_ids(
-        record_conform(spark, data_dir).where(F.col("id").isNotNull()),
+        record_conform(spark, data_dir, spread_small=True).where(F.col("id").isNotNull()),
         "id",
         ["creation_date", "post_id", "vote_type_id"],
         row_id="exported_at",
