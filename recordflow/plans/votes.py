@@ -76,19 +76,24 @@ def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
         out_dir = new_work_folder(spark, "votes")
     out_dir = out_dir.rstrip("/")
     names = [f.name for f in schema]
-    routed = record_conform(spark, data_dir, schema).withColumn(
-        "kind", F.when(F.col("problem").isNull(), F.lit("records")).otherwise(F.lit("quarantine"))
+    checked = schema == cf.VOTE_SCHEMA
+    conformed = record_conform(spark, data_dir, schema, spread_small=checked)
+    # One pass: route each record to records or quarantine and, with the vote
+    # schema, keep its first failing export check beside it.
+    check = cf.vote_checks(conformed) if checked else F.lit(None).cast("string")
+    routed = conformed.select(
+        "*",
+        check.alias("check"),
+        F.when(F.col("problem").isNull(), F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
     )
     routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/votes")
-    written = _kinds(spark, f"{out_dir}/votes", ["export_id", "exported_at", *names, "problem"])
-    if schema == cf.VOTE_SCHEMA:
-        cf.vote_quarantine(written).write.mode("overwrite").parquet(f"{out_dir}/checks")
-    return written.where(F.col("problem").isNull()).select("export_id", "exported_at", *names)
-
-
-def _kinds(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """All kinds of a table written partitioned by ``kind``, without the kind column."""
-    return spark.read.parquet(folder).select(*columns)
+    written = spark.read.parquet(f"{out_dir}/votes")
+    if checked:
+        failing = written.where(F.col("check").isNotNull())
+        failing.select("export_id", "exported_at", "id", F.col("check").alias("problem")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/checks")
+    return written.where(F.col("kind") == "records").select("export_id", "exported_at", *names)
 
 
 def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
