@@ -74,3 +74,37 @@ def test_results_do_not_depend_on_partitioning(spark, lines, parts):
     one = sorted(map(tuple, records.key_by_field(df.coalesce(1), 0, 4).collect()), key=lambda r: r[0])
     many = sorted(map(tuple, records.key_by_field(df.repartition(parts), 0, 4).collect()), key=lambda r: r[0])
     assert one == many
+
+
+def py_decimal(text: str):
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text) is None:
+        return None
+    return float(text)
+
+
+def py_extract(line: str):
+    f = py_split(line)
+    if len(f) < 4:
+        return (None, "too_few_fields")
+    value = py_decimal(f[3].strip(CONTROL))
+    return (value, None) if value is not None else (None, "bad_price")
+
+
+def py_key(line: str, key_index: int, width: int):
+    f = py_split(line)
+    if len(f) < max(width, key_index + 1):
+        return (None, None, "too_few_fields")
+    key = py_int(f[key_index].strip(CONTROL))
+    if key is None:
+        return (None, None, "bad_key")
+    return (key, ",".join(f[:width]), None)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINE, min_size=1, max_size=40))
+def test_extract_and_key_match_the_rules(spark, lines):
+    df = spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)], LINE_SCHEMA)
+    prices = {r["line_id"]: (r["price"], r["problem"]) for r in records.extract_numeric(df).collect()}
+    assert prices == {i: py_extract(line) for i, line in enumerate(lines)}
+    keyed = {r["line_id"]: (r["key"], r["value"], r["problem"]) for r in records.key_by_field(df, 2, 4).collect()}
+    assert keyed == {i: py_key(line, 2, 4) for i, line in enumerate(lines)}
