@@ -355,3 +355,18 @@ def type_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("_hi").alias("last_line_id"),
     )
     return per_id.where(F.col("type_lines") >= 2)
+
+
+def type_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type names used by two or more type ids: ``type_name, type_ids, type_lines,
+    min_type_id, max_type_id``.  A report keyed by name would merge these types.
+    Names compare exactly (case and Unicode count)."""
+    types = type_side(ingest.valid_types(spark, data_dir))
+    per_id = types.groupBy("type_name", "type_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_name = per_id.groupBy("type_name").agg(
+        F.count(F.lit(1)).alias("type_ids"),
+        F.sum("_n").cast("long").alias("type_lines"),
+        F.min("type_id").alias("min_type_id"),
+        F.max("type_id").alias("max_type_id"),
+    )
+    return per_name.where(F.col("type_ids") >= 2)

@@ -333,6 +333,11 @@ HAVING count(DISTINCT (coalesce(creation_date, '<null>'), coalesce(post_id, '<nu
                        coalesce(vote_type_id, '<null>'),
                        creation_date IS NULL, post_id IS NULL, vote_type_id IS NULL)) >= 2"""
 
+TYPE_NAME_COLLISIONS = f"""WITH {TYPE_PARSE}
+SELECT tname AS type_name, count(DISTINCT tid) AS type_ids, count(*) AS type_lines,
+       min(tid) AS min_type_id, max(tid) AS max_type_id
+FROM t_valid GROUP BY tname HAVING count(DISTINCT tid) >= 2"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "header_filter": HEADER_FILTER,
@@ -377,5 +382,6 @@ BY_QUERY = {
     "vote_post_skew": VOTE_POST_SKEW,
     "catalog_type_summary": CATALOG_TYPE_SUMMARY,
     "type_id_conflicts": TYPE_ID_CONFLICTS,
+    "type_name_collisions": TYPE_NAME_COLLISIONS,
     "vote_corrections": VOTE_CORRECTIONS,
 }

@@ -24,7 +24,7 @@ LAZY_QUERIES = [
     price_screen.price_screen_per_type, price_screen.combiner_partial_mean,
     votes.record_conform, votes.vote_timestamp_parse, votes.vote_typed_conform, votes.vote_record_quarantine,
     votes.vote_dedup, votes.vote_export_lateness, votes.vote_post_skew, votes.vote_corrections,
-    catalog.catalog_type_summary, catalog.type_id_conflicts,
+    catalog.catalog_type_summary, catalog.type_id_conflicts, catalog.type_name_collisions,
 ]
 
 
