@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_ROWS = 1 << 16
 
@@ -38,3 +39,18 @@ def position_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     ranked = bucketed.withColumn("_local", local).join(offsets, [group, "_bucket"])
     extra = [F.col("_size").cast("long").alias(size_name)] if size_name else []
     return ranked.select(*df.columns, (F.col("_before") + F.col("_local")).cast("long").alias(name), *extra)
+
+
+def global_rank(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
+    """``df`` with ``name``: the 0-based position of each row in the total order ``order``.
+
+    The rows are range-partitioned and sorted, and ``zipWithIndex`` numbers
+    them partition by partition (one job counts each partition, the next
+    assigns offsets), so no task holds more than its own range.  The sort is
+    planned once for the RDD, so both passes see the same partitioning.
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(*order)
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    schema = T.StructType(list(ordered.schema.fields) + [T.StructField(name, T.LongType(), False)])
+    return spark.createDataFrame(indexed, schema)

@@ -338,6 +338,17 @@ SELECT tname AS type_name, count(DISTINCT tid) AS type_ids, count(*) AS type_lin
        min(tid) AS min_type_id, max(tid) AS max_type_id
 FROM t_valid GROUP BY tname HAVING count(DISTINCT tid) >= 2"""
 
+PRODUCT_PRICE_HISTORY = f"""WITH {PRODUCT_PARSE},
+fa AS (SELECT file, min(arrived_at) AS arrived FROM product_lines GROUP BY file),
+v AS (SELECT p.line_id, p.pid, p.pprice, l.file, l.arrived_at, l.line_no, fa.arrived
+      FROM p_valid p JOIN product_lines l ON p.line_id = l.line_id JOIN fa ON l.file = fa.file)
+SELECT pid AS product_id,
+       row_number() OVER (PARTITION BY pid ORDER BY arrived, file, line_no) AS version,
+       line_id, file, arrived_at, pprice AS price,
+       lag(pprice) OVER (PARTITION BY pid ORDER BY arrived, file, line_no) AS previous_price,
+       pprice - lag(pprice) OVER (PARTITION BY pid ORDER BY arrived, file, line_no) AS price_change
+FROM v"""
+
 # Query name to its reference SQL.
 BY_QUERY = {
     "header_filter": HEADER_FILTER,
@@ -383,5 +394,6 @@ BY_QUERY = {
     "catalog_type_summary": CATALOG_TYPE_SUMMARY,
     "type_id_conflicts": TYPE_ID_CONFLICTS,
     "type_name_collisions": TYPE_NAME_COLLISIONS,
+    "product_price_history": PRODUCT_PRICE_HISTORY,
     "vote_corrections": VOTE_CORRECTIONS,
 }

@@ -80,3 +80,12 @@ def test_positions_in_a_group_spanning_many_tasks(spark):
     assert big == [(i, i + 1, 5000) for i in range(5000)]
     small = sorted((r["o"], r["pos"], r["size"]) for r in got if r["g"] == "small")
     assert small == [(3, 1, 3), (7, 2, 3), (9, 3, 3)]
+
+
+def test_global_rank_orders_all_rows(spark):
+    from recordflow.operators.ordering import global_rank
+
+    rows = [(f"f{i % 37}", i % 11, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "file string, t int, i int").repartition(4)
+    got = sorted((r["t"], r["file"], r["i"], r["rank"]) for r in global_rank(df, ["t", "file", "i"]).collect())
+    assert [g[3] for g in got] == list(range(500))
