@@ -179,7 +179,8 @@ def price_screen_current(spark: SparkSession, out_dir: str) -> DataFrame:
     out_dir = out_dir.rstrip("/")
     priced = read_published(spark, f"{out_dir}/priced", SCREEN_ROW_SCHEMA).drop("batch")
     stats = read_published(spark, f"{out_dir}/stats", PRICE_STATS_SCHEMA)
-    mean = stats.agg(F.sum("price_sum") / F.sum("price_rows")).scalar()
+    # No valid price yet gives a null mean (and no rows), not a division error.
+    mean = stats.agg(F.try_divide(F.sum("price_sum"), F.sum("price_rows"))).scalar()
     return aggregates.at_or_above(priced, "price", mean)
 
 

@@ -165,3 +165,16 @@ def test_replay_completes_a_half_published_batch(spark, workdir):
     schema = ingest.product_line_quarantine(spark, full).schema
     assert read_published(spark, os.path.join(out, "quarantine"), schema).count() == ingest.product_line_quarantine(
         spark, full).count()
+
+
+def test_price_screen_stream_without_any_valid_price(spark, workdir):
+    rows = [(1, "landing/only-bad.csv", 1, dt.datetime(2026, 1, 1), HEADER),
+            (2, "landing/only-bad.csv", 2, dt.datetime(2026, 1, 1), "1, chair, 1"),
+            (3, "landing/only-bad.csv", 3, dt.datetime(2026, 1, 1), "2, desk, 1, ２")]
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    land(spark, landing, rows, PRODUCT_LINE_SCHEMA, 1, 3, ["landing/only-bad.csv"])
+    jobs.run_price_screen_stream(spark, landing, f"{workdir}/ps", f"{workdir}/ps-ckpt")
+    assert jobs.price_screen_current(spark, f"{workdir}/ps").count() == 0
+    assert read_published(spark, f"{workdir}/ps/quarantine", ingest.product_line_quarantine(spark, data_folder(
+        spark, f"{workdir}/d", rows)).schema).count() == 2
