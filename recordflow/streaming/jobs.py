@@ -304,3 +304,69 @@ def vote_dedup_current(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = read_published(spark, f"{out_dir.rstrip('/')}/changes", VOTE_CURRENT_SCHEMA)
     latest = changes.groupBy("id").agg(F.max_by(F.struct(*VOTE_CURRENT_SCHEMA.fieldNames()[1:]), "batch").alias("_c"))
     return latest.select("id", *[F.col("_c")[c].alias(c) for c in VOTE_CURRENT_SCHEMA.fieldNames()[1:]])
+
+
+# Per-type summary -----------------------------------------------------------
+
+TYPE_PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("type_id", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("min_price", T.IntegerType()),
+        T.StructField("max_price", T.IntegerType()),
+        T.StructField("price_sum", T.LongType()),
+    ]
+)
+
+
+def run_type_summary_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+    files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Publish, per batch of product lines, per-type partial statistics of valid products.
+
+    Counts, minimum, maximum and price sums merge across batches, so each
+    batch publishes one row per type id it saw; :func:`type_summary_current`
+    merges them.
+    """
+    out_dir = out_dir.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = records.header_filter(batch, records.PRODUCT_HEADER)
+        valid = records.valid(records.parse_products(kept))
+        partial = valid.groupBy(F.col("ProductTypeId").alias("type_id")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("Price").alias("min_price"),
+            F.max("Price").alias("max_price"),
+            F.sum("Price").cast("long").alias("price_sum"),
+        )
+        publish_batch(partial, f"{out_dir}/partials", batch_id)
+
+    stream = product_line_stream(spark, landing_dir, files_per_trigger)
+    return _run(_start(stream, handle, checkpoint, trigger_once, "type_summary"), trigger_once)
+
+
+def type_summary_current(spark: SparkSession, out_dir: str, types: DataFrame) -> DataFrame:
+    """The per-type summary over everything received so far, with the type lines
+    (a fixed table of valid parsed type rows) defining each id."""
+    partials = read_published(spark, f"{out_dir.rstrip('/')}/partials", TYPE_PARTIAL_SCHEMA)
+    prices = partials.groupBy("type_id").agg(
+        F.sum("rows").cast("long").alias("product_rows"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        (F.sum("price_sum") / F.sum("rows")).alias("mean_price"),
+    )
+    defined = catalog.type_side(types).groupBy("type_id").agg(F.count(F.lit(1)).alias("type_lines"))
+    both = prices.join(defined, "type_id", "full")
+    return both.select(
+        "type_id",
+        F.coalesce("product_rows", F.lit(0)).alias("product_rows"),
+        "min_price",
+        "max_price",
+        "mean_price",
+        F.coalesce("type_lines", F.lit(0)).alias("type_lines"),
+    )

@@ -178,3 +178,17 @@ def test_price_screen_stream_without_any_valid_price(spark, workdir):
     assert jobs.price_screen_current(spark, f"{workdir}/ps").count() == 0
     assert read_published(spark, f"{workdir}/ps/quarantine", ingest.product_line_quarantine(spark, data_folder(
         spark, f"{workdir}/d", rows)).schema).count() == 2
+
+
+def test_type_summary_stream_equals_batch(spark, workdir):
+    rows = product_rows()
+    files = sorted({r[1] for r in rows})
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    full = data_folder(spark, os.path.join(workdir, "all"), rows)
+    for leg in (files[:1], files[1:]):
+        land(spark, landing, rows, PRODUCT_LINE_SCHEMA, 1, 3, leg)
+        jobs.run_type_summary_stream(spark, landing, f"{workdir}/ts", f"{workdir}/ts-ckpt")
+    cols = ["type_id", "product_rows", "min_price", "max_price", "mean_price", "type_lines"]
+    got = jobs.type_summary_current(spark, f"{workdir}/ts", ingest.valid_types(spark, full))
+    assert bag(got, cols) == bag(catalog.catalog_type_summary(spark, full), cols)
