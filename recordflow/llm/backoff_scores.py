@@ -25,9 +25,9 @@ from recordflow.llm.hashing import word_hashes
 
 ORDER = 2
 BACKOFF = 0.4
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 6_000_000
 # Chunks for each range of hashes; more chunks make more ranges of about the same size.
-CHUNKS_PER_RANGE = 2
+CHUNKS_PER_RANGE = 4
 
 LISTS = "chunk long, part int, gaps binary, width int, counts binary"
 
