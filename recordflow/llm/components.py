@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are partial aggregates, so a node with very many links is no burden to
     one task.  Every round is checkpointed.
     """
-    links = checkpointed(_distinct(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
+    edges = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = edges.where("a != b")
     before = None
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
