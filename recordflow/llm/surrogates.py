@@ -161,7 +161,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as they are, with 0 replaced.  Repeated rows stay repeated; more columns are ignored.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    found = rows.select("text", entities_in(F.col("text")).alias("mentions")).where(F.size("mentions") > 0)
+    found = rows.select(text_key(), entities_in(F.col("text")).alias("mentions")).where(F.size("mentions") > 0)
+    found = checkpointed(found.dropDuplicates(["text_key"]))
     mentions = found.select(F.explode("mentions").alias("mention")).distinct()
     mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
     mentions = checkpointed(mentions.withColumn("identity", identity_of(F.col("kind"), F.col("mention"))))
@@ -169,21 +170,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     written = mentions.join(surrogates, ["kind", "identity"]).select(
         "mention", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate"), key).alias("written")
     )
-    return _rewrite(rows, checkpointed(written))
-
-
-def _rewrite(rows: DataFrame, written: DataFrame) -> DataFrame:
-    """Put the written surrogates in the place of their mentions."""
-    by_text = F.sha2(F.col("text").cast("binary"), 256)
-    places = (
-        rows.select("text", entities_in(F.col("text")).alias("mentions"))
-        .where(F.size("mentions") > 0)
-        .select(by_text.alias("text_key"), "mentions")
-        .dropDuplicates(["text_key"])
-        .select("text_key", F.posexplode("mentions").alias("place", "mention"))
-    )
+    return _rewrite(rows, found, written)
+
+
+def text_key() -> F.Column:
+    return F.sha2(F.col("text").cast("binary"), 256).alias("text_key")
+
+
+def _rewrite(rows: DataFrame, found: DataFrame, written: DataFrame) -> DataFrame:
+    """Put the written surrogates in the place of their mentions; ``found`` has the mentions of each different text."""
     lists = checkpointed(
-        places.join(written, "mention")
+        found.select("text_key", F.posexplode("mentions").alias("place", "mention"))
+        .join(written, "mention")
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("places"))
         .select("text_key", F.col("places.written").alias("written"))
@@ -192,7 +190,7 @@ def _rewrite(rows: DataFrame, written: DataFrame) -> DataFrame:
     lists = F.broadcast(lists) if size <= BROADCAST_BYTES else lists
     pieces = F.split("text", ANY, -1)
     filled = F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.get("written", i), F.lit(""))))
-    return rows.withColumn("key", by_text).join(lists, F.col("key") == F.col("text_key"), "left").select(
+    return rows.select("*", text_key()).join(lists, "text_key", "left").select(
         "doc_id",
         F.when(F.col("written").isNull(), F.col("text")).otherwise(F.array_join(filled, "")).alias("text"),
         F.coalesce(F.size("written"), F.lit(0)).cast("long").alias("n_replaced"),
