@@ -22,6 +22,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 SEED = 20240229
 ROWS_PER_RANGE = 4096
+# The cuts are sent to every task up to this number of sources, and joined by a shuffle beyond it.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: F.Column) -> F.Column:
@@ -111,7 +113,8 @@ def mix_plan(
     """The documents' sizes (``source_key, mixing_key, doc_id, size``) and the cut of every source."""
     sizes = checkpointed(_sizes(docs, seed))
     bits = max(0, math.ceil(math.log2(max(1, sizes.count()) / ROWS_PER_RANGE)))
-    return sizes, checkpointed(_cuts(sizes, bits, weights, max_epochs))
+    cuts = checkpointed(_cuts(sizes, bits, weights, max_epochs))
+    return sizes, F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
 
 
 def _repeats() -> F.Column:
@@ -145,10 +148,9 @@ def mixed_documents(
 ) -> DataFrame:
     """The documents of the mix with all their columns and ``repeats``, the number of times to train on each.
 
-    The cut of a source is a key, so the texts are filtered where they lie and never shuffled.
+    The cut of a source is a key, so the texts are filtered where they lie, without a shuffle.
     """
     _, cuts = mix_plan(docs, weights, max_epochs, seed)
-    cuts = cuts.select("source_key", "epochs", "last_key")
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         source_key(F.col("source")).alias("source_key"),
