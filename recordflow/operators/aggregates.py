@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordering import position_in_group
-
 # Buffer size of a list-buffer combiner, as batch runners apply a plain
 # "iterable to value" function: the combiner keeps up to this many values, and
 # when one more arrives it replaces the list by the function applied to it.
@@ -57,43 +55,3 @@ def at_or_above_group_mean(df: DataFrame, group: str, col: str, mean_name: str)
     means = df.groupBy(F.col(group).alias("_g")).agg(F.avg(F.col(col)).alias(mean_name))
     joined = df.join(means, df[group].eqNullSafe(means["_g"]))
     return joined.where(F.col(col) >= F.col(mean_name)).drop("_g")
-
-
-def list_combiner_mean(df: DataFrame, part: str, order: str, col: str = "price",
-                       buffer: int = COMBINER_BUFFER) -> DataFrame:
-    """The average as a runner with a list-buffer combiner computes it.
-
-    Within each part (in ``order``), values collect in a list; when the list
-    exceeds ``buffer`` values it is replaced by its own mean, so earlier values
-    are averaged again and again.  The parts' lists are then concatenated and
-    averaged once.  With ``n`` values in a part, ``K = (n - 1) // buffer``
-    compactions happen; the value at position ``i`` lies in chunk
-    ``j = 1`` for ``i <= buffer + 1`` and ``1 + ceil((i - buffer - 1) / buffer)``
-    after that, and it reaches the final compacted value with weight
-    ``(buffer + 1) ** -(K - j + 1)``; values after the last compaction are kept
-    as they are.  Positions come from :func:`position_in_group`, so even a
-    part holding most of the data is ranked by many tasks; the rest is two
-    grouped aggregates.
-
-    Returns one row: ``partial_mean``, ``true_mean``, ``parts``, ``price_rows``.
-    """
-    b = buffer
-    ranked = position_in_group(df.select(part, order, col), part, order, "_i", "_n")
-    k = F.floor((F.col("_n") - 1) / b)
-    chunk = F.when(F.col("_i") <= b + 1, F.lit(1)).otherwise(1 + F.ceil((F.col("_i") - b - 1) / b))
-    compacted = (F.col("_k") > 0) & (F.col("_i") <= b * F.col("_k") + 1)
-    weight = F.when(compacted, F.pow(F.lit(float(b + 1)), -(F.col("_k") - F.col("_j") + 1))).otherwise(1.0)
-    staged = ranked.select(part, F.col(col).alias("_x"), "_i", "_n", k.alias("_k"), chunk.alias("_j"))
-    per_part = staged.groupBy(part).agg(
-        F.sum(weight * F.col("_x")).alias("_s"),
-        F.max("_k").alias("_k"),
-        F.max("_n").alias("_n"),
-        F.sum(F.col("_x")).alias("_total"),
-    )
-    list_len = F.when(F.col("_k") > 0, 1 + F.col("_n") - (b * F.col("_k") + 1)).otherwise(F.col("_n"))
-    return per_part.agg(
-        (F.sum("_s") / F.sum(list_len)).alias("partial_mean"),
-        (F.sum("_total") / F.sum("_n")).alias("true_mean"),
-        F.count(F.lit(1)).alias("parts"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("price_rows"),
-    )

@@ -46,11 +46,16 @@ TYPED_VOTE_SCHEMA = (
 )
 
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def convert_text(text: Column, data_type: str) -> Column:
     """Strict conversion of text to ``data_type``; null when it does not convert exactly.
 
     Integers take ASCII digits only (no sign, no spaces) within range;
-    timestamps take only the export's ``YYYY-MM-DD HH:MM:SS UTC`` form.
+    timestamps take only the export's ``YYYY-MM-DD HH:MM:SS UTC`` form and dates
+    ``YYYY-MM-DD``; fractions are decimal numbers without spaces, and a decimal type must
+    hold all their digits; booleans are ``true`` or ``false``.  Other types are refused.
     """
     if data_type == "string":
         return text
@@ -58,7 +63,16 @@ def convert_text(text: Column, data_type: str) -> Column:
         return parse_unsigned(text, data_type)
     if data_type == "timestamp":
         return parse_export_timestamp(text)
-    return text.try_cast(data_type)
+    if data_type in ("float", "double"):
+        return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
+    if data_type.startswith("decimal"):
+        value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
+        return F.when(value.cast("decimal(38,18)") == text.try_cast("decimal(38,18)"), value)
+    if data_type == "boolean":
+        return F.when(text.isin("true", "false"), text == "true")
+    if data_type == "date":
+        return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    raise ValueError(f"no exact conversion of text to {data_type}")
 
 
 def conform(

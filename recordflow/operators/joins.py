@@ -40,11 +40,11 @@ JOIN_KINDS = ("inner", "left", "right", "full")
 
 def estimated_bytes(df: DataFrame) -> Column:
     """An aggregate estimating the in-memory size of ``df``'s rows (fixed 16 bytes
-    per column plus the length of every string column)."""
+    per column plus the bytes of every string column)."""
     width = F.lit(16 * len(df.columns))
     for f in df.schema.fields:
         if f.dataType.typeName() == "string":
-            width = width + F.coalesce(F.length(F.col(f.name)), F.lit(0))
+            width = width + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
     return F.sum(width.cast("long"))
 
 

@@ -7,10 +7,10 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators import dedup, ordering, records
+from recordflow.operators import dedup, records
 from recordflow.operators.records import PRODUCT_HEADER, TYPE_HEADER
 from recordflow.sinks.text import write_report
 from recordflow.session import new_work_folder
@@ -164,35 +164,20 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery of the id), line_id, file, arrived_at, price, previous_price
     (null for the first), price_change.
 
-    Files are ranked once (a distributed index over the sorted file list),
-    giving each line an integral delivery key; positions within a product id
-    come from bounded buckets of that key, and the previous version is found
-    by an equi-join on (id, position - 1).  No product id, however many lines
-    it has, is gathered into one task.
+    An id has few lines, so one window per id orders them in a single shuffle.
     """
-    lines = product_rows(spark, data_dir)
-    parsed = records.valid(records.parse_products(lines, keep=("line_id", "file", "line_no", "arrived_at")))
-    files = tables.product_lines(spark, data_dir).groupBy("file").agg(F.min("arrived_at").alias("_arrived"))
-    ranked_files = ordering.global_rank(files, ["_arrived", "file"], "_file_rank").select("file", "_file_rank")
-    keyed = parsed.join(ranked_files, "file").withColumn(
-        "_order", F.col("_file_rank") * F.lit(1 << 31) + F.col("line_no").cast("long")
+    parsed = records.valid(
+        records.parse_products(product_rows(spark, data_dir), keep=("line_id", "file", "line_no", "arrived_at"))
     )
-    positioned = ordering.position_in_group(
-        keyed.select("ProductId", "line_id", "file", "arrived_at", "Price", "_order"), "ProductId", "_order", "version"
-    )
-    previous = positioned.select(
-        F.col("ProductId").alias("_pid"), (F.col("version") + 1).alias("_next"), F.col("Price").alias("previous_price")
-    )
-    joined = positioned.join(
-        previous, (positioned["ProductId"] == previous["_pid"]) & (positioned["version"] == previous["_next"]), "left"
-    )
-    return joined.select(
+    delivered = Window.partitionBy("ProductId").orderBy("arrived_at", "file", "line_no")
+    previous = F.lag("Price").over(delivered)
+    return parsed.select(
         F.col("ProductId").alias("product_id"),
-        "version",
+        F.row_number().over(delivered).cast("long").alias("version"),
         "line_id",
         "file",
         "arrived_at",
         F.col("Price").alias("price"),
-        "previous_price",
-        (F.col("Price") - F.col("previous_price")).alias("price_change"),
+        previous.alias("previous_price"),
+        (F.col("Price").cast("long") - previous).alias("price_change"),
     )

@@ -43,19 +43,6 @@ def price_screen_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("line_id", "product_type_id", "price", "type_mean")
 
 
-def combiner_partial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean as a list-buffer combiner computes it, next to the true mean.
-
-    Each delivered file is one part, read in line order.  A combiner that
-    re-averages its buffer every time it overflows weights late values far
-    more than early ones; this shows by how much it departs from the true
-    mean on the actual data.
-    """
-    lines = ingest.product_rows(spark, data_dir)
-    prices = records.extract_numeric(lines, keep=("file", "line_no")).where(F.col("problem").isNull())
-    return aggregates.list_combiner_mean(prices, "file", "line_no", "price")
-
-
 PRICED = "priced"
 QUARANTINE = "quarantine"
 

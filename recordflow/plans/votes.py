@@ -19,16 +19,9 @@ VOTE_FIELDS = [f.name for f in cf.VOTE_SCHEMA]
 
 
 def record_conform(spark: SparkSession, data_dir: str,
-                   schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA, spread_small: bool | None = None) -> DataFrame:
-    """Every vote record in ``schema``, values copied by exact name, with a problem.
-
-    Copying text values is a cheap projection, so by default the records are
-    spread over all task slots only when the schema converts values; callers
-    that go on to heavier work (checks, parsing, dedup) ask for the spread.
-    """
-    if spread_small is None:
-        spread_small = not all(f.data_type == "string" for f in schema)
-    return cf.conform(tables.vote_rows(spark, data_dir, spread_small=spread_small), schema)
+                   schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
+    """Every vote record in ``schema``, values copied by exact name, with a problem."""
+    return cf.conform(tables.vote_rows(spark, data_dir), schema)
 
 
 def record_conform_strict(spark: SparkSession, data_dir: str,
@@ -39,7 +32,7 @@ def record_conform_strict(spark: SparkSession, data_dir: str,
 
 def vote_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """creation_date parsed as a UTC instant, only in the export's own format."""
-    return cf.timestamp_check(record_conform(spark, data_dir, spread_small=True))
+    return cf.timestamp_check(record_conform(spark, data_dir))
 
 
 def vote_typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +42,12 @@ def vote_typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote records failing an export check, with the first failing check."""
-    return cf.vote_quarantine(record_conform(spark, data_dir, spread_small=True))
+    return cf.vote_quarantine(record_conform(spark, data_dir))
 
 
 def vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per vote id: latest export, then larger batch, then smallest values."""
-    records = record_conform(spark, data_dir, spread_small=True).where(F.col("id").isNotNull())
+    records = record_conform(spark, data_dir).where(F.col("id").isNotNull())
     return dedup.latest_per_key(
         records,
         "id",
@@ -66,34 +59,35 @@ def vote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_conform_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      schema: tuple[cf.TargetField, ...] = cf.VOTE_SCHEMA) -> DataFrame:
-    """Export vote records in ``schema`` to ``records/``; records missing a required field
-    go to ``quarantine/``.  With the default schema, ``checks/`` beside them lists the
-    records failing the export checks (id, creation date format, digit-only post and
-    type ids), with the first failing check.  A rerun replaces the folders whole.
-    Returns the exported rows.
+    """Export vote records in ``schema`` to ``records/``, which holds the schema's columns only.
+
+    Records missing a required field go to ``quarantine/`` with the reason.  With
+    the default schema, ``checks/`` lists the exported and quarantined records that fail
+    an export check (id, creation date format, digit-only post and type ids), with
+    the first failing one.  A rerun replaces the folders whole.  Returns the exported
+    rows with their export batch and time.
     """
     if out_dir is None:
         out_dir = new_work_folder(spark, "votes")
     out_dir = out_dir.rstrip("/")
     names = [f.name for f in schema]
+    conformed = record_conform(spark, data_dir, schema)
     checked = schema == cf.VOTE_SCHEMA
-    conformed = record_conform(spark, data_dir, schema, spread_small=checked)
-    # One pass: route each record to records or quarantine and, with the vote
-    # schema, keep its first failing export check beside it.
     check = cf.vote_checks(conformed) if checked else F.lit(None).cast("string")
-    routed = conformed.select(
-        "*",
-        check.alias("check"),
-        F.when(F.col("problem").isNull(), F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
-    )
-    routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/votes")
-    written = spark.read.parquet(f"{out_dir}/votes")
+    # One pass over the export; the outputs are cut from the table that it leaves.
+    staged = new_work_folder(spark, "conformed-votes")
+    routed = conformed.select("*", check.alias("check"))
+    routed.write.parquet(staged)
+    written = spark.read.schema(routed.schema).parquet(staged)
+    good = written.where(F.col("problem").isNull())
+    good.select(*names).write.mode("overwrite").parquet(f"{out_dir}/records")
+    written.where(F.col("problem").isNotNull()).drop("check").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     if checked:
         failing = written.where(F.col("check").isNotNull())
         failing.select("export_id", "exported_at", "id", F.col("check").alias("problem")).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/checks")
-    return written.where(F.col("kind") == "records").select("export_id", "exported_at", *names)
+    return good.select("export_id", "exported_at", *names)
 
 
 def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +110,7 @@ def typed_vote_export_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.when(good, F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
     )
     routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/votes")
-    written = spark.read.parquet(f"{out_dir}/votes")
+    written = spark.read.schema(routed.schema).parquet(f"{out_dir}/votes")
     return written.where(F.col("kind") == "records").select(
         "export_id", "exported_at", *[f.name for f in cf.TYPED_VOTE_SCHEMA]
     )
@@ -129,7 +123,7 @@ def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30
     Only records whose creation_date parses are counted.  One grouped aggregate
     with map-side partial sums; the month count is tiny.
     """
-    conformed = record_conform(spark, data_dir, spread_small=True).select("exported_at", "creation_date")
+    conformed = record_conform(spark, data_dir).select("exported_at", "creation_date")
     ts = cf.timestamp_check(conformed, keep=("exported_at",)).where(F.col("creation_ts").isNotNull())
     lag_days = F.floor((F.unix_seconds("exported_at") - F.unix_seconds("creation_ts")) / 86400).cast("int")
     # The month comes from the validated text, so it does not depend on the session time zone.
@@ -146,7 +140,7 @@ def vote_export_lateness(spark: SparkSession, data_dir: str, late_days: int = 30
 def vote_post_skew(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` post ids with the most vote records (ties to the smaller id, binary order),
     with their share of all records carrying a post id: the hot keys of any per-post job."""
-    posts = record_conform(spark, data_dir, spread_small=True).where(F.col("post_id").isNotNull())
+    posts = record_conform(spark, data_dir).where(F.col("post_id").isNotNull())
     top = sketches.top_keys(posts, "post_id", k)
     return top.select("rank", F.col("key").alias("post_id"), F.col("rows").alias("votes"), "share")
 
@@ -156,7 +150,7 @@ def vote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     ``id, versions, copies, first_exported_at, last_exported_at``.  Batches delivered
     twice repeat a version and do not count as corrections."""
     found = dedup.multi_version_ids(
-        record_conform(spark, data_dir, spread_small=True).where(F.col("id").isNotNull()),
+        record_conform(spark, data_dir).where(F.col("id").isNotNull()),
         "id",
         ["creation_date", "post_id", "vote_type_id"],
         row_id="exported_at",

@@ -69,6 +69,11 @@ class HadoopFiles:
             self.fs(dst).mkdirs(parent)
         fc.rename(self.path(src), dst_path, options)
 
+    def rename(self, src: str, dst: str) -> None:
+        """Rename ``src`` to ``dst``, which must not exist; fails when the file system reports that it did not."""
+        if not self.fs(dst).rename(self.path(src), self.path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
+
     def remove_own(self, p: str) -> None:
         """Remove a staging folder this run created (never a caller's path)."""
         self.fs(p).delete(self.path(p), True)

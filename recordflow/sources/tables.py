@@ -23,28 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has task slots.
-
-    Large inputs already arrive in many splits and are left alone.  A small
-    file (one row group is one split) would otherwise be parsed by a single
-    task while the other slots idle; a round-robin repartition of so little
-    data costs far less than the parse it spreads.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """A raw table; with ``spread_small``, spread over all task slots when it has fewer splits.
-
-    Spreading pays off before CPU-heavy parsing; a cheap projection is faster
-    on the splits as they come.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_small else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, in the splits that the scan gives."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +38,6 @@ def type_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TYPE_LINES).select(*TYPE_LINE_COLUMNS)
 
 
-def vote_rows(spark: SparkSession, data_dir: str, spread_small: bool = True) -> DataFrame:
+def vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose vote records: export_id, exported_at, record (map of text to text)."""
-    return read_table(spark, data_dir, VOTE_ROWS, spread_small).select(*VOTE_ROW_COLUMNS)
+    return read_table(spark, data_dir, VOTE_ROWS).select(*VOTE_ROW_COLUMNS)

@@ -8,7 +8,7 @@ tasks at line boundaries; no line is merged, split, trimmed or re-decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,12 @@ def _root_uri(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/") + "/"
 
 
+def _relative_path(prefix: str) -> Column:
+    """The file's path below the root, as on disk; file metadata gives it with special characters as ``%XX``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively) as rows ``file, line``.
 
@@ -33,13 +39,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(root)
     )
-    path = F.col("_metadata.file_path")
-    return raw.select(
-        F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30))
-        .otherwise(path)
-        .alias("file"),
-        F.col("value").alias("line"),
-    )
+    return raw.select(_relative_path(prefix).alias("file"), F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            _relative_path(prefix).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
             F.col("value").alias("line"),
@@ -76,9 +76,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     numbered = raw.join(splits, ["path", "block"])
     return numbered.select(
-        F.when(F.startswith("path", F.lit(prefix)), F.substring("path", len(prefix) + 1, 1 << 30))
-        .otherwise(F.col("path"))
-        .alias("file"),
+        F.col("path").alias("file"),
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).cast("long").alias("line_no"),
         "line",
     )

@@ -2,10 +2,10 @@
 
 A streaming query's checkpoint records which input each batch id covered; on
 restart Spark re-runs an unfinished batch with the same id and the same input.
-Each batch's output is therefore written under its batch id: first to a
-fresh staging folder, then renamed to ``batch=<id>`` in one step.  A batch
-already published is skipped on replay, and a stopped batch leaves nothing
-under ``batch=<id>``, so every input row is published exactly once.
+Each batch's output therefore goes to a folder named by its batch id.  A marker
+file is written there last.  A replay skips a batch that has the marker and
+writes one without it anew, so a batch that was cut off midway, even on a store
+that copies instead of renaming, is never taken as complete.
 """
 
 from __future__ import annotations
@@ -19,28 +19,34 @@ from pyspark.sql import types as T
 from recordflow.sinks.files import HadoopFiles
 
 BATCH_COLUMN = "batch"
+MARKER = "_SUCCESS"
 
 
 def batch_folder(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id:012d}"
 
 
+def is_published(files: HadoopFiles, folder: str) -> bool:
+    return files.exists(f"{folder}/{MARKER}")
+
+
 def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Publish ``df`` as batch ``batch_id`` of ``table_dir``; False if it was already published."""
-    files = HadoopFiles(df.sparkSession)
     target = batch_folder(table_dir, batch_id)
-    if files.exists(target):
+    if is_published(HadoopFiles(df.sparkSession), target):
         return False
-    staging = f"{table_dir.rstrip('/')}/._staging-{batch_id:012d}-{uuid.uuid4().hex}"
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-        files.fs(target).rename(files.path(staging), files.path(target))
-    finally:
-        if files.exists(staging):
-            files.remove_own(staging)
+    _write_marked(df, target)
     return True
 
 
+def _write_marked(df: DataFrame, target: str) -> None:
+    """Replace the folder's content; Spark moves the files in when all are written."""
+    df.write.mode("overwrite").parquet(target)
+    files = HadoopFiles(df.sparkSession)
+    if not is_published(files, target):  # where Spark is set to write no marker of its own
+        files.create_empty(f"{target}/{MARKER}")
+
+
 def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], batch_id: int) -> None:
     """Publish the rows of ``df`` to several tables in one pass, split by ``kind_col``.
 
@@ -51,20 +57,24 @@ def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], b
     the missing ones.  A kind without rows is published as an empty batch.
     """
     files = HadoopFiles(df.sparkSession)
-    missing = {k: t for k, t in targets.items() if not files.exists(batch_folder(t, batch_id))}
+    missing = {k: t for k, t in targets.items() if not is_published(files, batch_folder(t, batch_id))}
     if not missing:
         return
     first = next(iter(missing.values())).rstrip("/")
     staging = f"{first}/._staging-{batch_id:012d}-{uuid.uuid4().hex}"
+    rows = T.StructType([f for f in df.schema.fields if f.name != kind_col])
     try:
         df.where(F.col(kind_col).isin(list(missing))).write.mode("errorifexists").partitionBy(kind_col).parquet(staging)
         for kind, table_dir in missing.items():
             src = f"{staging}/{kind_col}={kind}"
-            if not files.exists(src):
-                files.mkdirs(src)
+            files.mkdirs(src)
             target = batch_folder(table_dir, batch_id)
+            if files.exists(target):  # cut off by an earlier stop
+                _write_marked(df.sparkSession.read.schema(rows).parquet(src), target)
+                continue
             files.mkdirs(table_dir)
-            files.fs(target).rename(files.path(src), files.path(target))
+            files.rename(src, target)
+            files.create_empty(f"{target}/{MARKER}")
     finally:
         if files.exists(staging):
             files.remove_own(staging)

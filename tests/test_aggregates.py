@@ -43,49 +43,3 @@ def test_group_mean_screen(spark):
     df = spark.createDataFrame([(1, 10), (1, 20), (2, 5), (None, 3), (None, 9)], "g int, v int")
     got = {(r["g"], r["v"], r["m"]) for r in aggregates.at_or_above_group_mean(df, "g", "v", "m").collect()}
     assert got == {(None, 9, 6.0), (1, 20, 15.0), (2, 5, 5.0)}
-
-
-def list_combiner_step_by_step(parts: list[list[float]], buffer: int = 20) -> float:
-    """The list-buffer combiner, step by step."""
-    lists = []
-    for values in parts:
-        acc: list[float] = []
-        for x in values:
-            acc.append(x)
-            if len(acc) > buffer:
-                acc = [sum(acc) / len(acc)]
-        lists.extend(acc)
-    return sum(lists) / len(lists)
-
-
-@pytest.mark.parametrize("sizes", [[4], [20], [21], [41], [45, 3, 100], [200, 1]])
-def test_list_combiner_mean_matches_step_by_step(spark, sizes):
-    rng = random.Random(len(sizes) * 1000 + sum(sizes))
-    parts = [[float(rng.randint(1, 1000)) for _ in range(n)] for n in sizes]
-    rows = [(f"p{i}", j, x) for i, values in enumerate(parts) for j, x in enumerate(values)]
-    df = spark.createDataFrame(rows, "part string, pos int, price double").repartition(3)
-    got = aggregates.list_combiner_mean(df, "part", "pos").first()
-    assert got["partial_mean"] == pytest.approx(list_combiner_step_by_step(parts), rel=1e-9)
-    assert got["true_mean"] == pytest.approx(sum(map(sum, parts)) / sum(sizes), rel=1e-12)
-    assert got["parts"] == len(sizes) and got["price_rows"] == sum(sizes)
-
-
-def test_positions_in_a_group_spanning_many_tasks(spark):
-    from recordflow.operators.ordering import position_in_group
-
-    rows = [("big", i, float(i)) for i in range(5000)] + [("small", i, 1.0) for i in (7, 3, 9)]
-    df = spark.createDataFrame(rows, "g string, o int, x double").repartition(5)
-    got = position_in_group(df, "g", "o", "pos", "size", bucket_rows=64).collect()
-    big = sorted((r["o"], r["pos"], r["size"]) for r in got if r["g"] == "big")
-    assert big == [(i, i + 1, 5000) for i in range(5000)]
-    small = sorted((r["o"], r["pos"], r["size"]) for r in got if r["g"] == "small")
-    assert small == [(3, 1, 3), (7, 2, 3), (9, 3, 3)]
-
-
-def test_global_rank_orders_all_rows(spark):
-    from recordflow.operators.ordering import global_rank
-
-    rows = [(f"f{i % 37}", i % 11, i) for i in range(500)]
-    df = spark.createDataFrame(rows, "file string, t int, i int").repartition(4)
-    got = sorted((r["t"], r["file"], r["i"], r["rank"]) for r in global_rank(df, ["t", "file", "i"]).collect())
-    assert [g[3] for g in got] == list(range(500))

@@ -93,17 +93,6 @@ def test_report_without_header_of_no_rows_is_an_empty_file(spark, workdir):
     assert read(target) == ""
 
 
-def test_partition_keys_route_each_shard_to_its_own_partition(spark):
-    from pyspark.sql import functions as F
-
-    from recordflow.sinks.text import partition_keys
-
-    keys = partition_keys(spark, 7)
-    df = spark.createDataFrame([(k,) for k in keys], "key long").repartition(7, "key")
-    got = {r["key"]: r["pid"] for r in df.select("key", F.spark_partition_id().alias("pid")).collect()}
-    assert got == {k: p for p, k in enumerate(keys)}
-
-
 def test_shards_are_balanced(spark, workdir):
     df = spark.createDataFrame([(f"l{i % 5}",) for i in range(3000)], "line string").repartition(3)
     paths = write_sharded_report(df, os.path.join(workdir, "rep"), "H", 4)
@@ -122,3 +111,46 @@ def test_lines_report_round_trip(spark, data_root, workdir):
     assert sorted(r["ordinal"] for r in rows) == list(range(len(rows)))
     body = Counter(r["line"] for r in rows if r["ordinal"] > 0)
     assert body == Counter(r["line"] for r in ingest.header_filter(spark, folder).collect())
+
+
+def test_fewer_shards_replace_all_earlier_ones(spark, workdir):
+    from recordflow.sources.text import read_lines
+
+    df = spark.createDataFrame([(f"l{i}",) for i in range(50)], "line string")
+    for shards in (4, 2):
+        write_sharded_report(df, os.path.join(workdir, "rep"), "H", shards)
+        assert read_lines(spark, os.path.join(workdir, "rep")).count() == 50 + shards
+
+
+def test_scanned_file_names_are_those_on_disk(spark, workdir):
+    from recordflow.sources.text import read_lines
+
+    root = os.path.join(workdir, "a root é 100%25")
+    os.makedirs(os.path.join(root, "sub dir"))
+    for name in ("sub dir/x é.csv", "50%.csv"):
+        with open(os.path.join(root, name), "w") as f:
+            f.write("one\n")
+    assert {r["file"] for r in read_lines(spark, root).collect()} == {"sub dir/x é.csv", "50%.csv"}
+
+
+def test_a_failed_rename_is_an_error(spark, workdir):
+    import pytest
+
+    from recordflow.sinks.files import HadoopFiles
+
+    with pytest.raises(Exception):
+        HadoopFiles(spark).rename(os.path.join(workdir, "missing"), os.path.join(workdir, "x"))
+
+
+def test_a_batch_cut_off_midway_is_written_anew(spark, workdir):
+    from recordflow.streaming.publish import batch_folder, publish_batch, publish_batch_parts, read_batch
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "x int, kind string")
+    tables = {k: os.path.join(workdir, k) for k in ("a", "b", "whole")}
+    for table in tables.values():
+        df.limit(1).select("x").write.parquet(batch_folder(table, 3))
+        os.remove(os.path.join(batch_folder(table, 3), "_SUCCESS"))
+    publish_batch_parts(df, "kind", {"a": tables["a"], "b": tables["b"]}, 3)
+    assert publish_batch(df.select("x"), tables["whole"], 3) and not publish_batch(df.select("x"), tables["whole"], 3)
+    schema = df.select("x").schema
+    assert [sorted(r.x for r in read_batch(spark, t, 3, schema).collect()) for t in tables.values()] == [[1], [2], [1, 2]]

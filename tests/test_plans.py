@@ -21,7 +21,7 @@ LAZY_QUERIES = [
     cogroup_report.cogroup, cogroup_report.cogroup_only, cogroup_report.cogroup_conflicts,
     cogroup_report.cogroup_bag_sizes, cogroup_report.approx_cogroup_key_count,
     price_screen.global_mean, price_screen.scalar_broadcast, price_screen.threshold_filter,
-    price_screen.price_screen_per_type, price_screen.combiner_partial_mean,
+    price_screen.price_screen_per_type, ingest.product_price_history,
     votes.record_conform, votes.vote_timestamp_parse, votes.vote_typed_conform, votes.vote_record_quarantine,
     votes.vote_dedup, votes.vote_export_lateness, votes.vote_post_skew, votes.vote_corrections,
     catalog.catalog_type_summary, catalog.type_id_conflicts, catalog.type_name_collisions,

@@ -120,3 +120,28 @@ def test_parse_any_schema(spark):
                    3: (None, None, None, "bad_id"), 4: (None, None, None, "too_few_fields")}
     with pytest.raises(ValueError):
         records.fields_from_schema(T.StructType([T.StructField("d", T.DateType())]))
+
+
+def test_price_history_in_delivery_order(spark, workdir):
+    import datetime as dt
+
+    from recordflow.plans import ingest
+
+    day = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
+    rows = [
+        (1, "b.csv", 2, day[1], "7, chair, 1, 2147483647"),
+        (2, "a.csv", 5, day[0], "7, chair, 1, -5"),
+        (3, "c.csv", 1, day[2], "7, chair, 1, 9"),
+        (4, "b.csv", 1, day[1], "8, desk, 1, 3"),
+    ]
+    schema = "line_id bigint, file string, line_no int, arrived_at timestamp, line string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/product_lines.parquet")
+    got = ingest.product_price_history(spark, workdir).select(
+        "product_id", "version", "line_id", "price", "previous_price", "price_change"
+    )
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == [
+        (7, 1, 2, -5, None, None),
+        (7, 2, 1, 2147483647, -5, 2147483652),
+        (7, 3, 3, 9, 2147483647, -2147483638),
+        (8, 1, 4, 3, None, None),
+    ]

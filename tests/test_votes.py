@@ -128,9 +128,35 @@ def test_export_jobs_write_quarantines_beside_records(spark, workdir):
     spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/vote_rows.parquet")
     exported = votes.vote_conform_job(spark, folder, f"{workdir}/out")
     assert sorted(r["id"] for r in exported.collect()) == ["10", "11"]
-    assert spark.read.parquet(f"{workdir}/out/votes/kind=quarantine").count() == 1
+    assert spark.read.parquet(f"{workdir}/out/quarantine").count() == 1
+    assert spark.read.parquet(f"{workdir}/out/records").columns == ["id", "creation_date", "post_id", "vote_type_id"]
     checks = {(r["id"], r["problem"]) for r in spark.read.parquet(f"{workdir}/out/checks").collect()}
     assert checks == {("11", "bad_creation_date"), (None, "missing_id")}
     typed = votes.typed_vote_export_job(spark, folder, f"{workdir}/typed")
     assert [(r["id"], r["post_id"]) for r in typed.collect()] == [(10, 5)]
     assert spark.read.parquet(f"{workdir}/typed/votes/kind=quarantine").count() == 2
+
+
+def test_an_empty_export_gives_empty_outputs(spark, workdir):
+    folder = f"{workdir}/data"
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{folder}/vote_rows.parquet")
+    assert votes.vote_conform_job(spark, folder, f"{workdir}/out").count() == 0
+    assert votes.typed_vote_export_job(spark, folder, f"{workdir}/typed").count() == 0
+
+
+def test_only_exact_values_convert(spark):
+    from recordflow.operators.conform import convert_text
+
+    cases = {
+        "decimal(10,0)": {"1": "1", "1.0": "1", "1.25": None, " 1": None, "x": None},
+        "decimal(4,2)": {"12.5": "12.50", "123.4": None, "1.234": None},
+        "double": {"2.5": "2.5", "-1e3": "-1000.0", " 2.5 ": None, "NaN": None},
+        "boolean": {"true": "true", "false": "false", "yes": None, "1": None},
+        "date": {"2026-01-02": "2026-01-02", "2026-01-02T99": None, "2026-02-30": None, "2026": None},
+    }
+    for kind, values in cases.items():
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = df.select("v", convert_text(df["v"], kind).cast("string").alias("c")).collect()
+        assert {r["v"]: r["c"] for r in got} == values, kind
+    with pytest.raises(ValueError):
+        convert_text(df["v"], "binary")
