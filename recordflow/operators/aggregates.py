@@ -13,12 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buffer size of a list-buffer combiner, as batch runners apply a plain
-# "iterable to value" function: the combiner keeps up to this many values, and
-# when one more arrives it replaces the list by the function applied to it.
-COMBINER_BUFFER = 20
-
-
 def global_mean(df: DataFrame, col: str = "price") -> DataFrame:
     """One row: ``mean_<col>`` (null when there are no rows) and ``<col>_rows``."""
     return df.agg(

@@ -1,4 +1,4 @@
-"""Whole-input means, screens against them, and the list-buffer mean."""
+"""Whole-input means and screens against them."""
 
 from __future__ import annotations
 
