@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def global_mean(df: DataFrame, col: str = "price") -> DataFrame:
     """One row: ``mean_<col>`` (null when there are no rows) and ``<col>_rows``."""
     return df.agg(

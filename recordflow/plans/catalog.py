@@ -370,3 +370,26 @@ def type_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("type_id").alias("max_type_id"),
     )
     return per_name.where(F.col("type_ids") >= 2)
+
+
+def catalog_changes_job(spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Products that are new or differ from their record as of ``since`` (UTC), for systems that load only changes.
+
+    A product's record is its latest delivered one (ties: the larger line id).  Both
+    records of a product come from one aggregate, partial on the map side.  A product
+    that changed and changed back gives no row.
+    """
+    products = records.valid(records.parse_products(ingest.product_rows(spark, data_dir), keep=("line_id", "arrived_at")))
+    fields = ["ProductName", "ProductTypeId", "Price"]
+    record, delivered = F.struct(*fields), F.struct("arrived_at", "line_id")
+    early = F.col("arrived_at") <= F.to_timestamp(F.lit(f"{since}+00:00"))
+    latest = products.groupBy("ProductId").agg(
+        F.max_by(record, delivered).alias("now"),
+        F.max_by(F.when(early, record), F.when(early, delivered)).alias("old"),
+    )
+    return latest.where(F.col("old").isNull() | (F.col("now") != F.col("old"))).select(
+        "ProductId",
+        F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change"),
+        *[F.col("now")[f].alias(f) for f in fields],
+        *[F.col("old")[f].alias(f"old_{f}") for f in fields],
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.text import parse_unsigned
+from recordflow.functions.time import parse_export_timestamp
 from recordflow.operators import conform as cf
 from recordflow.operators import dedup, sketches
 from recordflow.session import new_work_folder
@@ -162,3 +164,31 @@ def vote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first_row_id").alias("first_exported_at"),
         F.col("last_row_id").alias("last_exported_at"),
     )
+
+
+def post_vote_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current votes of each post by vote type, with the first and last creation time.
+
+    Repeated batches and corrections are settled first: one current record per vote id
+    counts.  Current records whose post or vote type is not a plain number go to
+    ``quarantine/`` with the reason, and no earlier version takes their place.  A hot
+    post is summed up in each task before the shuffle.
+    """
+    if out_dir is None:
+        out_dir = new_work_folder(spark, "post-votes")
+    out_dir = out_dir.rstrip("/")
+    post, kind = parse_unsigned(F.col("post_id"), "bigint"), parse_unsigned(F.col("vote_type_id"), "int")
+    problem = F.when(post.isNull(), "bad_post_id").when(kind.isNull(), "bad_vote_type_id")
+    staged = new_work_folder(spark, "current-votes")
+    vote_dedup(spark, data_dir).withColumn("problem", problem).write.parquet(staged)
+    current = spark.read.parquet(staged)
+    current.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    created = parse_export_timestamp(F.col("creation_date"))
+    votes = current.where(F.col("problem").isNull()).select(
+        post.alias("post_id"), kind.alias("vote_type_id"), created.alias("created")
+    )
+    totals = votes.groupBy("post_id", "vote_type_id").agg(
+        F.count("*").alias("votes"), F.min("created").alias("first_vote"), F.max("created").alias("last_vote")
+    )
+    totals.write.mode("overwrite").parquet(f"{out_dir}/totals")
+    return spark.read.parquet(f"{out_dir}/totals")

@@ -145,3 +145,26 @@ def test_price_history_in_delivery_order(spark, workdir):
         (7, 3, 3, 9, 2147483647, -2147483638),
         (8, 1, 4, 3, None, None),
     ]
+
+
+def test_catalog_changes_since_a_time(spark, workdir):
+    import datetime as dt
+
+    from recordflow.plans import catalog
+
+    old, new = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "a", 1, old, "1, chair, 1, 10"),
+        (2, "a", 2, old, "1, chair, 1, 12"),
+        (3, "b", 1, new, "1, Chair, 1, 12"),
+        (4, "a", 3, old, "2, desk, 1, 5"),
+        (5, "b", 2, new, "2, desk, 1, 6"),
+        (6, "b", 3, new, "2, desk, 1, 5"),
+        (7, "b", 4, new, "3, lamp, 2, 7"),
+    ]
+    schema = "line_id bigint, file string, line_no int, arrived_at timestamp, line string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/product_lines.parquet")
+    assert sorted(map(tuple, catalog.catalog_changes_job(spark, workdir).collect())) == [
+        (1, "changed", "Chair", 1, 12, "chair", 1, 12),
+        (3, "new", "lamp", 2, 7, None, None, None),
+    ]

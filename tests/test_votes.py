@@ -160,3 +160,17 @@ def test_only_exact_values_convert(spark):
         assert {r["v"]: r["c"] for r in got} == values, kind
     with pytest.raises(ValueError):
         convert_text(df["v"], "binary")
+
+
+def test_post_vote_totals_count_current_votes(spark, workdir):
+    def vote(vote_id, post, kind, day="2026-03-04 00:00:00 UTC"):
+        return {"id": vote_id, "creation_date": day, "post_id": post, "vote_type_id": kind}
+
+    rows = [(1, T0, vote("1", "5", "2")), (1, T0, vote("1", "5", "2")), (1, T0, vote("2", "05", "2", "n/a")), (1, T0, vote("3", "5", "2"))]
+    rows += [(2, T0, vote("3", "6", "2")), (1, T0, vote("4", "5", "2")), (2, T0, vote("4", "5", " 2"))]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{workdir}/vote_rows.parquet")
+    got = votes.post_vote_totals_job(spark, workdir, f"{workdir}/out").collect()
+    assert sorted((r["post_id"], r["vote_type_id"], r["votes"]) for r in got) == [(5, 2, 2), (6, 2, 1)]
+    assert all(r["first_vote"] == r["last_vote"] and r["first_vote"] is not None for r in got)
+    left = spark.read.parquet(f"{workdir}/out/quarantine").collect()
+    assert [(r["id"], r["problem"]) for r in left] == [("4", "bad_vote_type_id")]
