@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from recordflow.plans import catalog, cogroup_report, price_screen, votes
+from recordflow.plans import catalog, cogroup_report, price_screen, schema_files, votes
 
 JOBS = {
     "catalog": lambda spark, a: catalog.run_catalog_job(spark, a.data, a.out, "right", a.strict),
@@ -23,6 +23,7 @@ JOBS = {
     "cogroup-report": lambda spark, a: cogroup_report.cogroup_report_job(spark, a.data, a.out),
     "price-screen": lambda spark, a: price_screen.price_screen_job(spark, a.data, a.out),
     "vote-export": lambda spark, a: votes.vote_conform_job(spark, a.data, a.out),
+    "schema-vote-export": lambda spark, a: schema_files.schema_file_export_job(spark, a.data, a.schema, a.out),
     "typed-vote-export": lambda spark, a: votes.typed_vote_export_job(spark, a.data, a.out),
 }
 
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--out", required=True, help="output folder of the job")
     parser.add_argument("--strict", action="store_true", help="fail on the first unparsable line")
     parser.add_argument("--shards", type=int, default=4, help="report files for catalog-sharded")
+    parser.add_argument("--schema", help="schema file of schema-vote-export")
     args = parser.parse_args(argv)
     if spark is None:
         spark = SparkSession.builder.appName(f"recordflow-{args.job}").getOrCreate()
