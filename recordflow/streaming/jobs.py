@@ -7,12 +7,13 @@ lives in the ``checkpoint`` folder, so a stopped job restarts where it left
 off without losing or repeating input rows.
 
 Results that depend on *all* input so far (the price screen against the
-running mean, per-key counts, the current record per vote id) are read from
-the published batches by a companion ``*_current`` function; the published
-parts are small per batch and merge with one grouped aggregate.
+running mean, per-key counts, the current record per vote id) are read by a
+companion ``*_current`` function: from the published batches, whose parts are
+small and merge with one grouped aggregate, or from the stream's state.
 
-``trigger_once=True`` processes what has landed and stops (one batch per file
-by default); otherwise the job keeps running and the caller stops it.
+``trigger_once=True`` processes what has landed and stops; otherwise the job
+keeps running and the caller stops it.  ``files_per_trigger`` bounds a batch; the
+price screen takes one file at a time, so that it is current after each.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators import aggregates, conform, dedup, joins, records
+from recordflow.operators import conform, dedup, joins, records
 from recordflow.plans import catalog, price_screen
 from recordflow.sinks.files import HadoopFiles
 from recordflow.sinks.text import write_report
@@ -34,6 +35,12 @@ from recordflow.streaming.publish import (
 )
 from recordflow.streaming.sources import product_line_stream, vote_row_stream
 
+# Files a batch takes at most.  Many small files share the fixed cost of a batch.
+FILES_PER_BATCH = 1000
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CATALOG_ROW_SCHEMA = catalog.CATALOG_SCHEMA
 SCREEN_ROW_SCHEMA = T.StructType(
     [
@@ -42,9 +49,6 @@ SCREEN_ROW_SCHEMA = T.StructType(
         T.StructField("report", T.StringType()),
     ]
 )
-PRICE_STATS_SCHEMA = T.StructType(
-    [T.StructField("price_sum", T.DoubleType()), T.StructField("price_rows", T.LongType())]
-)
 KEY_COUNT_SCHEMA = T.StructType([T.StructField("key", T.IntegerType()), T.StructField("rows", T.LongType())])
 VOTE_EXPORT_SCHEMA = T.StructType(
     [
@@ -98,7 +102,7 @@ def run_catalog_incremental(
     out_dir: str,
     checkpoint: str,
     trigger_once: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Join each batch of delivered product lines to the product types and publish it.
 
@@ -149,7 +153,7 @@ def run_price_screen_stream(
     trigger_once: bool = True,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Publish each batch's priced lines and its (sum, count) of valid prices.
+    """Publish each batch's priced lines.
 
     Lines without a valid price go to ``quarantine/``.  The screen itself is
     read with :func:`price_screen_current`.
@@ -161,14 +165,6 @@ def run_price_screen_stream(
         routed = price_screen.route_prices(kept)
         targets = {price_screen.PRICED: f"{out_dir}/priced", price_screen.QUARANTINE: f"{out_dir}/quarantine"}
         publish_batch_parts(routed, "kind", targets, batch_id)
-        # The batch's (sum, count) is taken from what was published, so it always
-        # agrees with the published rows, also when a replay finds them in place.
-        published = read_batch(batch.sparkSession, f"{out_dir}/priced", batch_id, SCREEN_ROW_SCHEMA)
-        stats = published.agg(
-            F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
-            F.count(F.lit(1)).alias("price_rows"),
-        )
-        publish_batch(stats, f"{out_dir}/stats", batch_id)
 
     stream = product_line_stream(spark, landing_dir, files_per_trigger)
     return _run(_start(stream, handle, checkpoint, trigger_once, "price_screen"), trigger_once)
@@ -178,10 +174,7 @@ def price_screen_current(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines received so far priced at or above the mean of all valid prices received so far."""
     out_dir = out_dir.rstrip("/")
     priced = read_published(spark, f"{out_dir}/priced", SCREEN_ROW_SCHEMA).drop("batch")
-    stats = read_published(spark, f"{out_dir}/stats", PRICE_STATS_SCHEMA)
-    # No valid price yet gives a null mean (and no rows), not a division error.
-    mean = stats.agg(F.try_divide(F.sum("price_sum"), F.sum("price_rows"))).scalar()
-    return aggregates.at_or_above(priced, "price", mean)
+    return price_screen.screen(priced)
 
 
 # Per-key counts -------------------------------------------------------------
@@ -194,7 +187,7 @@ def run_cogroup_counts_stream(
     checkpoint: str,
     key_index: int = 2,
     trigger_once: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Publish, per batch of product lines, the number of keyed lines per key.
 
@@ -239,7 +232,7 @@ def run_vote_conform_stream(
     checkpoint: str,
     schema: tuple[conform.TargetField, ...] = conform.VOTE_SCHEMA,
     trigger_once: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Conform each export batch: records to ``records/``, missing required fields to ``quarantine/``.
 
@@ -267,22 +260,19 @@ def vote_conform_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_vote_dedup_stream(
     spark: SparkSession,
     landing_dir: str,
-    out_dir: str,
     checkpoint: str,
     trigger_once: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the current record per vote id in the streaming state store.
 
-    A stateful aggregation keyed by id holds, per id, the best record so far
-    (latest export, then larger batch, then smallest values) and the number of
-    copies; it is updated in place as batches arrive and saved in the
-    checkpoint, so a restart neither loses nor recounts rows.  Every batch
-    publishes the ids it changed to ``changes/``; the newest change per id
-    is the current record (:func:`vote_dedup_current`).  No watermark is set,
-    so late rows are never dropped; the state holds one entry per vote id.
+    The state is the current table: per id the best record so far (latest export,
+    then larger batch, then smallest values) and the number of copies, updated in
+    place as batches arrive and read with :func:`vote_dedup_current`.  It is saved
+    in the checkpoint, so a restart neither loses nor recounts rows.  RocksDB holds
+    it on the executors' disks, since it has one entry per vote id; no watermark is
+    set, so late rows are never dropped.
     """
-    out_dir = out_dir.rstrip("/")
     conformed = conform.conform(vote_row_stream(spark, landing_dir, files_per_trigger)).where(F.col("id").isNotNull())
     current = dedup.latest_per_key(
         conformed,
@@ -293,17 +283,26 @@ def run_vote_dedup_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, f"{out_dir}/changes", batch_id)
-
-    query = _start(current, handle, checkpoint, trigger_once, "vote_dedup", output_mode="update")
+        batch.write.format("noop").mode("overwrite").save()  # computing the batch updates the state
+
+    earlier = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)  # a query keeps the store that it starts with
+    try:
+        query = _start(current, handle, checkpoint, trigger_once, "vote_dedup", output_mode="update")
+    finally:
+        spark.conf.set(STATE_STORE_KEY, earlier)
     return _run(query, trigger_once)
 
 
-def vote_dedup_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current record per vote id: its most recently published change."""
-    changes = read_published(spark, f"{out_dir.rstrip('/')}/changes", VOTE_CURRENT_SCHEMA)
-    latest = changes.groupBy("id").agg(F.max_by(F.struct(*VOTE_CURRENT_SCHEMA.fieldNames()[1:]), "batch").alias("_c"))
-    return latest.select("id", *[F.col("_c")[c].alias(c) for c in VOTE_CURRENT_SCHEMA.fieldNames()[1:]])
+def vote_dedup_current(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current record per vote id as of the last finished batch, read from the stream's state."""
+    commits = f"{checkpoint.rstrip('/')}/commits"
+    files = HadoopFiles(spark)
+    if not files.exists(commits) or not files.list_files(commits):
+        return spark.createDataFrame([], VOTE_CURRENT_SCHEMA)
+    state = spark.read.format("statestore").load(checkpoint)
+    record = ("creation_date", "post_id", "vote_type_id", "exported_at")
+    return state.select("key.id", *[F.col(f"value.min.{c}") for c in record], F.col("value.count").alias("copies"))
 
 
 # Per-type summary -----------------------------------------------------------
@@ -325,7 +324,7 @@ def run_type_summary_stream(
     out_dir: str,
     checkpoint: str,
     trigger_once: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Publish, per batch of product lines, per-type partial statistics of valid products.
 

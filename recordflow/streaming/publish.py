@@ -44,7 +44,7 @@ def _write_marked(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
     files = HadoopFiles(df.sparkSession)
     if not is_published(files, target):  # where Spark is set to write no marker of its own
-        files.create_empty(f"{target}/{MARKER}")
+        files.create(f"{target}/{MARKER}")
 
 
 def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], batch_id: int) -> None:
@@ -74,7 +74,7 @@ def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], b
                 continue
             files.mkdirs(table_dir)
             files.rename(src, target)
-            files.create_empty(f"{target}/{MARKER}")
+            files.create(f"{target}/{MARKER}")
     finally:
         if files.exists(staging):
             files.remove_own(staging)

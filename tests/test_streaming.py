@@ -73,7 +73,7 @@ def test_catalog_incremental_survives_restart(spark, workdir):
     assert bag(jobs.catalog_incremental_rows(spark, out), cols) == bag(catalog.catalog_join_job(spark, first), cols)
 
     land(spark, landing, rows, PRODUCT_LINE_SCHEMA, 1, 3, files[1:])
-    jobs.run_catalog_incremental(spark, landing, types, out, ckpt)
+    jobs.run_catalog_incremental(spark, landing, types, out, ckpt, files_per_trigger=1)
     jobs.run_catalog_incremental(spark, landing, types, out, ckpt)  # nothing new: no change
     expected = bag(catalog.catalog_join_job(spark, full), cols)
     assert bag(jobs.catalog_incremental_rows(spark, out), cols) == expected
@@ -123,11 +123,11 @@ def test_vote_streams_survive_restart(spark, workdir):
     for leg in ([1], [2, 3]):
         land(spark, landing, rows, VOTE_ROW_SCHEMA, 0, 1, leg)
         jobs.run_vote_conform_stream(spark, landing, f"{workdir}/vc", f"{workdir}/vc-ckpt")
-        jobs.run_vote_dedup_stream(spark, landing, f"{workdir}/vd", f"{workdir}/vd-ckpt")
+        jobs.run_vote_dedup_stream(spark, landing, f"{workdir}/vd-ckpt")
     cols = list(jobs.VOTE_EXPORT_SCHEMA.fieldNames())
     assert bag(jobs.vote_conform_rows(spark, f"{workdir}/vc"), cols) == bag(votes.vote_conform_job(spark, full), cols)
     cols = list(jobs.VOTE_CURRENT_SCHEMA.fieldNames())
-    current = jobs.vote_dedup_current(spark, f"{workdir}/vd")
+    current = jobs.vote_dedup_current(spark, f"{workdir}/vd-ckpt")
     assert bag(current, cols) == bag(votes.vote_dedup(spark, full), cols)
     assert {r["id"]: r["copies"] for r in current.collect()} == {"1": 3, "2": 2, "4": 1}
 
