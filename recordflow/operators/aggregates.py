@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, fits_broadcast
+
 
 def global_mean(df: DataFrame, col: str = "price") -> DataFrame:
     """One row: ``mean_<col>`` (null when there are no rows) and ``<col>_rows``."""
@@ -37,16 +39,19 @@ def at_or_above(df: DataFrame, col: str, threshold) -> DataFrame:
     return df.where((F.col(col) >= threshold) & ~F.isnan(F.col(col)))
 
 
-def at_or_above_group_mean(df: DataFrame, group: str, col: str, mean_name: str) -> DataFrame:
+def at_or_above_group_mean(df: DataFrame, group: str, col: str, mean_name: str,
+                           broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Rows at or above the mean of ``col`` within their ``group`` (null groups included).
 
     The per-group means are a grouped aggregate (partial sums on the map side,
-    one row per group after the shuffle), joined back to the rows.  Adaptive
-    execution broadcasts the means when their measured size is small, and
-    otherwise splits a hot group's rows across tasks (skew join).  A window
+    one row per group after the shuffle), joined back to the rows.  They are
+    measured first and broadcast when small, so the rows are not shuffled;
+    otherwise adaptive execution splits a hot group's rows across tasks.  A window
     ``avg over (partition by group)`` would instead send every row of a hot
     group to a single task.
     """
     means = df.groupBy(F.col(group).alias("_g")).agg(F.avg(F.col(col)).alias(mean_name))
+    if fits_broadcast(means, broadcast_limit_bytes):
+        means = F.broadcast(means)
     joined = df.join(means, df[group].eqNullSafe(means["_g"]))
     return joined.where(F.col(col) >= F.col(mean_name)).drop("_g")

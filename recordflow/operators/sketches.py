@@ -53,10 +53,10 @@ def top_keys(df: DataFrame, key: str, k: int = 20) -> DataFrame:
     Columns: ``rank`` (1 = most rows), the key as ``key``, ``rows`` and
     ``share`` of all rows.  Counting is a partial aggregate; the top ``k``
     is a bounded take-ordered step, so only ``k`` rows per task move; the row
-    total is a scalar subquery.
+    total is a sum of the same counts, which Spark takes from the same shuffle.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
     top = counts.orderBy(F.col("rows").desc(), F.col("key").asc_nulls_last()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("key").asc_nulls_last()))

@@ -57,7 +57,8 @@ def test_full_join_shuffles_only_distinct_keys(spark, folder):
 
 
 def test_counted_cogroup_is_one_shuffle(spark, folder):
-    for fn in (cogroup_report.cogroup_bag_sizes, cogroup_report.cogroup_conflicts, cogroup_report.cogroup_only):
+    for fn in (cogroup_report.cogroup_bag_sizes, cogroup_report.cogroup_conflicts, cogroup_report.cogroup_only,
+               cogroup_report.cogroup):
         assert plan(fn(spark, folder)).count("Exchange hashpartitioning") == 1
 
 
@@ -65,3 +66,16 @@ def test_reads_only_needed_columns(spark, folder):
     text = plan(price_screen.global_mean(spark, folder))
     assert "ReadSchema: struct<line:string>" in text
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,))" in text
+
+
+def test_group_means_are_broadcast(spark, folder):
+    text = plan(price_screen.price_screen_per_type(spark, folder))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("fn", [catalog.join_key_skew, votes.vote_post_skew])
+def test_shares_of_top_keys_reuse_the_counts(spark, folder, fn):
+    df = fn(spark, folder)
+    df._jdf.queryExecution().executedPlan().execute().count()
+    final = plan(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in plan(df), final
