@@ -18,6 +18,23 @@ from recordflow.sources import tables
 from recordflow.sources.text import read_numbered_lines
 
 
+def load_text_files(spark: SparkSession, products: str, types: str, data_dir: str) -> str:
+    """Read delivered text files into the line tables of ``data_dir``, which every job takes.
+
+    ``products`` and ``types`` each name a file or a folder of files.  A line's id is
+    fixed by writing it, so later reads of the tables agree.  Returns ``data_dir``.
+    """
+    for root, name, columns in (
+        (products, tables.PRODUCT_LINES, tables.PRODUCT_LINE_COLUMNS),
+        (types, tables.TYPE_LINES, tables.TYPE_LINE_COLUMNS),
+    ):
+        lines = read_numbered_lines(spark, root).withColumn("line_no", F.col("line_no").cast("int"))
+        lines.withColumn("line_id", F.monotonically_increasing_id()).select(*columns).write.parquet(
+            tables.table_path(data_dir, name)
+        )
+    return data_dir
+
+
 def product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product lines without headers and empty lines."""
     return records.header_filter(tables.product_lines(spark, data_dir), PRODUCT_HEADER)
@@ -151,7 +168,9 @@ def write_lines_report(
     """
     if prefix is None:
         prefix = new_work_folder(spark, "lines-report") + "/products"
-    target = write_report(header_filter(spark, data_dir).select("line"), prefix + suffix, header)
+    kept = new_work_folder(spark, "kept-lines")
+    header_filter(spark, data_dir).select("line").write.parquet(kept)
+    target = write_report(spark.read.parquet(kept), prefix + suffix, header)
     back = read_numbered_lines(spark, target)
     return back.select((F.col("line_no") - 1).alias("ordinal"), "line")
 

@@ -14,7 +14,6 @@ from recordflow.plans import ingest
 from recordflow.functions.text import join_first, split_fields
 from recordflow.session import new_work_folder
 from recordflow.sinks.files import HadoopFiles
-from recordflow.sinks.text import write_report
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def price_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One pass over the lines writes ``prices/kind=priced`` and
     ``prices/kind=quarantine`` (lines without a valid price); the screen then
     reads the narrow priced table twice (mean, then filter), writes the
-    screened rows to ``rows/`` and the labelled lines to ``report.txt``.
+    screened rows to ``rows/`` and the labelled lines to the text files of ``report/``.
     Returns the published rows.
     """
     if out_dir is None:
@@ -94,5 +93,5 @@ def price_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
         priced = spark.createDataFrame([], schema)
     screen(priced).write.mode("overwrite").parquet(f"{out_dir}/rows")
     published = spark.read.parquet(f"{out_dir}/rows")
-    write_report(published.select("report"), f"{out_dir}/report.txt", None)
+    published.select("report").write.mode("overwrite").text(f"{out_dir}/report")
     return published

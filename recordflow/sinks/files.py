@@ -54,8 +54,14 @@ class HadoopFiles:
             out.append(status.getPath().toString())
         return sorted(out)
 
-    def create_empty(self, p: str) -> None:
-        self.fs(p).create(self.path(p), True).close()
+    def size(self, p: str) -> int:
+        return self.fs(p).getFileStatus(self.path(p)).getLen()
+
+    def create(self, p: str, text: str = "") -> None:
+        """Write a small file holding ``text``."""
+        out = self.fs(p).create(self.path(p), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
 
     def replace(self, src: str, dst: str) -> None:
         """Rename ``src`` to ``dst`` in one step, replacing a file already at ``dst``."""

@@ -22,9 +22,12 @@ def _root_uri(spark: SparkSession, root: str) -> str:
 
 
 def _relative_path(prefix: str) -> Column:
-    """The file's path below the root, as on disk; file metadata gives it with special characters as ``%XX``."""
+    """The file's path below the root (its name, when the root is the file itself), as on disk.
+
+    File metadata gives special characters as ``%XX``.
+    """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(F.substring_index(path, "/", -1))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +46,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`read_lines`, adding ``line_no``: the 1-based position in its file.
+    """Like :func:`read_lines`, adding ``line_no``, the 1-based position in its file, and
+    ``arrived_at``, the file's modification time.
 
     Spark numbers no lines itself.  Each input split is read in order by one
     task, so ``monotonically_increasing_id`` increases along a split; a small
@@ -60,6 +64,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         .select(
             _relative_path(prefix).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.monotonically_increasing_id().alias("seq"),
             F.col("value").alias("line"),
         )
@@ -78,5 +83,6 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select(
         F.col("path").alias("file"),
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).cast("long").alias("line_no"),
+        "arrived_at",
         "line",
     )

@@ -154,3 +154,11 @@ def test_a_batch_cut_off_midway_is_written_anew(spark, workdir):
     assert publish_batch(df.select("x"), tables["whole"], 3) and not publish_batch(df.select("x"), tables["whole"], 3)
     schema = df.select("x").schema
     assert [sorted(r.x for r in read_batch(spark, t, 3, schema).collect()) for t in tables.values()] == [[1], [2], [1, 2]]
+
+
+def test_sharded_report_refuses_a_folder_with_other_files(spark, workdir):
+    with open(os.path.join(workdir, "notes.txt"), "w") as f:
+        f.write("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_sharded_report(spark.createDataFrame([("x",)], "line string"), workdir, "H", 2)
+    assert read(os.path.join(workdir, "notes.txt")) == "keep me"
