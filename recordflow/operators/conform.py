@@ -8,6 +8,8 @@ single projection of map lookups and casts, with no per-row Python.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,37 +91,21 @@ def conform(
     convert, else null.  With ``null_when_problem`` the field columns are null
     on rows with a problem.
     """
-    m = F.col(record_col)
-    raw = {f.name: F.element_at(m, F.lit(f.name)) for f in schema}
-    missing = [raw[f.name].isNull() for f in schema if f.required]
-    bad = [
-        raw[f.name].isNotNull() & convert_text(raw[f.name], f.data_type).isNull()
-        for f in schema
-        if f.data_type != "string"
-    ]
-    problem = None
-    if missing:
-        any_missing = missing[0]
-        for c in missing[1:]:
-            any_missing = any_missing | c
-        problem = F.when(any_missing, F.lit(MISSING_REQUIRED))
-    if bad:
-        any_bad = bad[0]
-        for c in bad[1:]:
-            any_bad = any_bad | c
-        problem = F.when(any_bad, F.lit(BAD_VALUE)) if problem is None else problem.when(any_bad, F.lit(BAD_VALUE))
-    problem = F.lit(None).cast("string") if problem is None else problem.otherwise(F.lit(None).cast("string"))
-    staged = evaluate_once(
-        records,
-        keep,
-        [convert_text(raw[f.name], f.data_type).alias(f.name) for f in schema] + [problem.alias("problem")],
-    )
+    # Looking up, converting and judging are steps of their own, so that each runs once per field.
+    found = [F.element_at(F.col(record_col), F.lit(f.name)).alias(f"_t{i}") for i, f in enumerate(schema)]
+    typed = [i for i, f in enumerate(schema) if f.data_type != "string"]
+    converted = [convert_text(F.col(f"_t{i}"), f.data_type).alias(f.name) for i, f in enumerate(schema)]
+    missing = reduce(or_, [F.col(f"_t{i}").isNull() for i, f in enumerate(schema) if f.required], F.lit(False))
+    present = [F.col(f"_t{i}").isNotNull().alias(f"_p{i}") for i in typed]
+    staged = evaluate_once(records.select(*keep, *found), keep, [*converted, missing.alias("_missing"), *present])
+    bad = reduce(or_, [F.col(f"_p{i}") & F.col(schema[i].name).isNull() for i in typed], F.lit(False))
+    problem = F.when(F.col("_missing"), F.lit(MISSING_REQUIRED)).when(bad, F.lit(BAD_VALUE))
+    names = [f.name for f in schema]
+    judged = staged.select(*keep, *names, problem.alias("problem"))
     if not null_when_problem:
-        return staged
-    return staged.select(
-        *keep,
-        *[F.when(F.col("problem").isNull(), F.col(f.name)).alias(f.name) for f in schema],
-        "problem",
+        return judged
+    return judged.select(
+        *keep, *[F.when(F.col("problem").isNull(), F.col(n)).alias(n) for n in names], "problem"
     )
 
 

@@ -133,18 +133,20 @@ def parse_delimited(
     columns are null.  ``fields`` may come from :func:`fields_from_schema`.
     """
     parts = lines.select(*keep, split_fields(F.col(line_col), delimiter).alias("_f"))
-    raw = {
-        spec.name: trim_control(field(F.col("_f"), i)) for i, spec in enumerate(fields)
-    }
-    typed = {spec.name: _parse_field(raw[spec.name], spec.kind) for spec in fields}
-    checks = [(F.size("_f") < len(fields), TOO_FEW_FIELDS)]
-    checks += [(typed[s.name].isNull(), s.problem) for s in fields if s.kind != "string"]
-    problem = _first_problem(checks)
-    with_problem = evaluate_once(parts, keep, [typed[s.name].alias(s.name) for s in fields] + [problem.alias("problem")])
-    return with_problem.select(
-        *keep,
-        *[F.when(F.col("problem").isNull(), F.col(s.name)).alias(s.name) for s in fields],
-        "problem",
+    # Trimming, converting and judging are steps of their own, so that each runs once per field.
+    texts = [trim_control(field(F.col("_f"), i)).alias(f"_t{i}") for i in range(len(fields))]
+    trimmed = parts.select(*keep, F.size("_f").alias("_n"), *texts)
+    typed = [_parse_field(F.col(f"_t{i}"), spec.kind).alias(spec.name) for i, spec in enumerate(fields)]
+    staged = evaluate_once(trimmed, (*keep, "_n"), typed)
+    checks = [(F.col("_n") < len(fields), TOO_FEW_FIELDS)]
+    checks += [(F.col(s.name).isNull(), s.problem) for s in fields if s.kind != "string"]
+    return _blank_problems(staged, keep, [s.name for s in fields], _first_problem(checks))
+
+
+def _blank_problems(staged: DataFrame, keep: tuple[str, ...], names: list[str], problem: Column) -> DataFrame:
+    """Add ``problem`` and null the ``names`` columns of the rows that have one."""
+    return staged.select(*keep, *names, problem.alias("problem")).select(
+        *keep, *[F.when(F.col("problem").isNull(), F.col(n)).alias(n) for n in names], "problem"
     )
 
 
@@ -192,20 +194,15 @@ def key_by_field(
     """
     parts = lines.select(*keep, split_fields(F.col(line_col), delimiter).alias("_f"))
     needed = max(width, key_index + 1)
-    key = parse_int32(trim_control(field(F.col("_f"), key_index)))
-    problem = (
-        F.when(F.size("_f") < needed, F.lit(TOO_FEW_FIELDS))
-        .when(key.isNull(), F.lit(BAD_KEY))
-        .otherwise(F.lit(None).cast("string"))
-    )
-    value = join_first(F.col("_f"), width, delimiter)
-    staged = evaluate_once(parts, keep, [key.alias("key"), value.alias("value"), problem.alias("problem")])
-    return staged.select(
+    trimmed = parts.select(
         *keep,
-        F.when(F.col("problem").isNull(), F.col("key")).alias("key"),
-        F.when(F.col("problem").isNull(), F.col("value")).alias("value"),
-        "problem",
+        F.size("_f").alias("_n"),
+        trim_control(field(F.col("_f"), key_index)).alias("_t"),
+        join_first(F.col("_f"), width, delimiter).alias("_v"),
     )
+    staged = evaluate_once(trimmed, (*keep, "_n"), [parse_int32(F.col("_t")).alias("key"), F.col("_v").alias("value")])
+    checks = [(F.col("_n") < needed, TOO_FEW_FIELDS), (F.col("key").isNull(), BAD_KEY)]
+    return _blank_problems(staged, keep, ["key", "value"], _first_problem(checks))
 
 
 def extract_numeric(
@@ -222,13 +219,10 @@ def extract_numeric(
     ``bad_price`` and the value is null when it is set.
     """
     parts = lines.select(*keep, split_fields(F.col(line_col)).alias("_f"))
-    value = parse_decimal(trim_control(field(F.col("_f"), index)))
-    problem = (
-        F.when(F.size("_f") < index + 1, F.lit(TOO_FEW_FIELDS))
-        .when(value.isNull(), F.lit(BAD_PRICE))
-        .otherwise(F.lit(None).cast("string"))
-    )
-    return evaluate_once(parts, keep, [value.alias(name), problem.alias("problem")])
+    trimmed = parts.select(*keep, F.size("_f").alias("_n"), trim_control(field(F.col("_f"), index)).alias("_t"))
+    staged = evaluate_once(trimmed, (*keep, "_n"), [parse_decimal(F.col("_t")).alias(name)])
+    checks = [(F.col("_n") < index + 1, TOO_FEW_FIELDS), (F.col(name).isNull(), BAD_PRICE)]
+    return staged.select(*keep, name, _first_problem(checks).alias("problem"))
 
 
 def report_lines(

@@ -79,3 +79,10 @@ def test_shares_of_top_keys_reuse_the_counts(spark, folder, fn):
     df._jdf.queryExecution().executedPlan().execute().count()
     final = plan(df).split("Initial Plan")[0]
     assert "ReusedExchange" in plan(df), final
+
+
+def test_each_field_is_trimmed_and_converted_once(spark, folder):
+    for fn, texts, numbers in ((ingest.typed_ingest, 4, 3), (ingest.key_by_field, 1, 1), (ingest.valid_prices, 1, 1)):
+        text = plan(fn(spark, folder))
+        assert text.count("trim(") - text.count("rtrim(") == texts, text
+        assert text.count("cast(") == numbers, text
