@@ -1,13 +1,13 @@
 """Scoring documents by a stupid-backoff language model of the corpus itself.
 
-The chance of a word after another is their count as a pair over the first one's count,
-or a fixed factor times the word's share of all words where the pair is not known.  A
-document's own words are left out of the counts, so that it is judged by the others.
-
-Documents are packed into chunks.  Each chunk lists its different n-grams with their
-counts once, cut into ranges of the n-grams' hashes.  Every range adds up what all chunks
-sent, which makes one part of the count table, and answers each list with the totals in
-the same order.  However common an n-gram is, a chunk sends it once.
+The chance of a word after the words before it is the count of them all together over the
+count of the words before, or a fixed factor times the chance after one word less where
+the longer run is not known.  A document's own words are left out of the counts, so that
+it is judged by the others.
+
+Documents are packed into chunks.  Each chunk gives one row for each of its different
+n-grams, the rows of an n-gram are added up over all chunks, and the sums go back to the
+chunks that have it.  However common an n-gram is, it has one row a chunk.
 """
 
 from __future__ import annotations
@@ -17,19 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import checkpointed, normalised_words, read_corpus, sorted_groups
+from recordflow.llm.common import checkpointed, normalised_words, read_corpus
 from recordflow.llm.hashing import word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 6_000_000
-# Chunks for each range of hashes; more chunks make more ranges of about the same size.
-CHUNKS_PER_RANGE = 4
-
-LISTS = "chunk long, part int, gaps binary, width int, counts binary"
+# Rows handed to Spark at once.
+BATCH_ROWS = 100_000
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -85,70 +83,25 @@ def _ngrams(packed: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return doc, found
 
 
-def _distinct(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(found), return_counts=True)
-
-
-def _bounds(values: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of hashes begins and ends in sorted values."""
-    limits = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
-    return np.concatenate([[0], np.searchsorted(values, limits), [len(values)]])
-
-
-def _squeeze(values: np.ndarray) -> tuple[bytes, int]:
-    """Sorted values as differences of as few bytes as the largest needs."""
-    gaps = np.diff(values, prepend=np.uint64(0))
-    width = max(1, (int(gaps.max()).bit_length() + 7) // 8)
-    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8)[:, :width]).tobytes(), width
-
-
-def _expand(gaps: bytes, width: int) -> np.ndarray:
-    full = np.zeros((len(gaps) // width, 8), dtype=np.uint8)
-    full[:, :width] = np.frombuffer(gaps, dtype=np.uint8).reshape(-1, width)
-    return np.cumsum(full.view(np.uint64).ravel(), dtype=np.uint64)
-
+def _ngram_counts(chunks: DataFrame, order: int) -> DataFrame:
+    """How often each chunk has each of its n-grams: ``chunk, ngram, n``."""
 
-def _small(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype(np.uint64).tobytes(), "zstd", asbytes=True)
-
-
-def _large(counts: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(counts, n * 8, "zstd", asbytes=True), dtype=np.uint64)
-
-
-def _lists(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                values, counts = _distinct(_ngrams(texts.as_py(), order)[1])
-                bounds = _bounds(values, ranges)
-                for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    if b > a:
-                        gaps, width = _squeeze(values[a:b])
-                        row = {"chunk": chunk, "part": part, "gaps": gaps, "width": width, "counts": _small(counts[a:b])}
-                        kinds = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
-                        yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], list(row))
+                for found in _ngrams(texts.as_py(), order)[1]:
+                    values, counts = np.unique(found[found != 0], return_counts=True)
+                    columns = [np.full(len(values), chunk), values.view(np.int64), counts]
+                    rows = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["chunk", "ngram", "n"])
+                    yield from (rows.slice(at, BATCH_ROWS) for at in range(0, len(values), BATCH_ROWS))
 
-    return chunks.select("chunk", "texts").mapInArrow(send, LISTS)
+    return chunks.select("chunk", "texts").mapInArrow(count, "chunk long, ngram long, n long")
 
 
-def _totals(lists: DataFrame) -> DataFrame:
-    """Answer every list with the counts of its n-grams in all chunks: ``to_chunk, part, totals``."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in sorted_groups(batches, 1, 1 << 62):
-            values = [_expand(g.as_py(), w.as_py()) for g, w in zip(piece["gaps"], piece["width"], strict=True)]
-            sizes = np.array([len(v) for v in values])
-            counts = np.concatenate([_large(c.as_py(), n) for c, n in zip(piece["counts"], sizes.tolist(), strict=True)])
-            _, where = np.unique(np.concatenate(values), return_inverse=True)
-            totals = np.bincount(where, weights=counts)[where]
-            ends = np.cumsum(sizes)
-            for chunk, part, a, b in zip(piece["chunk"].to_pylist(), piece["part"].to_pylist(), ends - sizes, ends, strict=True):
-                made = [pa.array([chunk], pa.int64()), pa.array([part], pa.int32()), pa.array([_small(totals[a:b])], pa.binary())]
-                yield pa.RecordBatch.from_arrays(made, ["to_chunk", "part", "totals"])
-
-    lists = lists.select("part", "chunk", "gaps", "width", "counts")
-    return lists.repartition("part").sortWithinPartitions("part").mapInArrow(add, "to_chunk long, part int, totals binary")
+def _shared_totals(counts: DataFrame) -> DataFrame:
+    """The count in all chunks of every n-gram that several have, for each of these: ``chunk, ngram, total``."""
+    total = F.sum("n").over(Window.partitionBy("ngram"))
+    return counts.withColumn("total", total).where("total > n").select("chunk", "ngram", "total")
 
 
 def _score(doc: np.ndarray, found: list[np.ndarray], others: list[np.ndarray], all_words: int, backoff: float) -> np.ndarray:
@@ -173,30 +126,25 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     words, a sum of 0 and a null mean.  Copies of a document count as other documents.
     """
     chunks = checkpointed(_packed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))))
-    size = chunks.agg(F.count("*").alias("chunks"), F.sum("words").alias("words")).first()
-    ranges, all_words = 1 + size["chunks"] // CHUNKS_PER_RANGE, size["words"] or 0
-    answers = _totals(_lists(chunks, order, ranges)).groupBy("to_chunk").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answers"))
-    rows = chunks.join(answers, F.col("chunk") == F.col("to_chunk"), "left").select("doc_ids", "texts", "answers")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts, answers in zip(*batch.columns, strict=True):
-                ids = ids.as_py()
-                doc, found = _ngrams(texts.as_py(), order)
-                values, where = np.unique(np.concatenate(found), return_inverse=True)
-                bounds = np.diff(_bounds(values, ranges))
-                parts = [_large(a["totals"], int(bounds[a["part"]])) for a in answers.as_py() or []]
-                totals = np.concatenate([*parts, np.zeros(0, dtype=np.uint64)]).astype(np.int64)
-                # Leave out what the document itself has.
-                _, same, own = np.unique(where * len(ids) + np.tile(doc, order), return_inverse=True, return_counts=True)
-                others = np.split(totals[where] - own[same], order)
-                words = np.bincount(doc, minlength=len(ids))
-                sums = np.bincount(doc, weights=_score(doc, found, others, all_words, backoff), minlength=len(ids))
-                means = np.where(words > 0, sums / np.maximum(words, 1), np.nan)
-                made = [pa.array(ids, pa.int64()), pa.array(words), pa.array(sums), pa.array(means, from_pandas=True)]
-                yield pa.RecordBatch.from_arrays(made, ["doc_id", "n_words", "log_score", "word_score"])
-
-    return rows.mapInArrow(score, "doc_id long, n_words long, log_score double, word_score double")
+    all_words = chunks.agg(F.sum("words")).first()[0] or 0
+    totals = _shared_totals(_ngram_counts(chunks, order))
+
+    def score(packed: pa.Table, shared: pa.Table) -> pa.Table:
+        ids = packed["doc_ids"][0].as_py()
+        doc, found = _ngrams(packed["texts"][0].as_py(), order)
+        values, where, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        counts[np.searchsorted(values, shared["ngram"].to_numpy().view(np.uint64))] = shared["total"].to_numpy()
+        # Leave out what the document itself has.
+        _, same, own = np.unique(where * len(ids) + np.tile(doc, order), return_inverse=True, return_counts=True)
+        others = np.split(counts[where] - own[same], order)
+        words = np.bincount(doc, minlength=len(ids))
+        sums = np.bincount(doc, weights=_score(doc, found, others, all_words, backoff), minlength=len(ids))
+        means = np.where(words > 0, sums / np.maximum(words, 1), np.nan)
+        made = [pa.array(ids, pa.int64()), pa.array(words, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64(), from_pandas=True)]
+        return pa.Table.from_arrays(made, ["doc_id", "n_words", "log_score", "word_score"])
+
+    packed = chunks.select("chunk", "doc_ids", "texts").groupBy("chunk")
+    return packed.cogroup(totals.groupBy("chunk")).applyInArrow(score, "doc_id long, n_words long, log_score double, word_score double")
 
 
 def backoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
