@@ -18,14 +18,14 @@ from recordflow.llm.common import checkpointed, read_corpus
 # Surrogates are looked up by a broadcast up to this size, and by a shuffle beyond it.
 BROADCAST_BYTES = 32_000_000
 
+TITLE = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Se\x{F1}or|Se\x{F1}ora|\x{433}-\x{43D}|\x{433}-\x{436}\x{430})\.? "
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Se\x{F1}or|Se\x{F1}ora|\x{433}-\x{43D}|\x{433}-\x{436}\x{430})\.? "
-    r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "name": rf"\b{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -66,6 +66,18 @@ def identity_of(kind: F.Column, mention: F.Column) -> F.Column:
     )
 
 
+def given_name(mention: F.Column) -> F.Column:
+    """The given name in a mention of a person; empty if there is none."""
+    return F.regexp_extract(mention, f"^(?:{TITLE})?([^ ]+) [^ ]+$", 1)
+
+
+def persons_in(mentions: DataFrame) -> DataFrame:
+    """``kind, identity`` of everyone mentioned by family and given name; the kind is the gender of the titles."""
+    female = F.max(F.col("mention").rlike(FEMALE_TITLES))
+    persons = mentions.where("person is not null").groupBy(F.col("person").alias("identity"))
+    return persons.agg(F.when(female, "female").otherwise("male").alias("kind")).select("kind", "identity")
+
+
 def _digest(key: str, *parts: F.Column) -> F.Column:
     """64 hexadecimal digits that depend on the key and all parts."""
     return F.sha2(F.concat_ws("\x1f", F.lit(key), *parts, F.lit(key)).cast("binary"), 256)
@@ -83,6 +95,13 @@ def _pick(words: list[str], number: F.Column) -> F.Column:
     return F.element_at(F.array(*map(F.lit, words)), (number + 1).cast("int"))
 
 
+def _syllables(script: str, digest: F.Column, count: F.Column) -> F.Column:
+    """So many syllables in a row, as the digest has it."""
+    words = SYLLABLES[script]
+    picked = F.transform(F.sequence(F.lit(0), count), lambda i: F.when(i > 0, _pick(words, F.pmod(F.xxhash64(digest, i), F.lit(len(words))))).otherwise(""))
+    return F.array_join(picked, "")
+
+
 def _luhn(digits: F.Column) -> F.Column:
     """15 digits with their check digit, as on payment cards."""
     values = [F.substring(digits, i, 1).cast("int") * (2 if i % 2 else 1) for i in range(1, 16)]
@@ -91,28 +110,36 @@ def _luhn(digits: F.Column) -> F.Column:
 
 
 def surrogate_identity(kind: F.Column, identity: F.Column, attempt: F.Column, key: str) -> F.Column:
-    """The identity that takes an entity's place; another one for each attempt."""
+    """The identity that takes an entity's place; another one for each attempt.
+
+    Names get a syllable more with each attempt, so that there are enough for any number of
+    persons.  A person's given name is drawn within the family: both make up the identity.
+    """
     digest = _digest(key, kind, identity, attempt.cast("string"))
     digits = F.translate(digest, "abcdef", "274958")
     letters = F.translate(digest, "0123456789", "ghijklmnop")
     octets = F.concat_ws(".", *[(_number(digest, i, 254) + 1).cast("string") for i in range(4)])
     local = F.length(F.substring_index(identity, "@", 1))
     address = F.concat(F.substring(letters, F.lit(1), F.greatest(local, F.lit(8))), F.lit("@"), F.substring(letters, 50, 8), F.lit(".example"))
-    family = {
-        script: F.initcap(F.concat(*[_pick(words, _number(digest, i, len(words))) for i in range(4)]))
-        for script, words in SYLLABLES.items()
-    }
+    cyrillic = _script(identity) == "cyrillic"
+    more = attempt + F.when(kind == "name", 4).otherwise(0)
+    syllables = F.when(cyrillic, _syllables("cyrillic", digest, more)).otherwise(_syllables("latin", digest, more))
+    given = F.lit("")
+    for (script, gender), names in GIVEN.items():
+        fits = (cyrillic == F.lit(script == "cyrillic")) & (kind == gender)
+        given = F.when(fits, _pick(names, _number(digest, 0, len(names)))).otherwise(given)
     return (
         F.when(kind == "email", address)
         .when(kind == "ip", octets)
         .when(kind == "card", _luhn(F.concat(F.substring(identity, 1, 1), digits)))
-        .when(kind == "name", F.lower(F.when(_script(identity) == "cyrillic", family["cyrillic"]).otherwise(family["latin"])))
+        .when(kind == "name", syllables)
+        .when(kind.isin("female", "male"), F.lower(F.concat(F.substring_index(identity, " ", 1), F.lit(" "), given, syllables)))
         .otherwise(F.substring(digits, F.lit(1), F.length(identity)))
     )
 
 
-def _in_format(kind: F.Column, mention: F.Column, identity: F.Column, key: str) -> F.Column:
-    """A surrogate identity written like the mention that it replaces."""
+def _in_format(kind: F.Column, mention: F.Column, identity: F.Column, person: F.Column) -> F.Column:
+    """A surrogate identity, and that of the person if a given name is there, written like the mention that they replace."""
     kept = F.length(F.regexp_replace(mention, r"\D", "")) - F.length(identity)  # the country code
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("digits"))
 
@@ -121,16 +148,11 @@ def _in_format(kind: F.Column, mention: F.Column, identity: F.Column, key: str)
         new = F.when(digit & (done["digits"] >= kept), F.substring(identity, done["digits"] - kept + 1, F.lit(1))).otherwise(c)
         return F.struct(F.concat(done["text"], new).alias("text"), (done["digits"] + digit.cast("int")).alias("digits"))
 
-    title = F.regexp_extract(mention, r"^([^ ]+ )", 1)
-    given = F.regexp_extract(mention, r"^[^ ]+ ([^ ]+) [^ ]+$", 1)
-    digest = _digest(key, F.lit("given"), F.lower(given))
-    new_given = F.lit("")
-    for (script, gender), names in GIVEN.items():
-        fits = (_script(mention) == script) & (mention.rlike(FEMALE_TITLES) == F.lit(gender == "female"))
-        new_given = F.when(fits, F.concat(_pick(names, _number(digest, 0, len(names))), F.lit(" "))).otherwise(new_given)
+    title = F.regexp_extract(mention, f"^({TITLE})", 1)
+    given = F.coalesce(F.concat(F.substring_index(person, " ", -1), F.lit(" ")), F.lit(""))
     return (
         F.when(kind.isin("email", "ip"), identity)
-        .when(kind == "name", F.concat(title, F.when(given != "", new_given).otherwise(""), F.initcap(identity)))
+        .when(kind == "name", F.concat(title, F.initcap(F.concat(given, identity))))
         .otherwise(F.aggregate(F.split(mention, ""), start, fill, lambda done: done["text"]))
     )
 
@@ -165,10 +187,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = checkpointed(found.dropDuplicates(["text_key"]))
     mentions = found.select(F.explode("mentions").alias("mention")).distinct()
     mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
-    mentions = checkpointed(mentions.withColumn("identity", identity_of(F.col("kind"), F.col("mention"))))
-    surrogates = assign_surrogates(mentions, key)
-    written = mentions.join(surrogates, ["kind", "identity"]).select(
-        "mention", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate"), key).alias("written")
+    mentions = mentions.withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
+    given = F.when(F.col("kind") == "name", F.lower(given_name(F.col("mention"))))
+    mentions = checkpointed(mentions.withColumn("person", F.when(given != "", F.concat_ws(" ", "identity", given))))
+    surrogates = assign_surrogates(mentions.select("kind", "identity").unionByName(persons_in(mentions)), key)
+    persons = surrogates.where("kind in ('female', 'male')").select(F.col("identity").alias("person"), F.col("surrogate").alias("new_person"))
+    written = mentions.join(surrogates, ["kind", "identity"]).join(persons, "person", "left").select(
+        "mention", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate"), F.col("new_person")).alias("written")
     )
     return _rewrite(rows, found, written)
 

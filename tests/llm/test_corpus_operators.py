@@ -137,6 +137,22 @@ def test_surrogates_that_collide_are_drawn_again(spark, monkeypatch):
     assert len(rows) == len(drawn) == 40 and drawn.isdisjoint({r.identity for r in rows})
 
 
+def test_persons_of_one_family_name_stay_apart(spark):
+    # The persons are made up for the test.
+    given = [f"{a}{b}" for a in ("Al", "Be", "Co", "Du", "Em") for b in ("ba", "do", "fi", "ko", "lu", "ma")]
+    docs = spark.createDataFrame([(k, f"Mr. {name} Smith") for k, name in enumerate(given)] + [(99, "Mr. Smith")], DOCS)
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(set(new.values())) == len(given) + 1
+    assert {text.split()[-1] for text in new.values()} == {new[99].split()[-1]}
+
+
+def test_there_are_names_for_any_number_of_families(spark, monkeypatch):
+    # With two different syllables there are 16 names of four.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "do"])
+    entities = spark.createDataFrame([("name", f"family{k}") for k in range(20)], "kind string, identity string")
+    assert len({r.surrogate for r in surrogates.assign_surrogates(entities, "key").collect()}) == 20
+
+
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, needs string"
 
 
