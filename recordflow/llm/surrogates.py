@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates.
 
 E-mail addresses, IP addresses, payment cards, social security numbers, phone numbers and
-titled names are found by patterns.  Every different entity of the corpus gets one
+titled names are found by patterns, and further mentions of a titled name in the same text
+by the name itself.  Every different entity of the corpus gets one
 surrogate of the same kind and format, derived from a secret key, so that repeated
 mentions stay recognisable as the same while the original cannot be read off.  Surrogates
 that two entities would share, or that are someone's real data, are drawn again.  All
@@ -19,12 +20,23 @@ from recordflow.llm.common import checkpointed, read_corpus
 BROADCAST_BYTES = 32_000_000
 
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Se\x{F1}or|Se\x{F1}ora|\x{433}-\x{43D}|\x{433}-\x{436}\x{430})\.? "
+IPV6_PART = "[0-9A-Fa-f]{1,4}"
+PHONES = (
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+[2-9](?:[ ./()-]{0,2}\d){7,14}",
+    r"(?<!\d[.,])0\d(?:[ .-]?\d{2}){4}",
+    r"(?<!\d[.,])0[1-9]\d{1,3}[ /-]?\d{5,8}",
+    r"(?<!\d[.,])[2-9]\d{2}[2-9]\d{6}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}",
+)
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
+    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{IPV6_PART}:){{7}}{IPV6_PART}|(?:{IPV6_PART}(?::{IPV6_PART}){{0,6}})?::(?:{IPV6_PART}(?::{IPV6_PART}){{0,6}})?)(?![\w:])",
+    "card": r"(?<!\d)(?:(?:\d{4}[ -]?){3}\d{4}(?:[ -]?\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|(?<!\d[.,])\d{13,19})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\d)",
     "name": rf"\b{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -43,24 +55,52 @@ SYLLABLES = {
 }
 
 
-def entities_in(text: F.Column) -> F.Column:
+def entities_in(text: F.Column, pattern: F.Column) -> F.Column:
     """All personal data of a text as written, in order."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(ANY), 0), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(text, pattern, 0), F.array().cast("array<string>"))
+
+
+def with_known_names(mentions: F.Column) -> F.Column:
+    """A pattern for all personal data and the persons among the mentions without their titles; null if there are none."""
+    titled = F.filter(mentions, lambda x: x.rlike(f"^{TITLE}"))
+    names = F.transform(titled, lambda x: F.regexp_replace(x, f"^{TITLE}", ""))
+    families = F.transform(names, lambda x: F.substring_index(x, " ", -1))
+    either = F.concat_ws("|", F.array_distinct(F.concat(F.filter(names, lambda x: x.contains(" ")), families)))
+    return F.when(F.size(titled) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])")))
 
 
 def kind_of(mention: F.Column) -> F.Column:
-    kind = F.lit("name")
-    for name in ("phone", "ssn", "card", "ip", "email"):
-        kind = F.when(mention.rlike(f"^(?:{PATTERNS[name]})$"), F.lit(name)).otherwise(kind)
+    """The kind of personal data; null for a number that only looks like a payment card.
+
+    Cards of 16 digits count with any check digit, as mistyped ones do harm too.
+    """
+    digits = F.regexp_replace(mention, r"\D", "")
+    kind = F.when(mention.rlike(r"\p{L}"), F.lit("name"))
+    for name in ("phone", "ssn", "card", "ipv6", "ip", "email"):
+        fits = mention.rlike(f"^(?:{PATTERNS[name]})$")
+        fits = fits & ((F.length(digits) == 16) | (_luhn_sum(digits) % 10 == 0)) if name == "card" else fits
+        kind = F.when(fits, F.lit(name)).otherwise(kind)
     return kind
 
 
+def _ipv6_in_full(address: F.Column) -> F.Column:
+    """All eight groups with four digits each."""
+    halves = F.split(F.lower(address), "::")
+    head, tail = (F.filter(F.split(F.coalesce(F.get(halves, i), F.lit("")), ":"), lambda x: x != "") for i in (0, 1))
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(head) - F.size(tail))
+    return F.array_join(F.transform(F.concat(head, zeros, tail), lambda x: F.lpad(x, 4, "0")), ":")
+
+
 def identity_of(kind: F.Column, mention: F.Column) -> F.Column:
-    """What all mentions of an entity have in common: lower case for addresses, the digits of numbers, the family name."""
+    """What all mentions of an entity have in common: addresses in full and lower case, the digits of numbers, the family name.
+
+    Phone numbers count without country code and leading zero.
+    """
     digits = F.regexp_replace(mention, r"\D", "")
     return (
         F.when(kind.isin("email", "ip"), F.lower(mention))
-        .when(kind == "phone", F.right(digits, F.lit(10)))
+        .when(kind == "ipv6", _ipv6_in_full(mention))
+        .when(kind == "phone", F.regexp_replace(F.when(mention.startswith("+"), F.regexp_replace(digits, COUNTRY_CODE, "")).otherwise(digits), "^0", ""))
         .when(kind == "name", F.lower(F.regexp_extract(mention, r"([^ ]+)$", 1)))
         .otherwise(digits)
     )
@@ -102,11 +142,19 @@ def _syllables(script: str, digest: F.Column, count: F.Column) -> F.Column:
     return F.array_join(picked, "")
 
 
-def _luhn(digits: F.Column) -> F.Column:
-    """15 digits with their check digit, as on payment cards."""
-    values = [F.substring(digits, i, 1).cast("int") * (2 if i % 2 else 1) for i in range(1, 16)]
-    total = sum((value - F.when(value > 9, 9).otherwise(0) for value in values), F.lit(0))
-    return F.concat(F.substring(digits, 1, 15), F.pmod(10 - total % 10, F.lit(10)).cast("string"))
+def _luhn_sum(digits: F.Column) -> F.Column:
+    """The sum that payment cards have as a multiple of ten: every second digit from the right counts twice."""
+    size = F.length(digits)
+
+    def add(total: F.Column, i: F.Column) -> F.Column:
+        value = F.substring(digits, size - i, F.lit(1)).cast("int") * (i % 2 + 1)
+        return total + value - F.when(value > 9, 9).otherwise(0)
+
+    return F.when(size > 0, F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add))
+
+
+def _with_check_digit(digits: F.Column) -> F.Column:
+    return F.concat(digits, F.pmod(10 - _luhn_sum(F.concat(digits, F.lit("0"))) % 10, F.lit(10)).cast("string"))
 
 
 def surrogate_identity(kind: F.Column, identity: F.Column, attempt: F.Column, key: str) -> F.Column:
@@ -131,7 +179,8 @@ def surrogate_identity(kind: F.Column, identity: F.Column, attempt: F.Column, ke
     return (
         F.when(kind == "email", address)
         .when(kind == "ip", octets)
-        .when(kind == "card", _luhn(F.concat(F.substring(identity, 1, 1), digits)))
+        .when(kind == "ipv6", F.regexp_replace(F.substring(digest, 1, 32), "(.{4})(?!$)", "$1:"))
+        .when(kind == "card", _with_check_digit(F.concat(F.substring(identity, 1, 1), F.substring(digits, F.lit(1), F.length(identity) - 2))))
         .when(kind == "name", syllables)
         .when(kind.isin("female", "male"), F.lower(F.concat(F.substring_index(identity, " ", 1), F.lit(" "), given, syllables)))
         .otherwise(F.substring(digits, F.lit(1), F.length(identity)))
@@ -151,7 +200,7 @@ def _in_format(kind: F.Column, mention: F.Column, identity: F.Column, person: F.
     title = F.regexp_extract(mention, f"^({TITLE})", 1)
     given = F.coalesce(F.concat(F.substring_index(person, " ", -1), F.lit(" ")), F.lit(""))
     return (
-        F.when(kind.isin("email", "ip"), identity)
+        F.when(kind.isin("email", "ip", "ipv6"), identity)
         .when(kind == "name", F.concat(title, F.initcap(F.concat(given, identity))))
         .otherwise(F.aggregate(F.split(mention, ""), start, fill, lambda done: done["text"]))
     )
@@ -183,19 +232,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as they are, with 0 replaced.  Repeated rows stay repeated; more columns are ignored.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    found = rows.select(text_key(), entities_in(F.col("text")).alias("mentions")).where(F.size("mentions") > 0)
-    found = checkpointed(found.dropDuplicates(["text_key"]))
+    found = rows.select(text_key(), "text", entities_in(F.col("text"), F.lit(ANY)).alias("mentions")).where(F.size("mentions") > 0)
+    found = found.withColumn("pattern", with_known_names(F.col("mentions")))
+    mentions = F.when(F.col("pattern").isNull(), F.col("mentions")).otherwise(entities_in(F.col("text"), F.col("pattern")))
+    found = checkpointed(found.select("text_key", "pattern", mentions.alias("mentions")).dropDuplicates(["text_key"]))
     mentions = found.select(F.explode("mentions").alias("mention")).distinct()
     mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
     mentions = mentions.withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
     given = F.when(F.col("kind") == "name", F.lower(given_name(F.col("mention"))))
     mentions = checkpointed(mentions.withColumn("person", F.when(given != "", F.concat_ws(" ", "identity", given))))
-    surrogates = assign_surrogates(mentions.select("kind", "identity").unionByName(persons_in(mentions)), key)
+    surrogates = assign_surrogates(mentions.where("kind is not null").select("kind", "identity").unionByName(persons_in(mentions)), key)
     persons = surrogates.where("kind in ('female', 'male')").select(F.col("identity").alias("person"), F.col("surrogate").alias("new_person"))
     written = mentions.join(surrogates, ["kind", "identity"]).join(persons, "person", "left").select(
         "mention", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate"), F.col("new_person")).alias("written")
     )
-    return _rewrite(rows, found, written)
+    kept = mentions.where("kind is null").select("mention", F.col("mention").alias("written"), F.lit(0).alias("new"))
+    return _rewrite(rows, found, written.withColumn("new", F.lit(1)).unionByName(kept))
 
 
 def text_key() -> F.Column:
@@ -205,20 +257,20 @@ def text_key() -> F.Column:
 def _rewrite(rows: DataFrame, found: DataFrame, written: DataFrame) -> DataFrame:
     """Put the written surrogates in the place of their mentions; ``found`` has the mentions of each different text."""
     lists = checkpointed(
-        found.select("text_key", F.posexplode("mentions").alias("place", "mention"))
+        found.select("text_key", "pattern", F.posexplode("mentions").alias("place", "mention"))
         .join(written, "mention")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("places"))
-        .select("text_key", F.col("places.written").alias("written"))
+        .groupBy("text_key", "pattern")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("places"), F.sum("new").alias("n_new"))
+        .select("text_key", "pattern", F.col("places.written").alias("written"), "n_new")
     )
-    size = lists.agg(F.sum(F.length(F.concat_ws(" ", "written")) + 64)).first()[0] or 0
+    size = lists.agg(F.sum(F.length(F.concat_ws(" ", "pattern", "written")) + 64)).first()[0] or 0
     lists = F.broadcast(lists) if size <= BROADCAST_BYTES else lists
-    pieces = F.split("text", ANY, -1)
+    pieces = F.when(F.col("pattern").isNull(), F.split("text", ANY, -1)).otherwise(F.split("text", F.col("pattern"), -1))
     filled = F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.get("written", i), F.lit(""))))
     return rows.select("*", text_key()).join(lists, "text_key", "left").select(
         "doc_id",
         F.when(F.col("written").isNull(), F.col("text")).otherwise(F.array_join(filled, "")).alias("text"),
-        F.coalesce(F.size("written"), F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce("n_new", F.lit(0)).cast("long").alias("n_replaced"),
     )
 
 

@@ -137,6 +137,26 @@ def test_surrogates_that_collide_are_drawn_again(spark, monkeypatch):
     assert len(rows) == len(drawn) == 40 and drawn.isdisjoint({r.identity for r in rows})
 
 
+def test_personal_data_in_many_forms(spark):
+    # The numbers, addresses and persons are made up for the test.
+    forms = ["+14155550123", "4155550123", "+33 1 23 45 67 89", "01 23 45 67 89", "+49 30 12345678", "030 12345678", "(415) 555-0123"]
+    forms += ["378282246310005", "3782 822463 10005", "4222222222222", "6304000000000000000", "4111-1111-1111-1111", "123-45-6789"]
+    forms += ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "fe80::1", "10.1.2.3"]
+    harmless = ["1234567890123", "0.4155550123", "1700000000", "12:30:45", "std::move", "2024-05-06", "Smithson Carpenter"]
+    rows = [(k, f"see {x} now") for k, x in enumerate(forms + harmless)]
+    rows += [(100, "Mrs. Ann Carpenter came. Ann Carpenter sat; Carpenter's dog and Carpenters too, 1234567890123.")]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, DOCS), "key").collect()}
+    new = {x: found[k].text[4:-4] for k, x in enumerate(forms + harmless)}
+    assert [x for x in forms if new[x] == x or found[forms.index(x)].n_replaced != 1] == []
+    assert [x for x in harmless if new[x] != x] == []
+    assert new["+14155550123"] == "+1" + new["4155550123"]
+    assert new["+33 1 23 45 67 89"].replace(" ", "")[3:] == new["01 23 45 67 89"].replace(" ", "")[1:]
+    assert new[forms[13]] == new[forms[14]]
+    given, family = found[100].text.split()[1:3]
+    assert found[100].text == f"Mrs. {given} {family} came. {given} {family} sat; {family}'s dog and Carpenters too, 1234567890123."
+    assert found[100].n_replaced == 3
+
+
 def test_persons_of_one_family_name_stay_apart(spark):
     # The persons are made up for the test.
     given = [f"{a}{b}" for a in ("Al", "Be", "Co", "Du", "Em") for b in ("ba", "do", "fi", "ko", "lu", "ma")]
