@@ -5,7 +5,8 @@ whose nodes know how much the pages differ there: in presentation (which element
 inside) and in content (which text).  A node whose presentation and content are nearly
 the same on all pages carries no information and is cut from every page, with all below
 it.  Elements that HTML or their own names mark as menus, adverts, notices, forms or
-comments are cut as well, and where a page marks its article, only that is kept.
+comments are cut as well.  Where a page marks its article, text outside it is kept only
+from nodes that clearly differ from page to page.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from recordflow.llm.common import checkpointed, read_corpus
 LEAST_PAGES = 5
 # Nodes under this importance (0: the same everywhere, 1: different on every page) are cut.
 LEAST_IMPORTANCE = 0.2
-# The cut nodes of all hosts are sent to every task up to this size, and joined by a shuffle beyond it.
+# Nodes outside a page's article are kept from this importance on.
+OUTSIDE_IMPORTANCE = 0.4
+# The judged nodes of all hosts are sent to every task up to this size, and joined by a shuffle beyond it.
 BROADCAST_BYTES = 32_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -139,8 +142,9 @@ def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]
         _, path, landmark, aside = stack[-1]
         names, role, label = _names(attributes) if attributes else ("", "", False)
         if not aside:
-            landmark = 2 if "article" in (tag, role) else max(landmark, 1) if "main" in (tag, role) else landmark
-            aside = label and tag not in NEVER_ASIDE or tag in ASIDE or tag == "header" and landmark < 2
+            article = "article" in (tag, role)
+            landmark = 2 if article else max(landmark, 1) if "main" in (tag, role) else landmark
+            aside = label and not article and tag not in NEVER_ASIDE or tag in ASIDE or tag == "header" and landmark < 2
             highest = highest if aside else max(highest, landmark)
         if aside or tag in BLOCKS or tag in ("html", "body"):
             stack.append((tag, (*path, tag + names), landmark, aside))
@@ -181,10 +185,10 @@ def page_nodes(html: str) -> Iterator[tuple[str, int, int]]:
         yield " ".join(path), style, content
 
 
-def main_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
-    """The blocks of a page's article (or main part, or whole body) outside the cut nodes, one to a line."""
+def main_text(html: str | None, cut: frozenset[str] = frozenset(), keep: frozenset[str] = frozenset()) -> str:
+    """The blocks of a page outside the cut nodes, one to a line: those of its article (or main part, or whole body) and of nodes to keep."""
     highest, blocks = read_blocks(html or "")
-    kept = [(path, text) for path, landmark, text in blocks if landmark == highest]
+    kept = [(path, text) for path, landmark, text in blocks if landmark == highest or " ".join(path) in keep]
     if cut:
         kept = [(p, t) for p, t in kept if not any(" ".join(p[:depth]) in cut for depth in range(1, len(p) + 1))]
     return "\n".join(text for _, text in kept)
@@ -228,13 +232,18 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return sides.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.avg("e").alias("importance"))
 
 
-def cut_nodes(
-    tree: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE
+def judged_nodes(
+    tree: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE, outside_importance: float = OUTSIDE_IMPORTANCE
 ) -> DataFrame:
-    """Per host, the paths of nodes to cut: ``host, cut``.  Articles and main parts themselves always stay."""
-    low = tree.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    low = low.where(~F.regexp_extract("path", r"([^ .]*)[^ ]*$", 1).isin("html", "body", "main", "article"))
-    return low.groupBy("host").agg(F.collect_list("path").alias("cut"))
+    """Per host, the paths of nodes to cut, and of those to keep though they are in no article: ``host, cut, keep``.
+
+    Articles and main parts themselves are never cut.
+    """
+    whole = F.regexp_extract("path", r"([^ .]*)[^ ]*$", 1).isin("html", "body", "main", "article")
+    cut = (F.col("importance") < least_importance) & ~whole
+    keep = (F.col("importance") >= outside_importance) & ~whole & ~F.col("path").rlike(r"(^| )article([. ]|$)")
+    judged = tree.where((F.col("pages") >= least_pages) & (cut | keep))
+    return judged.groupBy("host").agg(F.collect_list(F.when(cut, F.col("path"))).alias("cut"), F.collect_list(F.when(keep, F.col("path"))).alias("keep"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -245,8 +254,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page order.  The text is empty for a null or empty page and one without an article's
     text; pages without a host share one tree.
     """
-    cuts = checkpointed(cut_nodes(style_tree(pages)))
-    size = cuts.agg(F.sum(F.length(F.concat_ws(" ", "cut")) + F.length("host"))).first()[0] or 0
+    cuts = checkpointed(judged_nodes(style_tree(pages)))
+    size = cuts.agg(F.sum(F.length(F.concat_ws(" ", "cut", "keep")) + F.length("host"))).first()[0] or 0
     cuts = cuts.withColumnRenamed("host", "cut_host")
     cuts = F.broadcast(cuts) if size <= BROADCAST_BYTES else cuts
     rows = pages.select("page_id", "url", "html").join(cuts, host_of(F.col("url")) == F.col("cut_host"), "left")
@@ -254,10 +263,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py(), frozenset(cut.as_py() or ())) for html, cut in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [
+                main_text(html.as_py(), frozenset(cut.as_py() or ()), frozenset(keep.as_py() or ()))
+                for html, cut, keep in zip(*batch.columns[2:], strict=True)
+            ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return rows.select("page_id", F.col("url").cast("string").alias("url"), "html", "cut").mapInArrow(
+    return rows.select("page_id", F.col("url").cast("string").alias("url"), "html", "cut", "keep").mapInArrow(
         scan, f"page_id {kind}, url string, text string"
     )
 
