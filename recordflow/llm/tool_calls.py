@@ -1,6 +1,7 @@
 """Linking tool calls to their results for chat training data.
 
-Calls and results meet by conversation and identifier.  A call may need the result of an
+Calls and results meet by conversation and identifier, and by their turns where an
+identifier comes several times.  A call may need the result of an
 earlier one; every call gets a step that is higher than that of the call it needs, so
 that sorting by step puts each conversation in a possible order.  Arguments are checked
 against the tool's schema, and every linked call is written as canonical JSON: no white
@@ -9,7 +10,7 @@ space, keys in order at every level.  All work is in DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import checkpointed
@@ -84,6 +85,61 @@ def argument_problem(arguments: F.Column, fields: F.Column, required: F.Column)
     )
 
 
+def _paired(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every different call and result, each result beside its call: ``conv_id, call_id, occurrence, call, result, n_calls, n_results``.
+
+    Calls of an id that follow each other without a result between them form a group with
+    the results up to the next call.  Within it they pair up in order; where calls outnumber
+    the results, the first ones have none.
+    """
+    key = ["conv_id", "call_id"]
+    call, result = F.struct("turn", "name", "arguments", "needs"), F.struct("turn", "content")
+    events = calls.select(*key, "turn", F.lit(0).alias("side"), call.alias("call")).unionByName(
+        results.select(*key, "turn", F.lit(1).alias("side"), result.alias("result")), allowMissingColumns=True
+    )
+    has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    is_call = F.col("side") == 0
+    alone = events.where(~has_key).select(
+        *key, F.lit(1).alias("occurrence"), "call", "result", is_call.cast("long").alias("n_calls"), (~is_call).cast("long").alias("n_results")
+    )
+    events = events.where(has_key).groupBy(*key, "turn", "side", "call", "result").agg(F.count("*").alias("copies"))
+    of_id = Window.partitionBy(*key)
+    in_order = of_id.orderBy("turn", "side", "call", "result")
+    events = events.withColumns(
+        {
+            "n_calls": F.sum(F.when(is_call, F.col("copies")).otherwise(0)).over(of_id),
+            "n_results": F.sum(F.when(is_call, 0).otherwise(F.col("copies"))).over(of_id),
+            "starts": (is_call & (F.lag("side").over(in_order) == 1)).cast("int"),
+        }
+    )
+    events = events.withColumn("group", F.sum(F.coalesce("starts", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    of_group = Window.partitionBy(*key, "group")
+    surplus = F.sum(F.when(is_call, 1).otherwise(-1)).over(of_group)
+    place = F.row_number().over(Window.partitionBy(*key, "group", "side").orderBy("turn", "call", "result"))
+    events = events.withColumn("surplus", surplus).withColumn("place", place + F.when(is_call, 0).otherwise(F.greatest("surplus", F.lit(0))))
+    pairs = events.groupBy(*key, "group", "place", "n_calls", "n_results").agg(F.max("call").alias("call"), F.max("result").alias("result"))
+    occurrence = F.row_number().over(of_id.orderBy("group", "place"))
+    return pairs.select(*key, occurrence.alias("occurrence"), "call", "result", "n_calls", "n_results").unionByName(alone)
+
+
+def _needed_calls(calls: DataFrame) -> DataFrame:
+    """``conv_id, call_id, needs`` where both ids tell repeated calls apart, from ``conv_id, call_id, occurrence, call``.
+
+    A call needs the last one of that id up to its turn, or the first one if all come later.
+    """
+    node = F.concat_ws(":", "occurrence", "call_id")
+    needs = F.col("call.needs")
+    made = calls.select("conv_id", F.col("call_id").alias("id"), "call.turn", F.lit(1).alias("side"), node.alias("node"), "occurrence")
+    asked = calls.where(needs.isNotNull()).select(
+        "conv_id", needs.alias("id"), "call.turn", F.when(needs == F.col("call_id"), 0).otherwise(2).alias("side"), node.alias("by")
+    )
+    in_order = Window.partitionBy("conv_id", "id").orderBy("turn", "side", "occurrence")
+    before = F.last("node", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("node", ignorenulls=True).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    found = made.unionByName(asked, allowMissingColumns=True).withColumn("needs", F.coalesce(before, after)).where("by is not null")
+    return calls.select("conv_id", node.alias("call_id")).join(found.select("conv_id", F.col("by").alias("call_id"), "needs"), ["conv_id", "call_id"], "left")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per tool call, with its result, its step and its canonical JSON.
 
@@ -92,19 +148,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     content`` of the results, and ``name, fields`` (map of field to JSON schema type) and
     ``required`` (array) of the tools; more columns are ignored.
 
-    Returns ``conv_id, call_id, step, turn, name, status, problem, n_calls, n_results,
-    message``.  ``status`` is ``linked``, ``no_result``, ``no_call`` (a result alone) or
-    ``circular``; ``problem`` says how the arguments miss the schema.  Where an id comes
-    several times, the first turn counts (ties: the smallest text) and the counts tell.
-    Rows without conversation or call id cannot be linked: each distinct one gives a row of
-    its own.  ``message`` is null for a result alone.
+    Returns ``conv_id, call_id, occurrence, step, turn, name, status, problem, n_calls,
+    n_results, message``.  ``status`` is ``linked``, ``no_result``, ``no_call`` (a result
+    alone) or ``circular``; ``problem`` says how the arguments miss the schema.  Where an id
+    comes several times, every different call has a row, numbered by ``occurrence``, and so
+    has every result without a call; the counts are those of the id.  Rows without
+    conversation or call id cannot be linked: each gives a row of its own.  ``message`` is
+    null for a result alone.
     """
     key = ["conv_id", "call_id"]
-    call = F.min(F.struct("turn", "name", "arguments", "needs"))
-    first_calls = checkpointed(calls.groupBy(*key).agg(call.alias("call"), F.count("*").alias("n_calls")))
-    first_results = results.groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"), F.count("*").alias("n_results"))
-    order = steps(first_calls.where("conv_id is not null and call_id is not null").select(*key, F.col("call.needs").alias("needs")))
-    linked = first_calls.join(first_results, key, "full").join(order, key, "left")
+    pairs = checkpointed(_paired(calls, results))
+    order = steps(_needed_calls(pairs.where("call is not null and conv_id is not null and call_id is not null")))
+    order = order.select("conv_id", F.col("call_id").alias("node"), "step")
+    linked = pairs.withColumn("node", F.concat_ws(":", "occurrence", "call_id")).join(order, ["conv_id", "node"], "left")
     schemas = tools.groupBy("name").agg(F.first(F.struct("fields", "required")).alias("schema"))
     linked = linked.join(schemas.withColumnRenamed("name", "tool"), F.col("call.name") == F.col("tool"), "left")
     problem = F.when(F.col("schema").isNull(), F.lit("unknown tool")).otherwise(
@@ -117,19 +173,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         F.coalesce(F.col("result.content"), F.lit(None).cast("string")).alias("result"),
     )
     status = (
-        F.when(F.col("n_calls").isNull(), "no_call")
+        F.when(F.col("call").isNull(), "no_call")
         .when(F.col("step").isNull() & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(), "circular")
-        .when(F.col("n_results").isNull(), "no_result")
+        .when(F.col("result").isNull(), "no_result")
         .otherwise("linked")
     )
     return linked.select(
         *key,
+        "occurrence",
         "step",
         F.coalesce("call.turn", "result.turn").alias("turn"),
         F.col("call.name").alias("name"),
         status.alias("status"),
-        F.when(F.col("n_calls").isNotNull(), problem).alias("problem"),
-        F.coalesce("n_calls", F.lit(0)).cast("long").alias("n_calls"),
-        F.coalesce("n_results", F.lit(0)).cast("long").alias("n_results"),
-        F.when(F.col("n_calls").isNotNull(), F.to_json(parts)).alias("message"),
+        F.when(F.col("call").isNotNull(), problem).alias("problem"),
+        "n_calls",
+        "n_results",
+        F.when(F.col("call").isNotNull(), F.to_json(parts)).alias("message"),
     )

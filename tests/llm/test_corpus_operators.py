@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
@@ -185,8 +186,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), tools
     ).collect()
-    got = {(r.conv_id, r.call_id): r for r in rows}
-    assert len(rows) == len(got) == 14
+    got = {(r.conv_id, r.call_id): r for r in rows if r.occurrence == 1}
+    assert len(got) == 14
+    again = {(r.conv_id, r.call_id, r.occurrence): (r.turn, r.status, r.problem) for r in rows if r.occurrence > 1}
+    assert again == {(1, "c2", 2): (9, "no_call", None), (3, "r", 2): (5, "no_result", "unknown tool")}
     assert [got[1, f"c{k}"].step for k in range(9)] == list(range(9))
     assert got[1, "c2"].message == '{"arguments":{"a":1,"b":2},"id":"c2","name":"add","result":"three"}'
     assert (got[1, "c2"].status, got[1, "c2"].n_results, got[1, "c1"].status) == ("linked", 2, "no_result")
@@ -197,6 +200,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[None, "n"].problem == "missing: a"
 
 
+def test_repeated_call_ids_keep_every_call_and_its_result(spark):
+    # The calls are made up for the test.  The call of turn 3 was never answered; those of turn 7 were made together.
+    calls = [(1, turn, "x", "add", f'{{"a":{a}}}', "x" if turn > 1 else None) for turn, a in ((1, 1), (3, 2), (5, 3), (7, 4), (7, 5))]
+    calls += [(None, 1, "x", "add", '{"a":6}', None), (None, 1, "x", "add", '{"a":7}', None), (2, 1, None, "add", '{"a":8}', None)]
+    results = [(1, 2, "x", "one"), (1, 6, "x", "three"), (1, 8, "x", "four"), (1, 9, "x", "five"), (None, 2, "x", "lost"), (None, 3, "x", "too")]
+    tools = spark.createDataFrame([("add", {"a": "integer"}, ["a"])], "name string, fields map<string,string>, required array<string>")
+    rows = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), tools
+    ).collect()
+    told = {json.loads(r.message)["arguments"]["a"]: json.loads(r.message).get("result") for r in rows if r.message}
+    assert told == {1: "one", 2: None, 3: "three", 4: "four", 5: "five", 6: None, 7: None, 8: None}
+    assert sum(r.status == "no_call" for r in rows) == 2 and len(rows) == 10
+    assert [r.step for r in sorted(rows, key=lambda r: r.occurrence) if r.conv_id == 1] == [0, 1, 2, 3, 3]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
     # Made-up rows: nulls in every column, an empty and a very long text, repeated rows, and extra columns with clashing names.
     rows = [(1, "the house and the garden of that man", "en", "s"), (2, None, None, None), (None, "the man of the house", "en", None)]
