@@ -1,9 +1,8 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word shingles.
 
-Candidates come from an LSH forest.  Each tree orders the documents by a sequence of
-MinHash values; documents that share a prefix of it stand together in the sorted order.
-The common prefix starts at full length and is shortened until pairs at the threshold
-meet in some tree with the wanted probability.  Within such a run, a sketch of all
+Candidates come from MinHash bands.  Documents that share all values of a band stand
+together in a run.  The bands are as long as they can be for pairs at the threshold to
+meet in some band with the wanted probability.  Within such a run, a sketch of all
 MinHash values drops pairs that are clearly different.  What remains are small groups of
 candidates, whose texts are then compared exactly.
 
