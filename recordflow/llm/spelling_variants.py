@@ -6,8 +6,8 @@ stay short.  One changed character touches only the grams that cover it.  The mo
 change can touch is known for each word; one gram more, the rarest first, is therefore
 enough to meet every neighbour.  Candidates are then compared exactly.
 
-Every word has a start and an end; a gram before the change keeps its distance from the
-start, one behind it its distance from the end.  Words meet only where one of the two agrees.
+Each list holds words of one length with those that are one character longer.  A shared gram
+stands at the same place in both words, or one further on in the longer one.
 """
 
 from __future__ import annotations
@@ -104,31 +104,32 @@ def near_words(words: DataFrame, most_frequent: int = FREQUENT_GRAMS) -> DataFra
     """
     sent = words.sparkSession.sparkContext.broadcast(frequent_grams(words, most_frequent))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = sent.value
         for batch in batches:
             rows: list[tuple] = []
-            for word, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for word in batch.column(0).to_pylist():
                 # A word meets those of its own length, and as the longer one those of one character less.
-                for group in (len(word), len(word) - 1):
-                    for start, gram in searched_grams(word, longest_gram(group), frequent):
-                        rows.append((f"{group}<{start}{gram}", True, group < len(word), word, n))
-                        rows.append((f"{group}>{len(word) - start}{gram}", False, group < len(word), word, n))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.string(), pa.bool_(), pa.bool_(), pa.string(), pa.int64()]
+                for length in (len(word), len(word) - 1):
+                    for start, gram in searched_grams(word, longest_gram(length), frequent):
+                        rows.append((length, gram, start, word))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = [pa.int32(), pa.string(), pa.int32(), pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "from_start", "longer", "word", "n"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["length", "gram", "start", "word"]
             )
 
-    listed = words.select("word", F.col("n").cast("long")).mapInArrow(
-        keys, "key string, from_start boolean, longer boolean, word string, n long"
-    )
-    listed = checkpointed(listed)
-    own = listed.where(~F.col("longer")).select("key", F.col("word").alias("a"), F.col("n").alias("n_a"))
-    other = listed.select("key", "from_start", "longer", F.col("word").alias("b"), F.col("n").alias("n_b"))
-    wanted = F.col("longer") | (F.col("from_start") & (F.col("a") < F.col("b")))
-    near = own.join(other, "key").where(wanted & (F.levenshtein("a", "b", 1) == 1))
-    return near.select("a", "n_a", "b", "n_b").distinct()
+    listed = words.select("word").mapInArrow(list_grams, "length int, gram string, start int, word string")
+    listed = checkpointed(listed.select(F.xxhash64("length", "gram").alias("list"), "length", "start", "word"))
+    own = listed.where(F.char_length("word") == F.col("length")).select("list", F.col("start").alias("at"), F.col("word").alias("a"))
+    other = listed.select("list", "start", F.col("word").alias("b"), (F.char_length("word") > F.col("length")).alias("longer"))
+    further = F.col("start") - F.col("at")
+    wanted = F.when(F.col("longer"), further.isin(0, 1)).otherwise((further == 0) & (F.col("a") < F.col("b")))
+    near = own.join(other, "list").where(wanted & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
+    counts = words.select("word", F.col("n").cast("long").alias("n"))
+    for side in ("a", "b"):
+        near = near.join(counts.select(F.col("word").alias(side), F.col("n").alias(f"n_{side}")), side)
+    return near.select("a", "n_a", "b", "n_b")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ therefore cut up like many short ones.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_ENDS = 1 << 16
 # Characters of text that are encoded and merged at once; a longer text goes alone.
 CHUNK_CHARS = 1 << 20
+# Encoded segments are kept for later texts until they have so many tokens.
+KEPT_TOKENS = 1 << 22
 # A group with more links than this is counted by its distinct ids.
 PLAIN_LINKS = 1 << 12
 # Id pairs that hold at least one in so many of all documents' pairs are sent to every task.
@@ -71,8 +75,9 @@ class ByteTokenizer:
             self.token_bytes[rank] = token
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __call__(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(" " + text)
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text with a space before it."""
+        return [self._encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class PieceTokenizer:
@@ -85,9 +90,60 @@ class PieceTokenizer:
             for k in range(self._model.get_piece_size())
             for piece in [self._model.id_to_piece(k)]
         ]
+        # Whether no piece goes on behind a space, so that words are encoded alike alone and in a text.
+        self.splits_at_spaces = not any(b" " in token.lstrip(b" ") for token in self.token_bytes)
 
-    def __call__(self, text: str) -> list[int]:
-        return self._model.encode(text, num_threads=1)
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+
+def segments(text: str) -> list[str]:
+    """Parts of a text that can be encoded on their own, each with the space before it: words, or the whole text.
+
+    Only longer runs of white space are encoded with regard to what follows a space.
+    """
+    return [text] if "  " in text or text.startswith(" ") or text.endswith(" ") else text.split(" ")
+
+
+class SegmentTokens:
+    """The tokens of text segments, in one array a tokenizer, each segment encoded once."""
+
+    def __init__(self, tokenizers: tuple[ByteTokenizer, PieceTokenizer]):
+        self._tokenizers = tokenizers
+        self._numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        self._ids = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        self._starts = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+        self._exact = np.zeros(0, bool)
+
+    def numbers(self, parts: list[str]) -> np.ndarray:
+        """The segments' numbers, encoding those that are new."""
+        if len(self._ids[0]) > KEPT_TOKENS:
+            self.__init__(self._tokenizers)
+        known = len(self._numbers)
+        found = np.fromiter(map(self._numbers.__getitem__, parts), np.int64, len(parts))
+        new = list(itertools.islice(self._numbers, known, None))
+        exact = np.ones(len(new), bool)
+        for side, tokenizer in enumerate(self._tokenizers):
+            encoded = tokenizer(new)
+            written = tokenizer.token_bytes.__getitem__
+            same = [b"".join(map(written, ids)) == b" " + part.encode() for ids, part in zip(encoded, new, strict=True)]
+            exact &= np.array(same, bool)
+            self._ids[side] = np.append(self._ids[side], np.array(list(itertools.chain.from_iterable(encoded)), np.int64))
+            ends = self._starts[side][-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+            self._starts[side] = np.append(self._starts[side], ends)
+        self._exact = np.append(self._exact, exact)
+        return found
+
+    def exact(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether both tokenizers give back the segments byte by byte."""
+        return self._exact[numbers]
+
+    def tokens(self, side: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these segments in turn, and how many each has."""
+        starts = self._starts[side][numbers]
+        sizes = self._starts[side][numbers + 1] - starts
+        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self._ids[side][places], sizes
 
 
 def path_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +168,9 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     Returns for each where it ends, and how many ends of ``a`` and of ``b`` lie before that.
     The tokens of these numbers overlap in the stretch.
     """
-    ends = np.union1d(a, b)
+    ends = np.concatenate((a, b))
+    ends.sort(kind="stable")
+    ends = ends[np.append(True, np.diff(ends) != 0)]
     return ends, np.searchsorted(a, ends), np.searchsorted(b, ends)
 
 
@@ -178,40 +236,44 @@ class Aligner:
 
     def __init__(self, byte_model: bytes, piece_model: bytes):
         self.a, self.b = ByteTokenizer(byte_model), PieceTokenizer(piece_model)
+        self._segments = SegmentTokens((self.a, self.b))
         self.length_a = np.array([len(t) for t in self.a.token_bytes])
         self.length_b = np.array([len(t) for t in self.b.token_bytes])
         # The ids as text with what follows them: inside a group's list, and at its end.
         numbers_a, numbers_b = range(len(self.length_a)), range(len(self.length_b))
-        self.texts = [f"{k}{after}" for numbers, end in ((numbers_a, "|"), (numbers_b, ";")) for after in (",", end) for k in numbers]
-
-    def _encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Both token lists, or none where either does not give back the text."""
-        if not text:
-            return [], []
-        data = b" " + text.encode()
-        a, b = self.a(text), self.b(text)
-        if b"".join(map(self.a.token_bytes.__getitem__, a)) != data or b"".join(map(self.b.token_bytes.__getitem__, b)) != data:
-            return [], []
-        return a, b
+        written = [f"{k}{after}" for numbers, end in ((numbers_a, "|"), (numbers_b, ";")) for after in (",", end) for k in numbers]
+        self.written = np.array(written, "S").view(np.uint8).reshape(len(written), -1)
+
+    def _encode(self, texts: list[str | None]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """For both tokenizers, the ids of all texts in turn and how many each text has.
+
+        A text has none where a tokenizer does not give it back.
+        """
+        parts = [(segments(text) if self.b.splits_at_spaces else [text]) if text else [] for text in texts]
+        owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
+        numbers = self._segments.numbers(list(itertools.chain.from_iterable(parts)))
+        faults = np.bincount(owner, ~self._segments.exact(numbers), len(texts))
+        kept = faults[owner] == 0
+        numbers, owner = numbers[kept], owner[kept]
+        encoded = (self._segments.tokens(side, numbers) for side in (0, 1))
+        return tuple((ids, np.bincount(owner, sizes, len(texts)).astype(np.int64)) for ids, sizes in encoded)
 
     def groups(self, text: str | None) -> list[tuple[list[int], list[int]]]:
         """The ids of both tokenizers in every group of one text."""
-        a, b = self._encode(text)
-        bounds = group_bounds(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])) if a else ([], [])
+        (a, _), (b, _) = self._encode([text])
+        bounds = group_bounds(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
         start_a = start_b = 0
         found = []
         for end_a, end_b in zip(*bounds, strict=True):
-            found.append((a[start_a:end_a], b[start_b:end_b]))
+            found.append((a[start_a:end_a].tolist(), b[start_b:end_b].tolist()))
             start_a, start_b = end_a, end_b
         return found
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of ``FIELDS`` for some texts, merged as one sequence."""
-        encoded = [self._encode(text) for text in texts]
-        n_a, n_b = (np.array([len(e[side]) for e in encoded], np.int64) for side in (0, 1))
-        a, b = (np.array([i for e in encoded for i in e[side]], np.int64) for side in (0, 1))
+        (a, n_a), (b, n_b) = self._encode(texts)
         after_a, after_b = group_bounds(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
-        owner = np.searchsorted(np.cumsum(n_a), after_a)
+        owner = np.searchsorted(np.cumsum(n_a), after_a)  # the text that each group is part of
         places = np.arange(len(texts) + 1)
         links = np.diff(after_a, prepend=0) * np.diff(after_b, prepend=0)
         running = np.append(0, np.cumsum(links))
@@ -238,12 +300,12 @@ class Aligner:
         parts = np.empty(len(a) + len(b), np.int64)
         parts[np.arange(len(a)) + np.repeat(after_b - size_b, size_a)] = parts_a
         parts[np.arange(len(b)) + np.repeat(after_a, size_b)] = parts_b
-        words = list(map(self.texts.__getitem__, parts.tolist()))
-        ends = np.cumsum(sizes)
-        return [
-            hashlib.sha256("".join(words[end - size : end])[:-1].encode()).hexdigest() if size else ""
-            for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)
-        ]
+        written = self.written[parts]
+        used = written != 0
+        before = np.append(0, np.cumsum(np.count_nonzero(used, axis=1)))
+        letters = written[used].tobytes()
+        firsts = before[np.append(0, np.cumsum(sizes))].tolist()
+        return [hashlib.sha256(letters[i : j - 1]).hexdigest() if j > i else "" for i, j in itertools.pairwise(firsts)]
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
