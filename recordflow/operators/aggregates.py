@@ -1,8 +1,7 @@
 """Whole-input aggregates and the rows screened against them.
 
-The mean is computed by Spark's ``avg``: each task keeps a partial (sum,
-count) and the final step divides once, so the result is the true mean at any
-partitioning, never a mean of partial means.  A whole-input value is handed
+Each task keeps partial sums and a count, and the final step divides once, so the
+result is the true mean at any partitioning, never a mean of partial means.  A whole-input value is handed
 to every row as an uncorrelated scalar subquery: it is computed once and its
 single value is inlined into the filter or projection, so the screened table
 is not shuffled.
@@ -16,17 +15,43 @@ from pyspark.sql import functions as F
 from recordflow.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, fits_broadcast
 
 
+# Bits after the binary point in the second and third part of a number; the first is whole.
+MIDDLE_BITS, LOW_BITS = 40, 60
+# Sizes between which a number's digits all lie in the three parts.
+SMALLEST_EXACT, LARGEST_EXACT = 2.0**-47, 2.0**62
+
+
 def global_mean(df: DataFrame, col: str = "price") -> DataFrame:
-    """One row: ``mean_<col>`` (null when there are no rows) and ``<col>_rows``."""
-    return df.agg(
-        F.avg(F.col(col)).alias(f"mean_{col}"),
-        F.count(F.col(col)).alias(f"{col}_rows"),
-    )
+    """One row: ``mean_<col>`` (null when there are no rows) and ``<col>_rows``.
+
+    Floating-point sums depend on the order of the rows.  Here every number is cut into
+    three whole numbers (its whole part, and two parts of its fraction), whose sums are
+    exact.  So the mean is the same at any partitioning, and equal numbers have themselves as
+    their mean.  Numbers below 1e-14 or above 4e18 in size are added up as they come.
+    """
+    value = F.col(col).cast("double")
+    exact = (value == 0) | F.abs(value).between(SMALLEST_EXACT, LARGEST_EXACT)
+    inside = F.when(exact, value)
+    whole = inside.cast("long")
+    fraction = (inside - whole) * 2.0**MIDDLE_BITS
+    middle = fraction.cast("long")
+    low = ((fraction - middle) * 2.0**LOW_BITS).cast("long")
+    sums = df.agg(
+        *[F.coalesce(F.sum(p.cast("decimal(19,0)")), F.lit(0)).alias(n) for p, n in ((whole, "_a"), (middle, "_b"), (low, "_c"))],
+        F.sum(F.when(~exact, value)).alias("_others"),
+        F.count(value).alias(f"{col}_rows"),
+    ).withColumn("_n", F.expr(f"nullif({col}_rows, 0)"))
+    # Long division: what one part leaves over is carried to the next.
+    halves = sums.withColumn("_b", F.expr(f"_b + (_a % _n) * {1 << MIDDLE_BITS}"))
+    parts = halves.withColumn("_c", F.expr(f"_c + (_b % _n) * {1 << LOW_BITS}"))
+    below = F.expr("_b div _n") * 2.0**-MIDDLE_BITS + F.expr("_c div _n") * 2.0 ** -(MIDDLE_BITS + LOW_BITS)
+    mean = F.expr("_a div _n") + below + F.coalesce(F.col("_others") / F.col("_n"), F.lit(0.0))
+    return parts.select(mean.alias(f"mean_{col}"), f"{col}_rows")
 
 
 def mean_value(df: DataFrame, col: str = "price"):
-    """The mean of ``col`` as a scalar-subquery column (evaluated once per query)."""
-    return df.agg(F.avg(F.col(col))).scalar()
+    """The mean of ``col`` (see :func:`global_mean`) as a scalar-subquery column, evaluated once per query."""
+    return global_mean(df, col).select(f"mean_{col}").scalar()
 
 
 def with_scalar(df: DataFrame, name: str, value) -> DataFrame:

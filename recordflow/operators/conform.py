@@ -7,6 +7,7 @@ single projection of map lookups and casts, with no per-row Python.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -51,6 +52,23 @@ TYPED_VOTE_SCHEMA = (
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _exact_decimal(text: Column, data_type: str) -> Column:
+    """A decimal number as ``data_type`` if the type has room for all its digits, else null.
+
+    Judged by the text's own digits: zeros at either end need no room, and an exponent only
+    moves the point.
+    """
+    precision, scale = (int(x) for x in (re.findall("[0-9]+", data_type) + ["10", "0"])[:2])
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    digits = F.ltrim(F.concat(F.regexp_extract(text, "^[+-]?([0-9]*)", 1), fraction), F.lit("0"))
+    power = F.regexp_extract(text, "[eE](.*)", 1)
+    exponent = F.when(power == "", F.lit(0).cast("long")).otherwise(power.try_cast("int"))
+    before_point = F.length(digits) - F.length(fraction) + exponent
+    after_point = F.length(F.rtrim(digits, F.lit("0"))) - before_point
+    fits = (before_point <= precision - scale) & (after_point <= scale)
+    return F.when(digits == "", F.lit(0).cast(data_type)).when(fits, text.try_cast(data_type))
+
+
 def convert_text(text: Column, data_type: str) -> Column:
     """Strict conversion of text to ``data_type``; null when it does not convert exactly.
 
@@ -68,8 +86,7 @@ def convert_text(text: Column, data_type: str) -> Column:
     if data_type in ("float", "double"):
         return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
     if data_type.startswith("decimal"):
-        value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
-        return F.when(value.cast("decimal(38,18)") == text.try_cast("decimal(38,18)"), value)
+        return F.when(text.rlike(DECIMAL_NUMBER), _exact_decimal(text, data_type))
     if data_type == "boolean":
         return F.when(text.isin("true", "false"), text == "true")
     if data_type == "date":

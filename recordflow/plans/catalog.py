@@ -238,6 +238,24 @@ def _raise_first_problem(parsed: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: unparsable line {first[0]['line_id']}: {first[0]['problem']}")
 
 
+def _add_unused_types(types: DataFrame, published: DataFrame, folder: str) -> None:
+    """Append the types that no published product row names, so that the products are parsed only once."""
+    used = published.select(F.col("type_line_id").alias("_used")).where("_used is not null").distinct()
+    unused = types.join(used, F.col("type_line_id") == F.col("_used"), "left_anti")
+    nothing = F.lit(None)
+    rows = unused.select(
+        nothing.cast("long").alias("product_line_id"),
+        "type_line_id",
+        nothing.cast("int").alias("ProductId"),
+        nothing.cast("string").alias("ProductName"),
+        nothing.cast("int").alias("Price"),
+        F.col("type_name").alias("ProductType"),
+        render_line(nothing, nothing, nothing, "type_name").alias("text"),
+        F.lit(ROWS).alias("kind"),
+    )
+    rows.write.mode("append").partitionBy("kind").parquet(folder)
+
+
 def run_catalog_job(
     spark: SparkSession,
     data_dir: str,
@@ -270,8 +288,10 @@ def run_catalog_job(
         _raise_first_problem(ingest.typed_ingest(spark, data_dir), "products")
         _raise_first_problem(ingest.type_ingest(spark, data_dir), "product types")
     types = type_side(ingest.valid_types(spark, data_dir))
-    routed = route_catalog(types, ingest.product_rows(spark, data_dir), how)
+    routed = route_catalog(types, ingest.product_rows(spark, data_dir), "right" if how == "full" else how)
     routed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/catalog")
+    if how == "full":
+        _add_unused_types(types, catalog_table(spark, out_dir), f"{out_dir}/catalog")
     ingest.type_line_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine_types")
     published = catalog_table(spark, out_dir)
     if shards is None:

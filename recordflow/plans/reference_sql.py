@@ -209,6 +209,26 @@ SELECT key,
        list_sort(coalesce(list(value) FILTER (WHERE tag = 't'), []::VARCHAR[])) AS types
 FROM u GROUP BY key"""
 
+COGROUP_PIECES = _KEYED_BY_TYPE + """,
+n AS (SELECT key, CASE tag WHEN 'p' THEN 'products' ELSE 'types' END AS side, value,
+             (row_number() OVER (PARTITION BY key, tag ORDER BY value) - 1) // 1000 AS piece FROM u)
+SELECT key, side, piece, list(value ORDER BY value) AS items FROM n GROUP BY key, side, piece"""
+
+# The latest valid record of every product and type, with its raw fields, and both reports over them.
+CURRENT_REPORTS_JOB = f"""WITH {PRODUCT_PARSE}, {TYPE_PARSE},
+p AS (SELECT pid, pname, ptype, pprice, array_to_string(f[1:4], ',') AS raw
+      FROM p_parsed JOIN (SELECT line_id, arrived_at FROM product_lines) USING (line_id) WHERE problem IS NULL
+      QUALIFY row_number() OVER (PARTITION BY pid ORDER BY arrived_at DESC, line_id DESC) = 1),
+t AS (SELECT tid, tname, array_to_string(({_fields('line')})[1:2], ',') AS raw FROM t_parsed WHERE problem IS NULL
+      QUALIFY row_number() OVER (PARTITION BY tid ORDER BY line_id DESC) = 1)
+SELECT 'catalog' AS report, pid AS key,
+       replace(pid || ',' || pname || ',' || pprice || ',' || coalesce(tname, 'null'), chr(13), '') AS line
+FROM p LEFT JOIN t ON ptype = tid
+UNION ALL
+SELECT 'cogroup', coalesce(pid, tid),
+       replace(coalesce(pid, tid) || ',' || coalesce(p.raw, '0') || ',' || coalesce(t.raw, '0'), chr(13), '')
+FROM p FULL JOIN t ON pid = tid"""
+
 COGROUP_BAG_SIZES = _KEYED_BY_TYPE + """
 SELECT key, count(*) FILTER (WHERE tag = 'p') AS product_count, count(*) FILTER (WHERE tag = 't') AS type_count
 FROM u GROUP BY key"""
@@ -376,6 +396,8 @@ BY_QUERY = {
     "catalog_join_job": CATALOG_JOIN_JOB,
     "catalog_full_join_job": CATALOG_FULL_JOIN_JOB,
     "cogroup": COGROUP,
+    "cogroup_pieces": COGROUP_PIECES,
+    "current_reports_job": CURRENT_REPORTS_JOB,
     "cogroup_bag_sizes": COGROUP_BAG_SIZES,
     "cogroup_conflicts": COGROUP_CONFLICTS,
     "global_mean": GLOBAL_MEAN,

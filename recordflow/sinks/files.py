@@ -75,6 +75,17 @@ class HadoopFiles:
             self.fs(dst).mkdirs(parent)
         fc.rename(self.path(src), dst_path, options)
 
+    def can_concat(self, p: str) -> bool:
+        """Whether the file system of ``p`` can join files without copying them, as HDFS can."""
+        return bool(self.fs(p).hasPathCapability(self.path(p), "fs.capability.paths.concat"))
+
+    def concat(self, first: str, others: list[str]) -> None:
+        """Append the files ``others``, in this order, to ``first``; they are then gone."""
+        sources = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(others))
+        for k, other in enumerate(others):
+            sources[k] = self.path(other)
+        self.fs(first).concat(self.path(first), sources)
+
     def rename(self, src: str, dst: str) -> None:
         """Rename ``src`` to ``dst``, which must not exist; fails when the file system reports that it did not."""
         if not self.fs(dst).rename(self.path(src), self.path(dst)):

@@ -162,3 +162,30 @@ def test_sharded_report_refuses_a_folder_with_other_files(spark, workdir):
     with pytest.raises(ValueError, match="notes.txt"):
         write_sharded_report(spark.createDataFrame([("x",)], "line string"), workdir, "H", 2)
     assert read(os.path.join(workdir, "notes.txt")) == "keep me"
+
+
+@pytest.mark.parametrize(("rows", "header"), [(0, "H"), (0, None), (1, None), (500, "H"), (500, None)])
+def test_parts_are_joined_where_the_file_system_can(spark, workdir, monkeypatch, rows, header):
+    """The local file system cannot join files, so the test does it in its place."""
+    from recordflow.sinks.files import HadoopFiles
+
+    def local(path):
+        return path.replace("file:", "", 1)
+
+    def concat(self, first, others):
+        joined = read(local(first)) + "".join(read(local(p)) for p in others)
+        self.create(first, joined)
+        for p in others:
+            assert os.path.getsize(local(p)) > 0
+            os.remove(local(p))
+
+    monkeypatch.setattr(HadoopFiles, "can_concat", lambda self, p: True)
+    monkeypatch.setattr(HadoopFiles, "concat", concat)
+    target = os.path.join(workdir, "report.csv")
+    df = spark.createDataFrame([(f"l{i}",) for i in range(rows)], "line string").repartition(6)
+    write_report(df, target, header)
+    lines = read(target).split("\n")
+    assert lines.pop() == "" or not (rows or header)
+    assert sorted(lines[1:] if header else lines) == sorted(f"l{i}" for i in range(rows))
+    assert header is None or lines[0] == header
+    assert [n for n in os.listdir(workdir) if not n.startswith(".")] == ["report.csv"]
