@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -26,6 +27,7 @@ WINDOW = 13
 # Bytes of benchmark text in one automaton; a larger benchmark takes several passes.
 AUTOMATON_BYTES = 4_000_000
 
+
 def word_offsets(text: str) -> list[tuple[int, int]]:
     """Start and end of every word in code points of the original text."""
     spans, start = [], None
@@ -107,14 +109,50 @@ def join_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def _blocks(benchmark: DataFrame, automaton_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The benchmark in lists of about ``automaton_bytes`` of text, each small enough to send to every task."""
+def _block_count(benchmark: DataFrame, automaton_bytes: int) -> int:
+    """How many automata of about ``automaton_bytes`` of text the benchmark takes."""
+    return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes
+
+
+def _block(benchmark: DataFrame, number: int, count: int) -> list[tuple[str | None, str | None]]:
+    """The items of one automaton, small enough to send to every task."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + size // automaton_bytes
-    for k in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k)
-        yield [(row["item_id"], row["text"]) for row in block.toLocalIterator()]
+    own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+    return [(row["item_id"], row["text"]) for row in own.toLocalIterator()]
+
+
+def _hits(texts: DataFrame, benchmark: DataFrame, window: int, count: int) -> DataFrame:
+    """``row, n_words, runs, item_ids`` for the rows of ``texts`` (``row, text``) with benchmark text in them.
+
+    One automaton after the other scans all texts, and only what it finds is written down.
+    """
+    pair = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+    kinds = {"row": pa.int64(), "n_words": pa.int64(), "runs": pair, "item_ids": pa.list_(pa.string())}
+    found = []
+    for number in range(count):
+        sent = texts.sparkSession.sparkContext.broadcast(_block(benchmark, number, count))
+
+        def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            matcher = BenchmarkMatcher(sent.value, window)
+            for batch in batches:
+                rows = []
+                for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    words = normalised_words(text.as_py())
+                    runs, ids = matcher(words)
+                    if runs:
+                        pairs = [{"a": a, "b": b} for a, b in runs]
+                        rows.append({"row": row, "n_words": len(words), "runs": pairs, "item_ids": sorted(ids)})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+        schema = "row long, n_words long, runs array<struct<a:int,b:int>>, item_ids array<string>"
+        found.append(checkpointed(texts.mapInArrow(scan, schema)))
+        sent.unpersist()
+    together = reduce(DataFrame.unionByName, found).groupBy("row")
+    return together.agg(
+        F.first("n_words").alias("n_words"),
+        F.flatten(F.collect_list("runs")).alias("runs"),
+        F.flatten(F.collect_list("item_ids")).alias("item_ids"),
+    )
 
 
 def find_contamination(
@@ -127,24 +165,26 @@ def find_contamination(
     in code points of the original text.  Null and empty texts have no words and no
     passages, as documents or as items.  An item without id still marks words but is
     not listed.  Items with the same id count as one.  More columns are ignored.
+
+    A benchmark of several automata is searched for one automaton at a time; what they
+    find in a row is put together by row, so repeated and missing ids make no difference.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    out = docs.select("doc_id", "text").withColumns(
-        {"runs": F.expr("cast(array() as array<struct<a:int,b:int>>)"), "item_ids": F.expr("cast(array() as array<string>)")}
-    )
-    blocks = list(_blocks(benchmark, automaton_bytes))
-    for k, items in enumerate(blocks):
-        out = _scan(out, kind, items, window, k == len(blocks) - 1)
-        if k < len(blocks) - 1:
-            out = checkpointed(out)  # one automaton in memory at a time
-    return out
-
-
-def _scan(docs: DataFrame, kind: str, items: list, window: int, last: bool) -> DataFrame:
-    """Add the findings of one automaton; the last pass turns word ranges into counts and offsets."""
+    runs, ids = F.expr("cast(array() as array<struct<a:int,b:int>>)"), F.expr("cast(array() as array<string>)")
+    count = _block_count(benchmark, automaton_bytes)
+    if count == 1:
+        return _report(docs.select("doc_id", "text", runs.alias("runs"), ids.alias("item_ids")), kind, _block(benchmark, 0, 1), window)
+    numbered = checkpointed(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+    found = numbered.join(_hits(numbered.select("row", "text"), benchmark, window, count).drop("n_words"), "row", "left")
+    known = found.select("doc_id", "text", F.coalesce("runs", runs).alias("runs"), F.coalesce("item_ids", ids).alias("item_ids"))
+    return _report(known, kind, [], window)
+
+
+def _report(docs: DataFrame, kind: str, items: list, window: int) -> DataFrame:
+    """Counts and offsets of the ``runs`` known already and of those that an automaton of ``items`` finds."""
     sent = docs.sparkSession.sparkContext.broadcast(items)
-    pair = pa.struct([("a", pa.int32()), ("b", pa.int32())])
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(span)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = BenchmarkMatcher(sent.value, window)
@@ -156,41 +196,30 @@ def _scan(docs: DataFrame, kind: str, items: list, window: int, last: bool) -> D
                 found, new = matcher(words)
                 if before := [(r["a"], r["b"]) for r in runs.as_py()]:
                     found = join_ranges([*before, *found])
-                ids = sorted({*ids.as_py(), *new})
-                if not last:
-                    rows.append(([{"a": a, "b": b} for a, b in found], ids))
-                    continue
                 places = word_offsets(text) if found else []
                 passages = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in found]
-                rows.append((len(words), sum(b - a for a, b in found), ids, passages))
-            columns = list(zip(*rows, strict=True)) if rows else [[] for _ in range(4 if last else 2)]
-            if last:
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(span)]
-                names, kept = ["doc_id", "n_words", "n_hit", "item_ids", "passages"], [batch.column(0)]
-            else:
-                kinds = [pa.list_(pair), pa.list_(pa.string())]
-                names, kept = ["doc_id", "text", "runs", "item_ids"], [batch.column(0), batch.column(1)]
+                rows.append((len(words), sum(b - a for a, b in found), sorted({*ids.as_py(), *new}), passages))
+            columns = list(zip(*rows, strict=True)) if rows else [[] for _ in kinds]
             made = [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([*kept, *made], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["doc_id", "n_words", "n_hit", "item_ids", "passages"])
 
-    if last:
-        found = "n_words long, n_hit long, item_ids array<string>, passages array<struct<start:int,end:int>>"
-    else:
-        found = "text string, runs array<struct<a:int,b:int>>, item_ids array<string>"
+    found = "n_words long, n_hit long, item_ids array<string>, passages array<struct<start:int,end:int>>"
     return docs.mapInArrow(scan, f"doc_id {kind}, {found}")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """The documents with less than one word in twenty in benchmark runs, with all their columns.
 
-    A benchmark of several automata needs the joint count of all passes, so documents are
-    then looked up by id.
+    Every row is judged by its own text, whatever its id and however large the benchmark.
     """
-    blocks = list(_blocks(benchmark, automaton_bytes))
-    if len(blocks) > 1:
-        found = find_contamination(docs, benchmark, automaton_bytes=automaton_bytes).where(is_contaminated())
-        return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    sent = docs.sparkSession.sparkContext.broadcast(blocks[0])
+    count = _block_count(benchmark, automaton_bytes)
+    if count > 1:
+        numbered = checkpointed(docs.select("*", F.monotonically_increasing_id().alias("_row")))
+        hits = _hits(numbered.select(F.col("_row").alias("row"), "text"), benchmark, WINDOW, count)
+        places = F.flatten(F.transform("runs", lambda run: F.sequence(run["a"], run["b"] - 1)))
+        judged = hits.select("row", "n_words", F.size(F.array_distinct(places)).alias("n_hit")).where(is_contaminated())
+        return numbered.join(judged, F.col("_row") == F.col("row"), "left_anti").select(*docs.columns)
+    sent = docs.sparkSession.sparkContext.broadcast(_block(benchmark, 0, 1))
 
     def make_test() -> Callable[[list[str | None]], list[bool]]:
         matcher = BenchmarkMatcher(sent.value)

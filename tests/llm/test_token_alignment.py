@@ -17,7 +17,7 @@ from recordflow.llm import token_alignment as ta
 ODD_TEXTS = [
     None, "", " ", "a", "  two  spaces ", "Line one\r\n\tline two\n\n", "naïve café — 東京 😀😀", "<|endoftext|> <s> </s>",
     "x" * 3000, "\x00\x7f", "a▁b", "é ﬁ ‍", "1234567890" * 30, "aeiou " * 500, "=" * 999 + "-" * 501,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,7 @@ def slow_report(models, texts):
             hashlib.sha256(written.encode()).hexdigest() if g else "",
             sum(n for pair, n in found.items() if documents[pair] == best[pair[0]]),
             sum(n * documents[pair] for pair, n in found.items()),
-        ))
+        ))
     return rows
 
 
