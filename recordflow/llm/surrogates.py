@@ -29,9 +29,12 @@ PHONES = (
     r"(?<!\d[.,])[2-9]\d{2}[2-9]\d{6}",
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}",
 )
+# From this attempt on, surrogates of numbers have letters among their digits: where most numbers are someone's, too few are free.
+MARKED_FROM = 6
 COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    # Tried only where a run of characters begins or the last match ended, so that long runs take no longer than others.
+    "email": r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{IPV6_PART}:){{7}}{IPV6_PART}|(?:{IPV6_PART}(?::{IPV6_PART}){{0,6}})?::(?:{IPV6_PART}(?::{IPV6_PART}){{0,6}})?)(?![\w:])",
     "card": r"(?<!\d)(?:(?:\d{4}[ -]?){3}\d{4}(?:[ -]?\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|(?<!\d[.,])\d{13,19})(?!\d)",
@@ -162,9 +165,11 @@ def surrogate_identity(kind: F.Column, identity: F.Column, attempt: F.Column, ke
 
     Names get a syllable more with each attempt, so that there are enough for any number of
     persons.  A person's given name is drawn within the family: both make up the identity.
+    Numbers that found no free one in several attempts get letters among their digits.
     """
     digest = _digest(key, kind, identity, attempt.cast("string"))
-    digits = F.translate(digest, "abcdef", "274958")
+    marked = attempt >= MARKED_FROM
+    digits = F.when(marked, digest).otherwise(F.translate(digest, "abcdef", "274958"))
     letters = F.translate(digest, "0123456789", "ghijklmnop")
     octets = F.concat_ws(".", *[(_number(digest, i, 254) + 1).cast("string") for i in range(4)])
     local = F.length(F.substring_index(identity, "@", 1))
@@ -180,7 +185,7 @@ def surrogate_identity(kind: F.Column, identity: F.Column, attempt: F.Column, ke
         F.when(kind == "email", address)
         .when(kind == "ip", octets)
         .when(kind == "ipv6", F.regexp_replace(F.substring(digest, 1, 32), "(.{4})(?!$)", "$1:"))
-        .when(kind == "card", _with_check_digit(F.concat(F.substring(identity, 1, 1), F.substring(digits, F.lit(1), F.length(identity) - 2))))
+        .when((kind == "card") & ~marked, _with_check_digit(F.concat(F.substring(identity, 1, 1), F.substring(digits, F.lit(1), F.length(identity) - 2))))
         .when(kind == "name", syllables)
         .when(kind.isin("female", "male"), F.lower(F.concat(F.substring_index(identity, " ", 1), F.lit(" "), given, syllables)))
         .otherwise(F.substring(digits, F.lit(1), F.length(identity)))
