@@ -4,13 +4,20 @@ Spark's text source splits at LF, CRLF and CR by default; delivered files may
 carry a CR at the end of each line (CRLF files), which must stay part of the
 line, so the line separator is pinned to LF.  Large files are split across
 tasks at line boundaries; no line is merged, split, trimmed or re-decoded.
+
+A byte-order mark at the start of a file is left out, so that its first line equals
+the header.  Scans that must return files unchanged ask for the marks.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def _root_uri(spark: SparkSession, root: str) -> str:
     """The fully qualified form of ``root``, as it appears in file metadata."""
@@ -30,11 +37,36 @@ def _relative_path(prefix: str) -> Column:
     return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(F.substring_index(path, "/", -1))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def marked_files(spark: SparkSession, files: list[str]) -> list[str]:
+    """Those of ``files`` (URIs) whose text starts with a UTF-8 byte-order mark.
+
+    Reads three bytes of each file, of its decompressed text where Hadoop knows the
+    file's compression.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def is_marked(file: str) -> bool:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            codec = codecs.getCodec(path)
+            text = codec.createInputStream(stream) if codec else stream
+            return all(text.read() == byte for byte in BYTE_ORDER_MARK.encode())
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return [file for file, marked in zip(files, pool.map(is_marked, files), strict=True) if marked]
+
+
+def read_lines(spark: SparkSession, root: str, byte_order_marks: bool = False) -> DataFrame:
     """Every file under ``root`` (recursively) as rows ``file, line``.
 
     ``file`` is the path relative to ``root``.  Empty lines, lines of spaces
-    and repeated lines are all kept.
+    and repeated lines are all kept.  With ``byte_order_marks``, the first line of a
+    file that starts with such a mark keeps it; only these files are read a second
+    time, to find their first lines.
     """
     prefix = _root_uri(spark, root)
     raw = (
@@ -42,7 +74,15 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(root)
     )
-    return raw.select(_relative_path(prefix).alias("file"), F.col("value").alias("line"))
+    marked = marked_files(spark, raw.inputFiles()) if byte_order_marks else []
+    if not marked:
+        return raw.select(_relative_path(prefix).alias("file"), F.col("value").alias("line"))
+    # File metadata writes local paths with one slash.
+    is_marked = F.col("_metadata.file_path").isin([*marked, *(x.replace("file:///", "file:/") for x in marked)])
+    plain = raw.where(~is_marked).select(_relative_path(prefix).alias("file"), F.col("value").alias("line"))
+    numbered = _numbered(raw.where(is_marked), prefix)
+    restored = F.when(F.col("line_no") == 1, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return plain.unionByName(numbered.select("file", restored.alias("line")))
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -56,18 +96,18 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     single task; the split table has one row per file split, and the planner
     (with adaptive execution) decides whether it is small enough to broadcast.
     """
-    prefix = _root_uri(spark, root)
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            _relative_path(prefix).alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.monotonically_increasing_id().alias("seq"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    return _numbered(raw, _root_uri(spark, root))
+
+
+def _numbered(raw: DataFrame, prefix: str) -> DataFrame:
+    """``file, line_no, arrived_at, line`` for a text scan."""
+    raw = raw.select(
+        _relative_path(prefix).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
     )
     splits = raw.groupBy("path", "block").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows")

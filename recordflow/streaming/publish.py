@@ -88,10 +88,15 @@ def read_batch(spark: SparkSession, table_dir: str, batch_id: int, schema: T.Str
 def read_published(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All published batches of ``table_dir`` with their ``batch`` id column.
 
-    An empty or missing table reads as no rows of ``schema``.
+    An empty or missing table reads as no rows of ``schema``.  A batch without its marker
+    is still being written, or was cut off, and is left out.
     """
     files = HadoopFiles(spark)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not files.exists(table_dir) or not files.list_files(table_dir):
+    written = files.list_files(table_dir) if files.exists(table_dir) else []
+    if not written:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table_dir)
+    batches = {file.rsplit(f"/{BATCH_COLUMN}=", 1)[1].split("/")[0] for file in written if f"/{BATCH_COLUMN}=" in file}
+    unfinished = [int(b) for b in batches if not is_published(files, batch_folder(table_dir, int(b)))]
+    rows = spark.read.schema(full).parquet(table_dir)
+    return rows.where(~F.col(BATCH_COLUMN).isin(unfinished)) if unfinished else rows

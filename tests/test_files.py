@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter
 
@@ -30,6 +31,29 @@ def test_scan_keeps_every_physical_line(spark, workdir):
     assert got == expected
 
 
+def test_scan_keeps_byte_order_marks_when_asked(spark, workdir):
+    long = [f"{i}, name {i}" for i in range(5000)]
+    files = {
+        "a b/marked.csv": ["\ufeffh", "\ufeffx", "", "h"],
+        "long.csv": ["\ufeffh", *long],
+        "plain.csv": ["h", "\ufeffx"],
+        "only.csv": ["\ufeff"],
+        "empty.csv": [],
+    }
+    write_files(workdir, files)
+    with gzip.open(os.path.join(workdir, "packed.csv.gz"), "wb") as f:
+        f.write("\ufeffh\nx\n".encode())
+    files["packed.csv.gz"] = ["\ufeffh", "x"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = Counter(tuple(r) for r in read_lines(spark, workdir, byte_order_marks=True).collect())
+        without = {tuple(r) for r in read_lines(spark, workdir).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == Counter((rel, line) for rel, lines in files.items() for line in lines)
+    assert ("long.csv", "h") in without and ("plain.csv", "\ufeffx") in without
+
+
 def test_numbered_lines_follow_file_order_across_splits(spark, workdir):
     lines = [f"{i}, name {i}, {i % 7}, {i * 3}" for i in range(20000)]
     write_files(workdir, {"big.csv": lines, "small.csv": ["x", "y"]})

@@ -139,6 +139,14 @@ def test_publish_is_idempotent_per_batch(spark, workdir):
     assert read_published(spark, f"{workdir}/t", df.schema).count() == 3
 
 
+def test_unfinished_batches_are_not_read(spark, workdir):
+    df = spark.range(3).coalesce(1)
+    publish_batch(df, f"{workdir}/t", 5)
+    publish_batch(df, f"{workdir}/t", 6)
+    os.remove(f"{workdir}/t/batch=000000000006/_SUCCESS")
+    assert {r["batch"] for r in read_published(spark, f"{workdir}/t", df.schema).collect()} == {5}
+
+
 def test_replay_completes_a_half_published_batch(spark, workdir):
     """A stop after the rows of a batch were published but before its quarantine was:
     the replay of the batch publishes the missing part and leaves the rest alone."""
