@@ -4,17 +4,22 @@ The pages of one host share their layout.  Merging their elements by path gives
 whose nodes know how much the pages differ there: in presentation (which elements stand
 inside) and in content (which text).  A node whose presentation and content are nearly
 the same on all pages carries no information and is cut from every page, with all below
-it.  Elements that HTML or their own names mark as menus, adverts, notices, forms or
-comments are cut as well.  Where a page marks its article, text outside it is kept only
-from nodes that clearly differ from page to page.
+it.  Nothing is cut that way inside an article, nor a heading or paragraph that stands
+beside others that differ from page to page: recipes share headings, too.  Elements that
+HTML or their own names mark as menus, adverts, notices, forms or comments are cut as
+well.  Where a page marks its article, text outside it is kept only from nodes that
+clearly differ from page to page, and from headings and paragraphs beside them.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +62,8 @@ CLOSES = {
 KEEPS_OPEN = frozenset("table ul ol dl div article section main body blockquote".split())
 NEVER_ASIDE = frozenset(("html", "body", "main"))
 HEAD = frozenset("title script style meta link base noscript template".split())
+# Elements that hold one heading or paragraph of a text.
+LINES = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "dt", "dd", "figcaption")
 SPACES = frozenset("br td th img input".split())
 # Parts of class names, ids and roles that mark what is not the article.
 LABELS = frozenset(
@@ -83,17 +90,34 @@ def _is_label(name: str) -> bool:
     return not LABELS.isdisjoint(parts)
 
 
-def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]:
-    """The text blocks of a page in order, each with the path of its elements and its landmark.
+class Node(NamedTuple):
+    """A place in a page's tree: elements with the same names all the way up share one.
+
+    ``key`` is a hash of the names on the way, so it is the same on every page.
+    ``parent`` is a position in the page's list of nodes, where parents come first.
+    """
+
+    key: int
+    parent: int
+    tag: str
+    name: str
+    in_article: bool
+
+
+def read_blocks(html: str) -> tuple[int, list[Node], list[tuple[int, int, str]]]:
+    """The nodes of a page, and its text blocks in order, each with the position of its node and its landmark.
 
     The landmark is 2 within an article, 1 within the main part and 0 elsewhere; the
     highest one of the page comes first.  Text in elements that are asides by their tag
     or names is left out.  Elements that are not closed, closed twice or cut off at the
     end of the page are tolerated as browsers do.
     """
-    # Open elements: tag, path, landmark, aside.  Inline elements matter only within asides.
-    stack: list[tuple[str, tuple[str, ...], int, bool]] = [("", (), 0, False)]
-    blocks: list[tuple[tuple[str, ...], int, str]] = []
+    nodes = [Node(0, 0, "", "", False)]
+    places = {0: 0}
+    # Open elements: tag, node, landmark, aside.  Inline elements matter only within asides.
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    is_open: Counter[str] = Counter()
+    blocks: list[tuple[int, int, str]] = []
     pieces: list[str] = []
     highest = at = 0
 
@@ -102,6 +126,11 @@ def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]
             blocks.append((stack[-1][1], stack[-1][2], text))
         pieces.clear()
 
+    def close(depth: int) -> None:
+        """Close all elements from this depth of the stack on."""
+        is_open.subtract(x[0] for x in stack[depth:])
+        del stack[depth:]
+
     while at < len(html):
         match = TAG.search(html, at)
         text = html[at : match.start() if match else len(html)]
@@ -117,20 +146,19 @@ def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]
         if closing:
             if tag in BLOCKS:
                 end_block()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if depth:
-                del stack[depth:]
+            if is_open[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         if tag in SPACES:
             pieces.append(" ")
         if stack[-1][0] == "head" and tag not in HEAD:
-            stack.pop()
+            close(len(stack) - 1)
         if tag in BLOCKS:
             end_block()
             closes = CLOSES.get(tag, frozenset()) | {"p"}
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(is_open[x] > 0 for x in closes) else ():
                 if stack[depth][0] in closes:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth][0] in KEEPS_OPEN:
                     break
@@ -139,7 +167,7 @@ def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]
             continue
         if tag in VOID:
             continue
-        _, path, landmark, aside = stack[-1]
+        _, node, landmark, aside = stack[-1]
         names, role, label = _names(attributes) if attributes else ("", "", False)
         if not aside:
             article = "article" in (tag, role)
@@ -147,9 +175,18 @@ def read_blocks(html: str) -> tuple[int, list[tuple[tuple[str, ...], int, str]]]
             aside = label and not article and tag not in NEVER_ASIDE or tag in ASIDE or tag == "header" and landmark < 2
             highest = highest if aside else max(highest, landmark)
         if aside or tag in BLOCKS or tag in ("html", "body"):
-            stack.append((tag, (*path, tag + names), landmark, aside))
+            if not aside:
+                name = tag + names
+                digest = blake2b(f"{nodes[node].key} {name}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                key = int.from_bytes(digest, signed=True)
+                if key not in places:
+                    places[key] = len(nodes)
+                    nodes.append(Node(key, node, tag, name, landmark == 2))
+                node = places[key]
+            stack.append((tag, node, landmark, aside))
+            is_open[tag] += 1
     end_block()
-    return highest, blocks
+    return highest, nodes, blocks
 
 
 def _raw_end(html: str, tag: str, at: int) -> int:
@@ -172,26 +209,37 @@ def _names(attributes: str) -> tuple[str, str, bool]:
     return names, role, label
 
 
-def page_nodes(html: str) -> Iterator[tuple[str, int, int]]:
-    """Every element path of a page with checksums of its presentation (elements inside) and of its content (text)."""
-    nodes: dict[tuple[str, ...], tuple[int, int]] = {}
-    for path, _, text in read_blocks(html)[1]:
-        raw = text.encode("utf-8", "surrogatepass")
-        for depth in range(1, len(path) + 1):
-            style, content = nodes.get(path[:depth], (0, 0))
-            inner = "/".join(path[depth:]).encode("utf-8", "surrogatepass")
-            nodes[path[:depth]] = zlib.crc32(inner + b"|", style), zlib.crc32(raw, content)
-    for path, (style, content) in nodes.items():
-        yield " ".join(path), style, content
+def page_nodes(html: str) -> Iterator[tuple[int, int, str, int, int]]:
+    """Every node with text outside the articles of a page: key, parent's key, tag, and checksums of its
+    presentation (elements inside) and of its content (text)."""
+    _, nodes, blocks = read_blocks(html)
+    styles, contents = [0] * len(nodes), [0] * len(nodes)
+    for node, _, text in blocks:
+        styles[node] += 1
+        contents[node] += zlib.crc32(text.encode("utf-8", "surrogatepass"))
+    for i in range(len(nodes) - 1, 0, -1):
+        if styles[i]:
+            key, parent, tag, name, in_article = nodes[i]
+            styles[parent] += 1 + zlib.crc32(f"{name} {styles[i]}".encode("utf-8", "surrogatepass"))
+            contents[parent] += contents[i]
+            if not in_article:
+                yield key, nodes[parent].key, tag, styles[i], contents[i]
 
 
-def main_text(html: str | None, cut: frozenset[str] = frozenset(), keep: frozenset[str] = frozenset()) -> str:
-    """The blocks of a page outside the cut nodes, one to a line: those of its article (or main part, or whole body) and of nodes to keep."""
-    highest, blocks = read_blocks(html or "")
-    kept = [(path, text) for path, landmark, text in blocks if landmark == highest or " ".join(path) in keep]
-    if cut:
-        kept = [(p, t) for p, t in kept if not any(" ".join(p[:depth]) in cut for depth in range(1, len(p) + 1))]
-    return "\n".join(text for _, text in kept)
+def main_text(html: str | None, cut: frozenset[int] = frozenset(), keep: frozenset[int] = frozenset()) -> str:
+    """The blocks of a page, one to a line: those of its article (or main part, or whole body) and of nodes to keep.
+
+    Blocks outside articles are left out where their node or one above it is to be cut.
+    """
+    highest, nodes, blocks = read_blocks(html or "")
+    is_cut = [False] * len(nodes)
+    for i, node in enumerate(nodes):
+        is_cut[i] = is_cut[node.parent] or node.key in cut
+    return "\n".join(
+        text
+        for node, landmark, text in blocks
+        if (landmark == highest or nodes[node].key in keep) and (landmark == 2 or not is_cut[node])
+    )
 
 
 def host_of(url: F.Column) -> F.Column:
@@ -200,50 +248,49 @@ def host_of(url: F.Column) -> F.Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """One row per node of each host's tree: ``host, path, pages, importance``, from ``url, html``.
+    """One row per node of each host's tree: ``host, node, parent, tag, pages, importance``, from ``url, html``.
 
     The importance is the mean of two entropies over the host's different pages, each
     divided by the most it could be: of the presentations found at the node, and of its
-    contents.  Copies of a page count once.
+    contents.  Copies of a page count once.  Nodes inside articles have no row.
     """
+    fields = {"node": pa.int64(), "parent": pa.int64(), "tag": pa.string(), "style": pa.int64(), "content": pa.int64(), "page": pa.int64()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (host, path, style, content, zlib.crc32(html.encode("utf-8", "surrogatepass")))
-                for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-                for path, style, content in page_nodes(html)
-            ]
-            kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-            arrays = [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["host", "path", "style", "content", "page"])
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                page = zlib.crc32(html.encode("utf-8", "surrogatepass"))
+                if rows := [(*node, page) for node in page_nodes(html)]:
+                    hosts = pa.array([host] * len(rows), pa.string())
+                    columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), fields.values(), strict=True)]
+                    yield pa.RecordBatch.from_arrays([hosts, *columns], ["host", *fields])
 
     nodes = pages.where("html is not null").select(host_of(F.col("url")).alias("host"), "html")
-    nodes = nodes.mapInArrow(scan, "host string, path string, style long, content long, page long").distinct()
-    values = (
-        nodes.select("host", "path", F.posexplode(F.array("style", "content")).alias("side", "value"))
-        .groupBy("host", "path", "side", "value")
-        .count()
-    )
+    nodes = nodes.mapInArrow(scan, "host string, node long, parent long, tag string, style long, content long, page long").distinct()
+    place = ["host", "node", "parent", "tag"]
+    values = nodes.select(*place, F.posexplode(F.array("style", "content")).alias("side", "value")).groupBy(*place, "side", "value").count()
     n = F.sum("count")
     entropy = F.log2(n) - F.sum(F.col("count") * F.log2("count")) / n
-    sides = values.groupBy("host", "path", "side").agg(n.alias("pages"), F.when(n > 1, entropy / F.log2(n)).otherwise(1.0).alias("e"))
-    return sides.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.avg("e").alias("importance"))
+    sides = values.groupBy(*place, "side").agg(n.alias("pages"), F.when(n > 1, entropy / F.log2(n)).otherwise(1.0).alias("e"))
+    return sides.groupBy(*place).agg(F.max("pages").alias("pages"), F.avg("e").alias("importance"))
 
 
 def judged_nodes(
     tree: DataFrame, least_pages: int = LEAST_PAGES, least_importance: float = LEAST_IMPORTANCE, outside_importance: float = OUTSIDE_IMPORTANCE
 ) -> DataFrame:
-    """Per host, the paths of nodes to cut, and of those to keep though they are in no article: ``host, cut, keep``.
+    """Per host, the nodes to cut, and those to keep though they are in no article: ``host, cut, keep``.
 
-    Articles and main parts themselves are never cut.
+    A heading or paragraph is as important as the most important one beside it.  Main
+    parts and whole pages are never cut.
     """
-    whole = F.regexp_extract("path", r"([^ .]*)[^ ]*$", 1).isin("html", "body", "main", "article")
-    cut = (F.col("importance") < least_importance) & ~whole
-    keep = (F.col("importance") >= outside_importance) & ~whole & ~F.col("path").rlike(r"(^| )article([. ]|$)")
-    judged = tree.where((F.col("pages") >= least_pages) & (cut | keep))
-    return judged.groupBy("host").agg(F.collect_list(F.when(cut, F.col("path"))).alias("cut"), F.collect_list(F.when(keep, F.col("path"))).alias("keep"))
+    tree = checkpointed(tree.where(F.col("pages") >= least_pages))
+    is_line = F.col("tag").isin(*LINES)
+    texts = tree.where(is_line).groupBy(F.col("host").alias("h"), F.col("parent").alias("p")).agg(F.max("importance").alias("beside"))
+    tree = tree.join(texts, (F.col("host") == F.col("h")) & (F.col("parent") == F.col("p")), "left")
+    importance = F.when(is_line, F.col("beside")).otherwise(F.col("importance"))
+    is_whole = F.col("tag").isin("html", "body", "main")
+    cut, keep = (importance < least_importance) & ~is_whole, (importance >= outside_importance) & ~is_whole
+    return tree.where(cut | keep).groupBy("host").agg(F.collect_list(F.when(cut, F.col("node"))).alias("cut"), F.collect_list(F.when(keep, F.col("node"))).alias("keep"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -255,7 +302,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     text; pages without a host share one tree.
     """
     cuts = checkpointed(judged_nodes(style_tree(pages)))
-    size = cuts.agg(F.sum(F.length(F.concat_ws(" ", "cut", "keep")) + F.length("host"))).first()[0] or 0
+    size = cuts.agg(F.sum(8 * (F.size("cut") + F.size("keep")) + F.length("host"))).first()[0] or 0
     cuts = cuts.withColumnRenamed("host", "cut_host")
     cuts = F.broadcast(cuts) if size <= BROADCAST_BYTES else cuts
     rows = pages.select("page_id", "url", "html").join(cuts, host_of(F.col("url")) == F.col("cut_host"), "left")
