@@ -26,8 +26,9 @@ UNKNOWN = "und"
 ORDER = 4
 # Bound of the training sample: so many bytes of text for each language at most (and always one text).
 BYTES_PER_LANGUAGE = 400_000
-# A context is kept when it covers at least this share of the training positions, so models stay small.
-LEAST_SHARE = 1 / 6000
+# A context is kept when it covers at least this share of some language's training positions, so
+# models stay small, and no language loses contexts to others.
+LEAST_SHARE = 1 / 1500
 # The score is the odds of the best language after reading so many bytes of the text's average evidence.
 EVIDENCE_BYTES = 40
 POSITIONS = 1 << 18
@@ -79,7 +80,9 @@ def train_models(samples: dict[str, list[bytes]], least_share: float = LEAST_SHA
     data = [symbols[t] for t in texts]
 
     # Grow the tree one order at a time from the contexts that are frequent enough.
-    least = max(2.0, least_share * sum(len(d) - ORDER for d in data))
+    lengths = np.array([len(d) - ORDER for d in data])
+    least = np.maximum(2.0, least_share * lengths)
+    language = np.repeat(np.arange(len(data)), lengths)
     now = np.concatenate([d[ORDER:] for d in data])
     context = np.zeros(len(now), dtype=np.int64)  # the deepest context so far of each position
     open_ = np.ones(len(now), dtype=bool)
@@ -87,8 +90,9 @@ def train_models(samples: dict[str, list[bytes]], least_share: float = LEAST_SHA
     count = 1
     for back in range(1, ORDER + 1):
         older = np.concatenate([d[ORDER - back : len(d) - back] for d in data])
-        keys, where, seen = np.unique(context[open_] * size + older[open_], return_inverse=True, return_counts=True)
-        kept = seen >= least
+        keys, where = np.unique(context[open_] * size + older[open_], return_inverse=True)
+        seen = np.bincount(where * len(data) + language[open_], minlength=len(keys) * len(data))
+        kept = (seen.reshape(-1, len(data)) >= least).any(axis=1)
         number = np.where(kept, count + np.cumsum(kept) - 1, -1)
         parents.append(keys[kept] // size)
         edges.append(keys[kept] % size)

@@ -1,10 +1,12 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word shingles.
 
-Candidates come from MinHash bands.  Documents that share all values of a band stand
-together in a run.  The bands are as long as they can be for pairs at the threshold to
-meet in some band with the wanted probability.  Within such a run, a sketch of all
-MinHash values drops pairs that are clearly different.  What remains are small groups of
-candidates, whose texts are then compared exactly.
+Candidates come from a forest of prefix tries.  Every document has a path of MinHash
+values in each tree, and each tree's paths are sorted once, so that documents that share a
+prefix of any length stand together in a run.  Long prefixes are matched first.  The
+weakest link that they show tells how far prefixes must be shortened for pairs like it to
+meet in some tree with the wanted probability.  Within a run, a sketch of MinHash values
+drops pairs that are clearly different.  What remains are small groups of candidates,
+whose texts are then compared exactly.
 
 Copies are one class from the start: only one text of each class takes part.  Pairs are
 never written out.  A run or group is compared in pieces of bounded size, and each piece
@@ -14,6 +16,7 @@ returns one row per document: its number of links and one document that it is li
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +37,12 @@ from recordflow.llm.hashing import BASE, mix, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-TREES, LEVELS = 16, 8
+# The first prefixes matched are short enough for this share of the pairs at the threshold to meet.
+FIRST_RECALL = 0.9
+TREES, LEVELS = 16, 6
+# MinHash values that are compared within a run, and bytes of a path for each level.
+SKETCH = 64
+LEVEL_BYTES = 2
 SEED = 7
 # Documents of a run or group that are compared at once, and the characters of text they may hold.
 BLOCK_ROWS = 2048
@@ -42,6 +50,12 @@ BLOCK_CHARS = 32_000_000
 # Candidate documents are looked up by a broadcast up to this number, and by a shuffle beyond it.
 BROADCAST_ROWS = 1_000_000
 
+
+def trees_needed(similarity: float, recall: float) -> int:
+    """Trees for pairs of this similarity to share the first level of one with probability ``recall``."""
+    return max(TREES, math.ceil(math.log(1 - recall) / math.log(1 - similarity))) if similarity < 1 else TREES
+
+
 def prefix_length(similarity: float, recall: float, trees: int = TREES, levels: int = LEVELS) -> int:
     """The longest prefix that pairs of this similarity share in at least one tree with probability ``recall``."""
     length = levels
@@ -74,31 +88,30 @@ def minhashes(values: np.ndarray, count: int, seed: int = SEED) -> np.ndarray:
     return least
 
 
-def _signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
-    """Per document with words: its class (a hash of all its words), the prefix of each tree, and the sketch."""
+def _signatures(docs: DataFrame, size: int, trees: int) -> DataFrame:
+    """Per document with words: its class (a hash of all its words), its path in each tree, and the sketch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, prefixes, sketches = [], [], []
-            for text in batch.column(1):
+            keys, paths, sketches = [], [], []
+            for text in batch.column(2):
                 words = normalised_words(text.as_py())
                 if not words:
                     keys.append(None)
-                    prefixes.append(None)
+                    paths.append(None)
                     sketches.append(None)
                     continue
-                values = mix(minhashes(shingles(words, size), trees * depth))
+                values = mix(minhashes(shingles(words, size), trees * LEVELS))
                 keys.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
-                sketches.append(values.astype(np.uint8).tobytes())
-                prefix = np.arange(trees, dtype=np.uint64)
-                for level in range(depth):
-                    prefix = mix(prefix * np.uint64(BASE) + values[level * trees : (level + 1) * trees])
-                prefixes.append(prefix.view(np.int64).tolist())
-            made = [pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["doc_id", "copy_key", "prefixes", "sketch"])
+                sketches.append(values[:SKETCH].astype(np.uint8).tobytes())
+                levels = values.reshape(trees, LEVELS).astype(">u2")
+                paths.append([tree.to_bytes(2) + path.tobytes() for tree, path in enumerate(levels)])
+            made = [pa.array(keys, pa.binary()), pa.array(paths, pa.list_(pa.binary())), pa.array(sketches, pa.binary())]
+            names = ["doc_id", "text_key", "copy_key", "paths", "sketch"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made], names)
 
-    schema = "doc_id long, copy_key binary, prefixes array<long>, sketch binary"
-    return docs.mapInArrow(scan, schema)
+    schema = "doc_id long, text_key long, copy_key binary, paths array<binary>, sketch binary"
+    return docs.select("doc_id", "text_key", "text").mapInArrow(scan, schema)
 
 
 def first_linked(alike: np.ndarray) -> np.ndarray:
@@ -116,9 +129,10 @@ def first_linked(alike: np.ndarray) -> np.ndarray:
     return first
 
 
-def _sketch_groups(sketches: np.ndarray, least: int) -> np.ndarray:
-    """The first member of each row's group, where rows with ``least`` equal bytes are linked."""
+def _sketch_groups(sketches: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first member of each row's group, where rows with ``least`` equal bytes are linked, and the equal bytes that linked it."""
     first = np.full(len(sketches), -1)
+    equal = np.full(len(sketches), sketches.shape[1])
     left = np.arange(len(sketches))
     todo: list[int] = []
     while len(left):
@@ -127,23 +141,33 @@ def _sketch_groups(sketches: np.ndarray, least: int) -> np.ndarray:
             first[seed] = seed
             todo.append(seed)
         row = todo.pop()
-        near = (sketches[left] == sketches[row]).sum(axis=1) >= least
+        same = (sketches[left] == sketches[row]).sum(axis=1)
+        near = same >= least
         first[left[near]] = first[row]
+        equal[left[near]] = same[near]
         todo.extend(left[near].tolist())
         left = left[~near]
-    return first
+    return first, equal
 
 
-def _candidates(classes: DataFrame, similarity: float, hashes: int) -> DataFrame:
-    """Links between documents that may be similar, at most one for each document and tree: ``a, b``.
+def _sorted_paths(classes: DataFrame) -> DataFrame:
+    """The forest: every document's path in every tree, all in one order (``path, node, sketch``).
 
-    The rows of a tree are sorted by prefix and dealt out in ranges, so a prefix that very
-    many documents share is spread over tasks.  Its pieces cannot see each other; all of
-    their documents are linked through a node that stands for the prefix.
+    Paths are dealt out in ranges, so one that very many documents share is spread over tasks.
     """
-    least = int(hashes * similarity - 5 * (hashes * similarity * (1 - similarity)) ** 0.5)
-    rows = classes.select(F.explode("prefixes").alias("prefix"), "node", "sketch")
-    rows = rows.repartitionByRange("prefix", "node").sortWithinPartitions("prefix", "node")
+    rows = classes.select(F.explode("paths").alias("path"), "node", "sketch")
+    return checkpointed(rows.repartitionByRange("path", "node").sortWithinPartitions("path", "node"))
+
+
+def _prefix_links(forest: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Links between documents that share ``depth`` levels of a tree and may be similar: ``a, b, equal``.
+
+    There is at most one for each document and tree; ``equal`` is the share of equal sketch
+    values.  Pieces of a long run cannot see each other; all of their documents are linked
+    through a node that stands for the prefix, with a null share.
+    """
+    least = int(SKETCH * similarity - 5 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
+    rows = forest.select(F.substring("path", 1, 2 + LEVEL_BYTES * depth).alias("prefix"), "node", "sketch")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -160,17 +184,37 @@ def _candidates(classes: DataFrame, similarity: float, hashes: int) -> DataFrame
     def links(piece: pa.Table, is_part: bool) -> Iterator[pa.RecordBatch]:
         nodes = piece["node"].to_numpy()
         if is_part:  # such nodes are below all document ids
-            to = np.full(len(nodes), (piece["prefix"][0].as_py() >> 2) - (3 << 61))
+            number = int.from_bytes(hashlib.blake2b(piece["prefix"][0].as_py(), digest_size=8).digest(), signed=True)
+            to, equal = np.full(len(nodes), (number >> 2) - (3 << 61)), np.full(len(nodes), np.nan)
         elif len(nodes) > 1:
             sketches = np.frombuffer(b"".join(piece["sketch"].to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
-            first = _sketch_groups(sketches, least)
-            nodes, to = nodes[first != np.arange(len(first))], nodes[first[first != np.arange(len(first))]]
+            first, same = _sketch_groups(sketches, least)
+            moved = first != np.arange(len(first))
+            nodes, to, equal = nodes[moved], nodes[first[moved]], same[moved] / SKETCH
         else:
             return
         if len(nodes):
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(to)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(to), pa.array(equal, from_pandas=True)], ["a", "b", "equal"])
+
+    return rows.mapInArrow(scan, "a long, b long, equal double")
 
-    return rows.mapInArrow(scan, "a long, b long")
+
+def _candidates(classes: DataFrame, similarity: float, recall: float, trees: int) -> DataFrame:
+    """Links between documents that may be similar: ``a, b``.
+
+    Prefixes are shortened until pairs as weak as the weakest link found, or as the
+    threshold if that is higher, meet with probability ``recall``.  Runs of shorter prefixes
+    hold those of longer ones, so the last links hold all earlier ones.
+    """
+    forest = _sorted_paths(classes)
+    depth = prefix_length(similarity, FIRST_RECALL, trees)
+    while True:
+        links = checkpointed(_prefix_links(forest, depth, similarity))
+        weakest = links.agg(F.min("equal")).first()[0]
+        needed = prefix_length(max(similarity, weakest or 0), recall, trees)
+        if needed >= depth:
+            return links.select("a", "b")
+        depth = needed
 
 
 def overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -239,15 +283,22 @@ def near_duplicate_classes(
     among them, are classes of their own.  Texts that share an id count as one document.
     A row without id gets a null class and no links.
     """
-    depth = prefix_length(similarity, recall)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = checkpointed(_signatures(rows, shingle_words, TREES, depth))
+    return _text_classes(docs, similarity, shingle_words, recall).drop("text_key")
+
+
+def _text_classes(docs: DataFrame, similarity: float, shingle_words: int, recall: float) -> DataFrame:
+    """The classes of near-duplicates, with ``text_key`` to tell apart texts that share an id."""
+    trees = trees_needed(similarity, recall)
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text")
+    )
+    signed = checkpointed(_signatures(rows, shingle_words, trees))
     classes = checkpointed(
         signed.where("copy_key is not null and doc_id is not null")
         .groupBy("copy_key")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"))
     )
-    groups = connected_components(_candidates(classes, similarity, TREES * depth))
+    groups = connected_components(_candidates(classes, similarity, recall, trees))
     groups = checkpointed(groups.where(F.col("node") > -(1 << 61)).withColumnRenamed("component", "group"))
     wanted = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups
     texts = rows.join(wanted, F.col("doc_id") == F.col("node")).select("group", "node", "text")
@@ -257,8 +308,9 @@ def near_duplicate_classes(
     linked = joined.join(links, "node").withColumnRenamed("node", "n")
     known = classes.select("copy_key", "node", "copies").join(linked, F.col("node") == F.col("n"), "left")
     known = known.select("copy_key", F.coalesce("component", "node").alias("class_id"), "copies", "links")
-    return signed.select("doc_id", "copy_key").join(known, "copy_key", "left").select(
+    return signed.select("doc_id", "text_key", "copy_key").join(known, "copy_key", "left").select(
         "doc_id",
+        "text_key",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col("copies") - 1, F.lit(0))).otherwise(0).cast("long").alias("n_copies"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
@@ -266,11 +318,15 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id, with all its columns."""
-    classes = near_duplicate_classes(docs, similarity)
-    dropped = checkpointed(classes.where("doc_id != class_id").select("doc_id").distinct())
+    """One document of each class of near-duplicates, the one with the smallest id, with all its columns.
+
+    Of several texts that share an id, only those that repeat another document go.
+    """
+    classes = _text_classes(docs, similarity, SHINGLE_WORDS, RECALL)
+    dropped = checkpointed(classes.where("doc_id != class_id").select("doc_id", "text_key").distinct())
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_ROWS else dropped
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
