@@ -46,13 +46,13 @@ PRICED = "priced"
 QUARANTINE = "quarantine"
 
 
-def route_prices(lines: DataFrame) -> DataFrame:
+def route_prices(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Header-filtered lines with their price and report line, or their problem, in one pass.
 
     ``kind`` is ``priced`` (line_id, price, report) or ``quarantine``
-    (line_id, file, line_no, line, problem).
+    (line_id, file, line_no, line, problem).  Both have the columns of ``keep`` too.
     """
-    priced = records.extract_numeric(lines, keep=records.LINE_COLUMNS)
+    priced = records.extract_numeric(lines, keep=(*records.LINE_COLUMNS, *keep))
     good = F.col("problem").isNull()
     report = F.concat(F.lit("product info: "), join_first(split_fields(F.col("line")), 4))
     return priced.select(
@@ -61,6 +61,7 @@ def route_prices(lines: DataFrame) -> DataFrame:
         F.when(good, report).alias("report"),
         *[F.when(~good, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
         "problem",
+        *keep,
         F.when(good, F.lit(PRICED)).otherwise(F.lit(QUARANTINE)).alias("kind"),
     )
 

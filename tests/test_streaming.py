@@ -188,6 +188,22 @@ def test_price_screen_stream_without_any_valid_price(spark, workdir):
         spark, f"{workdir}/d", rows)).schema).count() == 2
 
 
+def test_price_screen_takes_many_files_at_once_and_is_known_after_each(spark, workdir):
+    rows = product_rows()
+    files = sorted({r[1] for r in rows})
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    land(spark, landing, rows, PRODUCT_LINE_SCHEMA, 1, 3, files)
+    jobs.run_price_screen_stream(spark, landing, f"{workdir}/ps", f"{workdir}/ps-ckpt")
+    assert len([d for d in os.listdir(f"{workdir}/ps/priced") if d.startswith("batch=")]) == 1
+    cols = ["line_id", "price", "report"]
+    for n in range(1, len(files) + 1):
+        received = [r for r in rows if r[1] in files[:n]]
+        so_far = data_folder(spark, os.path.join(workdir, f"first-{n}"), received)
+        current = jobs.price_screen_current(spark, f"{workdir}/ps", arrived_by=received[-1][3])
+        assert bag(current, cols) == bag(price_screen.price_screen_job(spark, so_far), cols)
+
+
 def test_type_summary_stream_equals_batch(spark, workdir):
     rows = product_rows()
     files = sorted({r[1] for r in rows})
