@@ -24,9 +24,10 @@ class HadoopFiles:
         self._jvm = sc._jvm
         self._gateway = sc._gateway
         self._conf = sc._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path  # finding the class takes several calls, so it is done once
 
     def path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        return self._path(p)
 
     def fs(self, p: str):
         return self.path(p).getFileSystem(self._conf)
@@ -43,17 +44,21 @@ class HadoopFiles:
 
     def list_files(self, folder: str, recursive: bool = True) -> list[str]:
         """Data files under ``folder``, skipping names that start with ``_`` or ``.``."""
-        fs = self.fs(folder)
-        it = fs.listFiles(self.path(folder), recursive)
-        out = []
-        while it.hasNext():
-            status = it.next()
-            name = status.getPath().getName()
-            if name.startswith("_") or name.startswith("."):
-                continue
-            out.append(status.getPath().toString())
+        # listStatus, since listFiles also asks for each file's owner, which starts a process on a local disk
+        fs, out, folders = self.fs(folder), [], [self.path(folder)]
+        while folders:
+            for status in fs.listStatus(folders.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    folders += [path] if recursive else []
+                elif not path.getName().startswith(("_", ".")):
+                    out.append(path.toString())
         return sorted(out)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match ``pattern``, listed in one call however many folders they are in."""
+        return [status.getPath().toString() for status in self.fs(pattern).globStatus(self.path(pattern)) or []]
+
     def size(self, p: str) -> int:
         return self.fs(p).getFileStatus(self.path(p)).getLen()
 

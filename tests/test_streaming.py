@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import catalog, cogroup_report, ingest, price_screen, votes
 from recordflow.streaming import jobs
 from recordflow.streaming.publish import publish_batch, read_published
-from recordflow.streaming.sources import PRODUCT_LINE_SCHEMA, VOTE_ROW_SCHEMA
+from recordflow.streaming.sources import PRODUCT_LINE_SCHEMA, VOTE_ROW_SCHEMA, vote_row_stream
 
 HEADER = "ProductId, ProductName, ProductTypeId, Price"
 # Three small product deliveries with repeats, a re-sent line and bad lines.
@@ -216,3 +216,17 @@ def test_type_summary_stream_equals_batch(spark, workdir):
     cols = ["type_id", "product_rows", "min_price", "max_price", "mean_price", "type_lines"]
     got = jobs.type_summary_current(spark, f"{workdir}/ts", ingest.valid_types(spark, full))
     assert bag(got, cols) == bag(catalog.catalog_type_summary(spark, full), cols)
+
+
+def test_backlogs_are_looked_up_in_few_tasks_and_state_rows_are_not_counted(spark, workdir):
+    rows = vote_rows()
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    land(spark, landing, rows, VOTE_ROW_SCHEMA, 0, 1, [1, 2, 3])
+    lookup = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    earlier, during = spark.conf.get(lookup), []
+    jobs._run(vote_row_stream(spark, landing, 10), lambda batch, i: during.append(spark.conf.get(lookup)),
+              f"{workdir}/ckpt", True, "lookup")
+    assert during == ["64"] and spark.conf.get(lookup) == earlier
+    query = jobs.run_vote_dedup_stream(spark, landing, f"{workdir}/vd-ckpt")
+    assert [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["numInputRows"]] == [0]
