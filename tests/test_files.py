@@ -213,3 +213,25 @@ def test_parts_are_joined_where_the_file_system_can(spark, workdir, monkeypatch,
     assert sorted(lines[1:] if header else lines) == sorted(f"l{i}" for i in range(rows))
     assert header is None or lines[0] == header
     assert [n for n in os.listdir(workdir) if not n.startswith(".")] == ["report.csv"]
+
+
+@pytest.mark.parametrize("header", ["H", None])
+def test_no_task_copies_a_whole_report(spark, workdir, monkeypatch, header):
+    """Parts larger and smaller than a task's share come together in order, over an earlier report."""
+    from recordflow.sinks import text
+
+    monkeypatch.setattr(text, "STRETCH_BYTES", 1000)
+    monkeypatch.setattr(text, "CHECKED_BYTES", 250)
+    target = os.path.join(workdir, "a report.csv")
+    write_report(spark.createDataFrame([("old",)], "line string"), target, "H")
+    tasks, parallelize = [], type(spark.sparkContext).parallelize
+    monkeypatch.setattr(
+        type(spark.sparkContext), "parallelize", lambda self, c, n=None: tasks.extend(c) or parallelize(self, c, n)
+    )
+    df = spark.range(0, 2000, 1, 5).selectExpr("concat('l\u00e9', id) AS line").where("line > 'l\u00e91'")
+    expected = [r["line"] for r in df.collect()]
+    write_report(df, target, header)
+    assert read(target).split("\n") == ([header] if header else []) + expected + [""]
+    assert len(tasks) > 10 and max(sum(length for _, _, length in parts) for _, parts in tasks) <= 1000
+    # Spark's reader refuses a file that does not match the checksums beside it.
+    assert spark.read.text(target).count() == len(expected) + (header is not None)
