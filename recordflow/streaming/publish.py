@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.session import session_settings
 from recordflow.sinks.files import HadoopFiles
 
 BATCH_COLUMN = "batch"
@@ -63,8 +64,11 @@ def publish_batch_parts(df: DataFrame, kind_col: str, targets: dict[str, str], b
     first = next(iter(missing.values())).rstrip("/")
     staging = f"{first}/._staging-{batch_id:012d}-{uuid.uuid4().hex}"
     rows = T.StructType([f for f in df.schema.fields if f.name != kind_col])
+    # A task keeps one file open for each kind; otherwise Spark sorts all rows by kind.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(missing))}
     try:
-        df.where(F.col(kind_col).isin(list(missing))).write.mode("errorifexists").partitionBy(kind_col).parquet(staging)
+        with session_settings(df.sparkSession, open_files):
+            df.where(F.col(kind_col).isin(list(missing))).write.mode("errorifexists").partitionBy(kind_col).parquet(staging)
         for kind, table_dir in missing.items():
             src = f"{staging}/{kind_col}={kind}"
             files.mkdirs(src)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.plans import catalog, cogroup_report, ingest, price_screen, votes
 from recordflow.streaming import jobs
-from recordflow.streaming.publish import publish_batch, read_published
+from recordflow.streaming.publish import publish_batch, publish_batch_parts, read_published
 from recordflow.streaming.sources import PRODUCT_LINE_SCHEMA, VOTE_ROW_SCHEMA, vote_row_stream
 
 HEADER = "ProductId, ProductName, ProductTypeId, Price"
@@ -139,6 +139,20 @@ def test_publish_is_idempotent_per_batch(spark, workdir):
     assert read_published(spark, f"{workdir}/t", df.schema).count() == 3
 
 
+def test_batch_parts_are_written_without_a_sort(spark, workdir):
+    """Rows of a batch go straight to the file of their kind, however the kinds alternate."""
+    rows = spark.range(0, 100, 1, 2).select("id", F.when(F.col("id") % 3 == 0, "third").otherwise("other").alias("kind"))
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+    publish_batch_parts(rows, "kind", {"third": f"{workdir}/third", "other": f"{workdir}/other"}, 0)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = executions().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    ids = spark.range(0).schema
+    assert {r["id"] for r in read_published(spark, f"{workdir}/third", ids).collect()} == set(range(0, 100, 3))
+    assert read_published(spark, f"{workdir}/other", ids).count() == 66
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_unfinished_batches_are_not_read(spark, workdir):
     df = spark.range(3).coalesce(1)
     publish_batch(df, f"{workdir}/t", 5)
