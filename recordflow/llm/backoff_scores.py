@@ -5,29 +5,42 @@ count of the words before, or a fixed factor times the chance after one word les
 the longer run is not known.  A document's own words are left out of the counts, so that
 it is judged by the others.
 
-Documents are packed into chunks.  Each chunk gives one row for each of its different
-n-grams, the rows of an n-gram are added up over all chunks, and the sums go back to the
-chunks that have it.  However common an n-gram is, it has one row a chunk.
+Documents are packed into chunks.  Each chunk counts its different n-grams, the counts are
+added up over all chunks, and the sums go back to the chunks.  However common an n-gram is,
+a chunk gives one count of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import checkpointed, normalised_words, read_corpus
 from recordflow.llm.hashing import word_hashes
+from recordflow.session import session_settings
 
 ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 6_000_000
-# Rows handed to Spark at once.
-BATCH_ROWS = 100_000
+# About how many n-grams are added up in one group at most, counted once for each chunk that has them.
+PART_NGRAMS = 3_000_000
+# Turns in which the n-grams are added up; more turns need less disk and more time.
+TURNS = 3
+
+
+def _pack(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -40,9 +53,7 @@ def _packed(docs: DataFrame) -> DataFrame:
         size = words = 0
 
         def chunk() -> pa.RecordBatch:
-            raw = b"\n".join(texts)
-            body = len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-            columns = [[(task << 32) + number], [ids], [body], [words]]
+            columns = [[(task << 32) + number], [ids], [_pack(b"\n".join(texts))], [words]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int64()]
             names = ["chunk", "doc_ids", "texts", "words"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
@@ -65,8 +76,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _ngrams(packed: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each word of a chunk its document, and the hashes of the n-grams that end there by length (0: none)."""
-    raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    texts = raw.split(b"\n")
+    texts = _unpack(packed).split(b"\n")
     lengths = np.array([t.count(b" ") + 1 if t else 0 for t in texts])
     words = b" ".join(t for t in texts if t)
     doc = np.repeat(np.arange(len(texts)), lengths)
@@ -83,25 +93,55 @@ def _ngrams(packed: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return doc, found
 
 
-def _ngram_counts(chunks: DataFrame, order: int) -> DataFrame:
-    """How often each chunk has each of its n-grams: ``chunk, ngram, n``."""
+def _part(ngrams: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges of hashes each n-gram lies in."""
+    return (ngrams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _ngram_counts(chunks: DataFrame, order: int, turn: range, parts: int) -> DataFrame:
+    """How often each chunk has each of its n-grams in the parts of ``turn``, sorted: ``part, chunk, ngrams, n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for found in _ngrams(texts.as_py(), order)[1]:
-                    values, counts = np.unique(found[found != 0], return_counts=True)
-                    columns = [np.full(len(values), chunk), values.view(np.int64), counts]
-                    rows = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["chunk", "ngram", "n"])
-                    yield from (rows.slice(at, BATCH_ROWS) for at in range(0, len(values), BATCH_ROWS))
-
-    return chunks.select("chunk", "texts").mapInArrow(count, "chunk long, ngram long, n long")
-
-
-def _shared_totals(counts: DataFrame) -> DataFrame:
-    """The count in all chunks of every n-gram that several have, for each of these: ``chunk, ngram, total``."""
-    total = F.sum("n").over(Window.partitionBy("ngram"))
-    return counts.withColumn("total", total).where("total > n").select("chunk", "ngram", "total")
+                found = np.concatenate(_ngrams(texts.as_py(), order)[1])
+                part = _part(found, parts)
+                inside = (found != 0) & (part >= turn.start) & (part < turn.stop)
+                values, counts = np.unique(found[inside], return_counts=True)
+                cuts = pa.array(np.searchsorted(_part(values, parts), np.arange(turn.start, turn.stop + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(cuts, pa.array(c, k)) for c, k in ((values.view(np.int64), pa.int64()), (counts, pa.int32()))]
+                columns = [pa.array(turn, pa.int64()), pa.array(np.full(len(turn), chunk), pa.int64()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "ngrams", "n"])
+
+    rows = chunks.select("chunk", "texts").mapInArrow(count, "part long, chunk long, ngrams array<long>, n array<int>")
+    return rows.where(F.size("n") > 0)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The counts of a part's n-grams over all chunks, for each chunk in the order of its own n-grams."""
+    ngrams = np.concatenate([c.flatten().to_numpy() for c in rows["ngrams"].chunks])
+    counts = np.concatenate([c.flatten().to_numpy() for c in rows["n"].chunks])
+    _, where = np.unique(ngrams, return_inverse=True)
+    totals = np.bincount(where, weights=counts).astype(np.int64)[where]
+    ends = np.cumsum(pc.list_value_length(rows["n"]).to_numpy())
+    packed = [_pack(t.tobytes()) for t in np.split(totals, ends[:-1])]
+    return pa.table({"part": rows["part"], "chunk": rows["chunk"], "totals": pa.array(packed, pa.binary())})
+
+
+def _totals(chunks: DataFrame, order: int, ngrams: int) -> DataFrame:
+    """For each chunk the counts of its n-grams in all chunks: ``part, chunk, totals``.
+
+    N-grams are dealt to parts by ranges of their hashes, and the parts are added up in
+    ``TURNS`` turns.  The shuffle files of a turn go before the next one starts.
+    """
+    size = ngrams // (TURNS * PART_NGRAMS) + 1
+    turns = []
+    with session_settings(chunks.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        for first in range(0, TURNS * size, size):
+            counts = _ngram_counts(chunks, order, range(first, first + size), TURNS * size)
+            added = counts.groupBy("part").applyInArrow(_add_up, "part long, chunk long, totals binary")
+            turns.append(checkpointed(added))
+    return reduce(DataFrame.unionByName, turns)
 
 
 def _score(doc: np.ndarray, found: list[np.ndarray], others: list[np.ndarray], all_words: int, backoff: float) -> np.ndarray:
@@ -127,13 +167,14 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     """
     chunks = checkpointed(_packed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))))
     all_words = chunks.agg(F.sum("words")).first()[0] or 0
-    totals = _shared_totals(_ngram_counts(chunks, order))
+    totals = _totals(chunks, order, all_words * order)
 
-    def score(packed: pa.Table, shared: pa.Table) -> pa.Table:
+    def score(packed: pa.Table, totals: pa.Table) -> pa.Table:
         ids = packed["doc_ids"][0].as_py()
         doc, found = _ngrams(packed["texts"][0].as_py(), order)
         values, where, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        counts[np.searchsorted(values, shared["ngram"].to_numpy().view(np.uint64))] = shared["total"].to_numpy()
+        in_order = totals.sort_by("part")["totals"].to_pylist()
+        counts[values != 0] = np.frombuffer(b"".join(map(_unpack, in_order)), dtype=np.int64)
         # Leave out what the document itself has.
         _, same, own = np.unique(where * len(ids) + np.tile(doc, order), return_inverse=True, return_counts=True)
         others = np.split(counts[where] - own[same], order)
