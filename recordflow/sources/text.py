@@ -16,6 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import new_work_folder
+
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -89,12 +91,11 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`read_lines`, adding ``line_no``, the 1-based position in its file, and
     ``arrived_at``, the file's modification time.
 
-    Spark numbers no lines itself.  Each input split is read in order by one
-    task, so ``monotonically_increasing_id`` increases along a split; a small
-    per-split table of counts (one row per split, not per line) gives each
-    split's starting line number.  No line is moved to the driver or to a
-    single task; the split table has one row per file split, and the planner
-    (with adaptive execution) decides whether it is small enough to broadcast.
+    Spark numbers no lines itself.  One scan writes the lines with their place in it to the
+    shared work folder: each input split is read in order by one task, so
+    ``monotonically_increasing_id`` increases along a split.  A small table with one row per
+    split (not per line) gives each split's starting line number and is sent to every task,
+    so that no line is moved to number it.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     return _numbered(raw, _root_uri(spark, root))
@@ -102,6 +103,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _numbered(raw: DataFrame, prefix: str) -> DataFrame:
     """``file, line_no, arrived_at, line`` for a text scan."""
+    spark = raw.sparkSession
     raw = raw.select(
         _relative_path(prefix).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -109,7 +111,11 @@ def _numbered(raw: DataFrame, prefix: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("path", "block").agg(
+    # Written, since a second scan of the text may be split in another way when executors come or go.
+    folder = new_work_folder(spark, "scanned-lines")
+    raw.write.parquet(folder)
+    scanned = spark.read.schema(raw.schema).parquet(folder)
+    splits = scanned.groupBy("path", "block").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows")
     )
     per_file = Window.partitionBy("path").orderBy("block")
@@ -119,7 +125,7 @@ def _numbered(raw: DataFrame, prefix: str) -> DataFrame:
         "first_seq",
         (F.sum("rows").over(per_file) - F.col("rows")).alias("lines_before"),
     )
-    numbered = raw.join(splits, ["path", "block"])
+    numbered = scanned.join(F.broadcast(splits), ["path", "block"])
     return numbered.select(
         F.col("path").alias("file"),
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).cast("long").alias("line_no"),

@@ -8,6 +8,8 @@ import os
 import pytest
 
 from recordflow.plans import catalog, cogroup_report, ingest, price_screen, votes
+from recordflow.session import session_settings
+from recordflow.sources.text import read_numbered_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -73,6 +75,14 @@ def test_group_means_are_broadcast(spark, folder):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_numbering_lines_moves_none_of_them(spark, workdir):
+    with open(f"{workdir}/a.csv", "w") as file:
+        file.write("x\ny\n")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as for large files
+        text = plan(read_numbered_lines(spark, workdir))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize("fn", [catalog.join_key_skew, votes.vote_post_skew])
 def test_shares_of_top_keys_reuse_the_counts(spark, folder, fn):
     df = fn(spark, folder)
